@@ -42,9 +42,10 @@ def thresholds_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 A.prices(spark, tables_dir))
 
 
-def recipients(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation()) -> DataFrame:
+def recipients(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
+               merged: DataFrame | None = None) -> DataFrame:
     """Private-household persons with units, unit threshold and imputation cell."""
-    persons = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf"))
+    persons = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf"), merged=merged)
     persons = T.attach_threshold(persons, thresholds_by_month(spark, tables_dir))
     return I.match_cell(persons)
 
@@ -119,10 +120,10 @@ def impute_self_employment_job(spark: SparkSession, tables_dir: str,
     return out.select(*PERSON_OUT, "se_status", "selfemp")
 
 
-def imputed_replicates(spark: SparkSession, tables_dir: str,
-                       est: config.Estimation = config.Estimation()) -> DataFrame:
+def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
+                       merged: DataFrame | None = None) -> DataFrame:
     """Recipients repeated per replicate with both independent draws."""
-    people = I.with_replicates(recipients(spark, tables_dir, est), est.replicates)
+    people = I.with_replicates(recipients(spark, tables_dir, est, merged), est.replicates)
     donors = donors_with_cells(spark, tables_dir)
     keys = PERSON_KEYS + ("replicate",)
     people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth)

@@ -35,14 +35,20 @@ def merged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.merge_late_deliveries(monthly_persons(spark, tables_dir))
 
 
-def cleaned_persons(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    """Cleaned person rows; ``src_hrhhid`` (the raw id) is always carried along."""
-    return cleaning.clean_monthly(merged_persons(spark, tables_dir), keep=("hrhhid",) + tuple(keep))
+def cleaned_persons(spark: SparkSession, tables_dir: str, keep=(), merged: DataFrame | None = None) -> DataFrame:
+    """Cleaned person rows; ``src_hrhhid`` (the raw id) is always carried along.
+
+    ``merged`` replaces the merge of the stored deliveries, for jobs that keep
+    an already merged table (refresh and streaming).
+    """
+    merged = merged_persons(spark, tables_dir) if merged is None else merged
+    return cleaning.clean_monthly(merged, keep=("hrhhid",) + tuple(keep))
 
 
-def unit_persons(spark: SparkSession, tables_dir: str, keep=(), rotation=None) -> DataFrame:
+def unit_persons(spark: SparkSession, tables_dir: str, keep=(), rotation=None,
+                 merged: DataFrame | None = None) -> DataFrame:
     """Private-household persons with bracket recode, units and unit values."""
-    persons = cleaning.select_universe(cleaned_persons(spark, tables_dir, keep), rotation=rotation)
+    persons = cleaning.select_universe(cleaned_persons(spark, tables_dir, keep, merged), rotation=rotation)
     persons = persons.withColumn("bracket", C.recode_bracket(F.col("hufaminc"), F.col("year")))
     return units.annotate_units(persons, within=WITHIN)
 

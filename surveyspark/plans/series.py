@@ -134,15 +134,15 @@ def long_series(wide: DataFrame, names=MEASURES) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def monthly_series(spark: SparkSession, tables_dir: str,
-                   est: config.Estimation = config.Estimation()) -> DataFrame:
+def monthly_series(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
+                   merged: DataFrame | None = None) -> DataFrame:
     """Replicate rates of the three measures in long form (year, month, measure, replicate, rate).
 
     The child measure uses no imputation, so its value is the same in every
     replicate and its spread is zero.
     """
-    imputed = IP.replicate_rates(IP.imputed_replicates(spark, tables_dir, est))
-    child = measures.children_in_nonworking_families(M.unit_persons(spark, tables_dir))
+    imputed = IP.replicate_rates(IP.imputed_replicates(spark, tables_dir, est, merged))
+    child = measures.children_in_nonworking_families(M.unit_persons(spark, tables_dir, merged=merged))
     child = (child.select("year", "month", F.lit("child_nonwork").alias("measure"), "rate")
              .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(est.replicates)))))
     return imputed.select("year", "month", "measure", "replicate", "rate").unionByName(

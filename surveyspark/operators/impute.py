@@ -54,12 +54,29 @@ def donor_cells(donors: DataFrame, size_cap: int = config.CELL_SIZE_CAP,
     })
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols):
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
+                   extra=None) -> DataFrame:
+    """Equi-join on ``keys`` where a NULL key part matches NULL; one copy of each key is kept.
+
+    The right side's keys are renamed first, so the two sides may share
+    lineage (a frame joined to an aggregate of itself). Spark plans the
+    null-safe equality as an ordinary hash-join key. ``extra`` is an optional
+    further condition built from the left's and the renamed right's columns.
+    """
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
     cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = part if cond is None else cond & part
-    return cond
+    if extra is not None:
+        cond = cond & extra
+    joined = left.join(renamed, cond, how)
+    if how in ("full", "outer", "full_outer"):
+        joined = joined.withColumns({k: F.coalesce(F.col(k), F.col(f"_r_{k}")) for k in keys})
+    if how in ("left_semi", "semi", "left_anti", "anti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
@@ -75,9 +92,8 @@ def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
         "_offset": F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)),
         "n_donors": F.sum("_bucket_n").over(Window.partitionBy(*key)),
     })
-    off = F.broadcast(offsets)
-    ranked = salted.join(off, _null_safe(salted, off, key + ["_salt"]), "inner").select(
-        *[salted[c] for c in donors.columns], (salted["_local"] + off["_offset"]).cast("int").alias("rank"))
+    ranked = join_null_safe(salted, F.broadcast(offsets.select(*key, "_salt", "_offset")), key + ["_salt"]).select(
+        *donors.columns, (F.col("_local") + F.col("_offset")).cast("int").alias("rank"))
     cell_sizes = offsets.groupBy(*key).agg(F.first("n_donors").cast("int").alias("n_donors"))
     return ranked, cell_sizes
 
@@ -94,18 +110,14 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     """
     ranked, sizes = rank_donors(donors, cell)
     key = ["year", *cell]
-    sz = F.broadcast(sizes)
-    with_n = recipients.join(sz, _null_safe(recipients, sz, key), "left").select(
-        *[recipients[c] for c in recipients.columns], sz["n_donors"].alias("_n"))
+    with_n = join_null_safe(recipients, F.broadcast(sizes.withColumnRenamed("n_donors", "_n")), key, "left")
     rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
     if eligible is not None:
         rank = F.when(eligible, rank)
     drawn = with_n.withColumn("_rank", rank)
-    picked = ranked.select(*key, "rank", *[F.col(v).alias(prefix + v) for v in values])
-    cond = _null_safe(drawn, picked, key) & (drawn["_rank"] == picked["rank"])
-    joined = drawn.join(picked, cond, "left")
-    return joined.select(*[drawn[c] for c in recipients.columns],
-                         *[picked[prefix + v] for v in values])
+    picked = ranked.select(*key, F.col("rank").alias("_r_rank"), *[F.col(v).alias(prefix + v) for v in values])
+    joined = join_null_safe(drawn, picked, key, "left", extra=F.col("_rank") == F.col("_r_rank"))
+    return joined.select(*recipients.columns, *[prefix + v for v in values])
 
 
 def kernel_noise(df: DataFrame, value: str, name: str, seed: int, purpose: str, keys,
@@ -150,10 +162,6 @@ def cell_coverage(recipients: DataFrame, donors: DataFrame, cell=CELL) -> DataFr
     d = donors.groupBy(*key).agg(F.count(F.lit(1)).alias("donors"),
                                  F.count_if(C.in_list(F.col("clswkr"), config.ANNUAL_SELF_EMPLOYED))
                                  .alias("se_donors"))
-    joined = d.join(r, _null_safe(d, r, key), "full")
-    return joined.select(
-        *[F.coalesce(d[c], r[c]).alias(c) for c in key],
-        F.coalesce(d["donors"], F.lit(0)).alias("donors"),
-        F.coalesce(r["recipients"], F.lit(0)).alias("recipients"),
-        F.coalesce(d["se_donors"], F.lit(0)).alias("se_donors"),
-        F.coalesce(r["se_recipients"], F.lit(0)).alias("se_recipients"))
+    joined = join_null_safe(d, r, key, "full")
+    return joined.select(*key, *[F.coalesce(F.col(c), F.lit(0)).alias(c)
+                                 for c in ("donors", "recipients", "se_donors", "se_recipients")])

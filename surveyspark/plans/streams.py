@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.operators import cleaning, deliveries
-from surveyspark.plans import catalog as CP
 from surveyspark.plans import monthly as M
 from surveyspark.plans import series as S
 from surveyspark.session import work_dir
@@ -17,37 +16,6 @@ from surveyspark.streaming import jobs as SJ
 from surveyspark.streaming.upsert import path_exists, replace_periods, stored_rows, upsert
 
 
-def _table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-def stream_merge_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the monthly deliveries into the merged table and return it once all input is read."""
-    schema = M.monthly_persons(spark, tables_dir).schema
-    root = work_dir(spark, "stream_merge")
-    SJ.merge_deliveries_stream(spark, _table_path(tables_dir, "cps_persons"), schema, f"{root}/merged",
-                               f"{root}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{root}/merged").select(*schema.fieldNames())
-
-
-def stream_children_nonworking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = M.monthly_persons(spark, tables_dir).schema
-    root = work_dir(spark, "stream_children")
-    SJ.children_rate_stream(spark, _table_path(tables_dir, "cps_persons"), schema, f"{root}/merged",
-                            f"{root}/rates", f"{root}/checkpoint")
-    return spark.read.schema(SJ.RATE_SCHEMA).parquet(f"{root}/rates").select(*SJ.RATE_SCHEMA.fieldNames())
-
-
-def stream_raw_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "raw_records")
-    root = work_dir(spark, "stream_raw")
-    layout_rows = read_table(spark, tables_dir, "record_layouts").collect()
-    SJ.raw_ingest_stream(spark, _table_path(tables_dir, "raw_records"), lines.schema, CP.pages(spark, tables_dir),
-                         layout_rows, f"{root}/persons", f"{root}/quarantine", f"{root}/checkpoint")
-    schema = CP.decoded_lines(spark, tables_dir).select(*SJ.INGEST_COLUMNS).schema
-    return spark.read.schema(schema).parquet(f"{root}/persons").select(*SJ.INGEST_COLUMNS)
-
-
 # ---------------------------------------------------------------- resumable cleaning
 
 class Stopped(RuntimeError):

@@ -42,8 +42,12 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
 
 
 def _members(path: str, data):
-    """Yield (member name, binary stream) of an archive; a plain file is its own member."""
-    head = data.read(4)
+    """Yield (member name, binary stream) of an archive; a plain file is its own member.
+
+    Tar archives (plain or compressed) are read in stream mode, member by
+    member in file order, so only a read position is needed, never a seek.
+    """
+    head = data.read(512)
     data.seek(0)
     if head[:4] == b"PK\x03\x04":
         with zipfile.ZipFile(data) as zf:
@@ -52,15 +56,14 @@ def _members(path: str, data):
                     with zf.open(info) as member:
                         yield info.filename, member
         return
-    try:
-        with tarfile.open(fileobj=data, mode="r:*") as tf:
+    compressed = head[:2] == b"\x1f\x8b" or head[:3] == b"BZh" or head[:6] == b"\xfd7zXZ\x00"
+    if compressed or head[257:262] == b"ustar":
+        with tarfile.open(fileobj=data, mode="r|*") as tf:
             for info in tf:
                 if info.isfile():
                     yield info.name, tf.extractfile(info)
-            return
-    except tarfile.ReadError:
-        data.seek(0)
-        yield path.rsplit("/", 1)[-1], data
+        return
+    yield path.rsplit("/", 1)[-1], data
 
 
 def _archive_lines(encoding: str, member_glob: str | None):
@@ -75,10 +78,9 @@ def _archive_lines(encoding: str, member_glob: str | None):
                         if member_glob and not fnmatch.fnmatch(name, member_glob):
                             continue
                         rows, number = [], 0
-                        text = io.TextIOWrapper(member, encoding=encoding, errors="replace", newline=None)
-                        for line in text:
+                        for line in member:
                             number += 1
-                            rows.append((path, name, number, line.rstrip("\r\n")))
+                            rows.append((path, name, number, line.rstrip(b"\r\n").decode(encoding, "replace")))
                             if len(rows) >= BATCH_ROWS:
                                 yield pd.DataFrame(rows, columns=["file", "member", "line_no", "line"])
                                 rows = []
@@ -94,8 +96,33 @@ def read_archives(spark: SparkSession, folder: str, glob: str = "*", member_glob
     return files.select("path").mapInPandas(_archive_lines(encoding, member_glob), LINE_SCHEMA)
 
 
+_NULLABLE = {"byte": "Int8", "short": "Int16", "int": "Int32", "bigint": "Int64", "float": "Float32",
+             "double": "Float64", "boolean": "boolean"}
+
+
+def _typed(chunk: pd.DataFrame, schema: StructType) -> pd.DataFrame:
+    """A chunk in the schema's types: missing numbers become NULL, not NaN.
+
+    Stata has no missing string apart from the empty one, so an empty string
+    is read as NULL.
+    """
+    out = {}
+    for f in schema.fields:
+        values = chunk[f.name]
+        kind = f.dataType.simpleString()
+        if kind == "string":
+            values = values.astype(object).where(values.notna() & (values.astype(str) != ""), None)
+            out[f.name] = values.map(lambda v: v if v is None else str(v))
+        elif kind in _NULLABLE:
+            out[f.name] = pd.array(values, dtype=_NULLABLE[kind])
+        else:
+            out[f.name] = values
+    return pd.DataFrame(out, index=chunk.index)
+
+
 def _stata_rows(schema: StructType, chunk_rows: int):
     names = schema.fieldNames()
+    data_fields = StructType([f for f in schema.fields if f.name != "file"])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,10 +130,11 @@ def _stata_rows(schema: StructType, chunk_rows: int):
                 with _open(path) as raw:
                     data = io.BytesIO(raw.read()) if not raw.seekable() else raw
                     reader = pd.read_stata(data, convert_categoricals=False, convert_dates=False,
-                                           columns=[n for n in names if n != "file"], chunksize=chunk_rows)
+                                           convert_missing=False, columns=data_fields.fieldNames(),
+                                           chunksize=chunk_rows)
                     with reader:
                         for chunk in reader:
-                            out = chunk.copy()
+                            out = _typed(chunk, data_fields)
                             if "file" in names:
                                 out["file"] = path
                             yield out[names]

@@ -20,10 +20,10 @@ def price_index(responses: DataFrame, base: float = config.PRICE_BASE) -> DataFr
               .select("request_id", "fetched_at", F.explode("Results.series").alias("series"))
               .select("request_id", "fetched_at", F.explode("series.data").alias("point"))
               .select("request_id", "fetched_at",
-                      F.try_cast(F.trim(F.col("point.year")), "int").alias("year"),
+                      F.trim(F.col("point.year")).try_cast("int").alias("year"),
                       F.array_position(months, F.lower(F.trim(F.col("point.periodName")))).cast("int")
                       .alias("month"),
-                      F.try_cast(F.trim(F.col("point.value")), "double").alias("value")))
+                      F.trim(F.col("point.value")).try_cast("double").alias("value")))
     valid = points.filter((F.col("month") > 0) & F.col("value").isNotNull() & F.col("year").isNotNull())
     latest = valid.groupBy("year", "month").agg(
         F.max_by("value", F.struct("fetched_at", "request_id")).alias("value"))

@@ -1,19 +1,54 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for comparison in tests.
+"""Reference SQL (DuckDB dialect) stating what jobs return, for comparison in tests.
 
-Each statement reads the input tables as views named after them and lives in
-its own ``.sql`` file in this folder, named for what it computes.
+The statements live beside the plans they check (``*_sql`` modules) and read
+the input tables as views named after them. This maps job names to them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from surveyspark.plans import annual_sql as A
+from surveyspark.plans import imputation_sql as I
+from surveyspark.plans import monthly_sql as M
 
-_HERE = Path(__file__).parent / "sql"
-
-# Job name -> file of the statement that states its result.
-STATEMENTS = {}
+STATEMENTS = {
+    "merge_late_deliveries": M.MERGED_DELIVERIES,
+    "clean_monthly_persons": M.CLEANED_PERSONS,
+    "round_trip_periods": M.CLEANED_PERSONS_2004_05_TO_2010_12,
+    "select_universe": M.PRIVATE_HOUSEHOLD_ROWS,
+    "harmonize_columns": M.HARMONIZED_COLUMNS,
+    "household_key": M.HOUSEHOLD_KEYS,
+    "fill_weights": M.ZERO_FILLED_WEIGHTS,
+    "harmonize_brackets": M.RECODED_BRACKETS,
+    "labor_status": M.LABOR_STATUS,
+    "family_units": M.PERSON_UNITS,
+    "unit_composition": M.UNIT_SIZES,
+    "head_age": M.UNIT_HEAD_AGES,
+    "size_code": M.UNIT_SIZE_CODES,
+    "nonworking_unit": M.NONWORKING_UNITS,
+    "weighted_rate": M.NOT_WORKING_RATE,
+    "children_nonworking_rate": M.CHILDREN_NONWORKING_RATE,
+    "children_nonworking_by_state": M.CHILDREN_NONWORKING_RATE_BY_STATE,
+    "nonworking_profile": M.NONWORKING_PROFILE,
+    "person_earnings": M.PERSON_EARNINGS_WITH_STAND_IN,
+    "unit_total": M.UNIT_EARNINGS_TOTALS,
+    "affected_periods": M.LATE_DELIVERED_MONTHS,
+    "superseded_deliveries": M.SUPERSEDED_ROWS,
+    "audit_columns": M.MISSING_REQUIRED_COLUMNS,
+    "price_index_from_responses": A.PRICE_FACTORS,
+    "read_threshold_grid": A.THRESHOLD_GRID,
+    "annual_poverty_flags": A.ANNUAL_POVERTY_FLAGS,
+    "annual_poverty_rate": A.ANNUAL_POVERTY_RATES,
+    "compare_to_published": A.RATES_BESIDE_PUBLISHED,
+    "build_donor_pool": A.DONOR_POOL,
+    "combine_sources": A.LARGEST_INCOME_SOURCE,
+    "align_periods": I.PERIOD_ALIGNMENT,
+    "monthly_thresholds": I.MONTHLY_THRESHOLDS,
+    "attach_threshold": I.UNIT_THRESHOLDS,
+    "match_cell": I.MATCH_CELLS,
+    "cell_coverage": I.CELL_COVERAGE,
+    "link_annual": I.MARCH_ANNUAL_LINKS,
+}
 
 
 def reference_sql() -> dict[str, str]:
-    return {name: (_HERE / f"{stem}.sql").read_text() for name, stem in STATEMENTS.items()
-            if (_HERE / f"{stem}.sql").exists()}
+    return dict(STATEMENTS)

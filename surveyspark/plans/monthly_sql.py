@@ -63,32 +63,41 @@ clean AS (
            gestfips, hrhhid AS src_hrhhid
     FROM merged)"""
 
-# Private-household persons with units, unit values and the recoded bracket.
-UNIT_PERSONS_CTE = CLEAN_CTE + """,
+def unit_persons_cte(part: str = "") -> str:
+    """Private-household persons with units, unit values and the recoded bracket.
+
+    ``part`` names an extra column that splits households (for example a
+    rotation group), so units form only among people sharing its value.
+    """
+    extra = f", {part}" if part else ""
+    on = f" AND m.{part} = u.{part}" if part else ""
+    on_h = f" AND s.{part} = h.{part}" if part else ""
+    rot = ", ((hrmis - 1) % 4) + 1 AS rot" if part == "rot" else ""
+    return CLEAN_CTE + f""",
 members AS (
     SELECT *,
            CAST(CASE WHEN prfamtyp IN (1, 3) THEN 1 WHEN prfamtyp IN (2, 4) THEN prfamtyp ELSE 5 END AS INTEGER)
                AS unit_type,
            CAST(CASE WHEN prfamtyp IN (1, 3) THEN 0 WHEN prfamtyp IN (2, 4) THEN prfamnum ELSE pulineno END
                AS INTEGER) AS unit_no,
-           CAST(""" + RECODE_EXPR.format(y="year", b="hufaminc") + """ AS INTEGER) AS bracket
+           CAST({RECODE_EXPR.format(y="year", b="hufaminc")} AS INTEGER) AS bracket{rot}
     FROM clean WHERE hrhtype BETWEEN 1 AND 8),
 unit_stats AS (
-    SELECT year, month, hrhhid, unit_type, unit_no,
+    SELECT year, month, hrhhid{extra}, unit_type, unit_no,
            CAST(count(*) AS INTEGER) AS size,
            CAST(CASE WHEN count(peage) = count(*)
                      THEN least(sum(CASE WHEN peage < 18 THEN 1 ELSE 0 END), 8) END AS INTEGER) AS children,
            count(notwork) AS eligible,
            CASE WHEN count(notwork) > 0 THEN bool_and(notwork = 1) END AS nw,
            max(peage) AS oldest
-    FROM members GROUP BY year, month, hrhhid, unit_type, unit_no),
+    FROM members GROUP BY year, month, hrhhid{extra}, unit_type, unit_no),
 household_heads AS (
-    SELECT year, month, hrhhid,
+    SELECT year, month, hrhhid{extra},
            max(CASE WHEN perrp IN (1, 2) AND prfamtyp BETWEEN 1 AND 3 THEN peage END) AS family_head
-    FROM members GROUP BY year, month, hrhhid),
+    FROM members GROUP BY year, month, hrhhid{extra}),
 units AS (
     SELECT s.*, CAST(CASE WHEN s.unit_type IN (1, 2) THEN h.family_head ELSE s.oldest END AS INTEGER) AS head_age
-    FROM unit_stats s JOIN household_heads h USING (year, month, hrhhid)),
+    FROM unit_stats s JOIN household_heads h ON s.year = h.year AND s.month = h.month AND s.hrhhid = h.hrhhid{on_h}),
 coded_units AS (
     SELECT *, CAST(CASE
             WHEN head_age IS NULL THEN least(size + 2, 11)
@@ -100,7 +109,10 @@ unit_persons AS (
     SELECT m.*, u.size, u.children, u.head_age, u.size_code, u.eligible, u.nw
     FROM members m JOIN coded_units u
       ON m.year = u.year AND m.month = u.month AND m.hrhhid = u.hrhhid AND m.unit_type = u.unit_type
-     AND m.unit_no IS NOT DISTINCT FROM u.unit_no)"""
+     AND m.unit_no IS NOT DISTINCT FROM u.unit_no{on})"""
+
+
+UNIT_PERSONS_CTE = unit_persons_cte()
 
 ROW_ID = "hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno, loaded_at"
 

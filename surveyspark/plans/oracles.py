@@ -7,8 +7,10 @@ the input tables as views named after them. This maps job names to them.
 from __future__ import annotations
 
 from surveyspark.plans import annual_sql as A
+from surveyspark.plans import catalog_sql as K
 from surveyspark.plans import imputation_sql as I
 from surveyspark.plans import monthly_sql as M
+from surveyspark.plans import series_sql as S
 
 STATEMENTS = {
     "merge_late_deliveries": M.MERGED_DELIVERIES,
@@ -47,6 +49,29 @@ STATEMENTS = {
     "match_cell": I.MATCH_CELLS,
     "cell_coverage": I.CELL_COVERAGE,
     "link_annual": I.MARCH_ANNUAL_LINKS,
+    "summarize_replicates": S.ROTATION_SUMMARY,
+    "uncertainty_band": S.ROTATION_BANDS,
+    "latest_values": S.LATEST_ROTATION_VALUES,
+    "export_series": S.EXPORTED_ROTATION_SUMMARY,
+    "rolling_mean": S.CHILD_RATE_MOVING_AVERAGE,
+    "decompose_trend": S.CHILD_RATE_DECOMPOSITION,
+    "overlay_annual": S.ANNUAL_RATE_STEPS,
+    "attach_revisions": S.REVISED_WEIGHTS_ATTACHED,
+    "override_weights": S.DECEMBER_2007_WEIGHTS,
+    "stack_periods": S.STACKED_REWEIGHTS,
+    "period_from_name": K.FILE_PERIODS,
+    "stale_files": K.STALE_MANIFEST_ENTRIES,
+    "link_catalog": K.ZIP_LINKS,
+    "files_to_fetch": K.MONTHLY_ARCHIVES_TO_FETCH,
+    "pending_files": K.UNCONVERTED_ARCHIVES,
+    "layout_calendar": K.LAYOUT_MONTHS,
+    "assign_layout": K.RAW_FILE_LAYOUTS,
+    "read_fixed_width": K.RAW_FIELDS,
+    "ingest_raw_monthly": K.DECODED_PERSON_LINES,
+    "stream_raw_ingest": K.DECODED_PERSON_LINES,
+    "stream_merge_deliveries": M.MERGED_DELIVERIES,
+    "stream_children_nonworking": M.CHILDREN_NONWORKING_RATE,
+    "restart_after_stop": M.CLEANED_PERSONS,
 }
 
 

@@ -17,6 +17,12 @@ offset by the sizes of the buckets before it. So no window partition holds a
 whole cell, however large one cell is, and the numbers are still exactly
 1..n. Cell sizes and bucket offsets are bounded by the cell domain (years x a
 few hundred cells), never by the data, and are broadcast.
+
+The numbered donors are checkpointed to the shared checkpoint folder and
+counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
+keep their household distribution through the draw and the unit aggregation
+after it needs no exchange; above it both sides are shuffled on
+(year, cell, rank), which spreads every cell evenly over the ranks.
 """
 
 from __future__ import annotations
@@ -28,9 +34,12 @@ from surveyspark import config
 from surveyspark.functions import columns as C
 from surveyspark.functions import draws
 from surveyspark.operators.donors import combine_sources
+from surveyspark.session import checkpoint_root
 
 CELL = ("primary", "bracket", "size_cell", "kids_cell")
 SALT_BUCKETS = 16
+# Largest number of numbered donor rows (a few key and value columns each) that is broadcast.
+BROADCAST_DONOR_ROWS = 2_000_000
 
 
 def match_cell(persons: DataFrame, size_cap: int = config.CELL_SIZE_CAP,
@@ -99,7 +108,8 @@ def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
 
 
 def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpose: str, keys,
-             cell=CELL, prefix: str = "donor_", eligible=None) -> DataFrame:
+             cell=CELL, prefix: str = "donor_", eligible=None,
+             broadcast_rows: int | None = BROADCAST_DONOR_ROWS) -> DataFrame:
     """Draw one donor per recipient row from the same year and cell.
 
     ``keys`` identify a recipient row (including the replicate, if any); the
@@ -108,14 +118,21 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     donor. NULL cell parts match NULL. Rows where ``eligible`` is not true
     draw nothing, which keeps every row (and the rows' distribution) in place.
     """
-    ranked, sizes = rank_donors(donors, cell)
     key = ["year", *cell]
-    with_n = join_null_safe(recipients, F.broadcast(sizes.withColumnRenamed("n_donors", "_n")), key, "left")
+    checkpoint_root(recipients.sparkSession)
+    ranked, _ = rank_donors(donors.select(*key, "h_idnum", "a_lineno", *[v for v in values
+                                                                          if v not in ("h_idnum", "a_lineno")]),
+                            cell)
+    picked = ranked.select(*key, F.col("rank").alias("_r_rank"),
+                           *[F.col(v).alias(prefix + v) for v in values]).checkpoint()
+    sizes = picked.groupBy(*key).agg(F.max("_r_rank").alias("_n"))
+    with_n = join_null_safe(recipients, F.broadcast(sizes), key, "left")
     rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
     if eligible is not None:
         rank = F.when(eligible, rank)
     drawn = with_n.withColumn("_rank", rank)
-    picked = ranked.select(*key, F.col("rank").alias("_r_rank"), *[F.col(v).alias(prefix + v) for v in values])
+    if broadcast_rows is not None and picked.count() <= broadcast_rows:
+        picked = F.broadcast(picked)
     joined = join_null_safe(drawn, picked, key, "left", extra=F.col("_rank") == F.col("_r_rank"))
     return joined.select(*recipients.columns, *[prefix + v for v in values])
 

@@ -15,7 +15,7 @@ from surveyspark.operators import donors as D
 from surveyspark.operators.thresholds import read_threshold_grid
 from surveyspark.session import work_dir
 from surveyspark.sources.prices import price_index
-from surveyspark.sources.tables import read_table
+from surveyspark.sources.tables import read_table, write_periods
 
 
 def annual_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def build_donor_pool_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build donors, store them partitioned by year, and return the stored table."""
     donors = donor_pool(spark, tables_dir)
     path = work_dir(spark, "donors")
-    donors.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    write_periods(donors, path, keys=("year",))
     return spark.read.schema(donors.schema).parquet(path).select(*D.DONOR_COLUMNS)
 
 

@@ -121,13 +121,23 @@ def impute_self_employment_job(spark: SparkSession, tables_dir: str,
 
 
 def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
-                       merged: DataFrame | None = None) -> DataFrame:
-    """Recipients repeated per replicate with both independent draws."""
-    people = I.with_replicates(recipients(spark, tables_dir, est, merged), est.replicates)
+                       merged: DataFrame | None = None, people: DataFrame | None = None,
+                       draws=("family_income", "self_employment")) -> DataFrame:
+    """Recipients repeated per replicate with independent draws (by default both).
+
+    ``people`` are the recipients when the caller has already built them.
+    Each draw depends only on the seed and the row's key, so leaving one out
+    does not change the other.
+    """
+    people = recipients(spark, tables_dir, est, merged) if people is None else people
+    people = I.with_replicates(people, est.replicates)
     donors = donors_with_cells(spark, tables_dir)
     keys = PERSON_KEYS + ("replicate",)
-    people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth)
-    return I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth)
+    if "family_income" in draws:
+        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth)
+    if "self_employment" in draws:
+        people = I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth)
+    return people
 
 
 def with_replicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,11 +172,13 @@ def earnings_poverty(people: DataFrame, weeks: int = config.WEEKS_WORKED) -> Dat
 
 
 def monthly_income_poverty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return income_poverty(imputed_replicates(spark, tables_dir)).select("year", "month", "replicate", "rate")
+    people = imputed_replicates(spark, tables_dir, draws=("family_income",))
+    return income_poverty(people).select("year", "month", "replicate", "rate")
 
 
 def monthly_earnings_poverty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return earnings_poverty(imputed_replicates(spark, tables_dir)).select("year", "month", "replicate", "rate")
+    people = imputed_replicates(spark, tables_dir, draws=("self_employment",))
+    return earnings_poverty(people).select("year", "month", "replicate", "rate")
 
 
 def link_annual(monthly: DataFrame, donors: DataFrame, march: int = 3) -> DataFrame:
@@ -182,31 +194,43 @@ def link_annual_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_annual(M.cleaned_persons(spark, tables_dir), A.donor_pool(spark, tables_dir))
 
 
-def replicate_rates(people: DataFrame, weeks: int = config.WEEKS_WORKED) -> DataFrame:
-    """Income and earnings poverty per (month, replicate) from one pass over the imputed rows.
+def replicate_rates(people: DataFrame, weeks: int = config.WEEKS_WORKED,
+                    child_age: int = config.CHILD_AGE) -> DataFrame:
+    """The three monthly measures per (month, replicate) from one pass over the imputed rows.
 
     Rows are first reduced to one row per unit and replicate (carrying the
-    income-poverty sums of its members and the unit's earnings), then to one
-    row per month and replicate. Returns (year, month, replicate, measure, rate).
+    income-poverty and child sums of its members and the unit's earnings),
+    then to one row per month and replicate. The child measure uses no draw,
+    so it comes out equal in every replicate. Returns
+    (year, month, replicate, measure, rate).
     """
     people = M.person_earnings(people, weeks=weeks)
     poor_income = C.poverty_flag(F.col("fincome"), F.col("threshold"))
     w = F.col("weight_fn")
+    kid = (F.col("peage") < child_age) & (F.col("bracket") > 0)
     unit_key = ("year", "month", "replicate", "src_hrhhid", "hrhhid", "unit_type", "unit_no")
     per_unit = people.groupBy(*unit_key).agg(
         F.sum(F.when(poor_income, w).when(poor_income.isNotNull(), F.lit(0.0))).alias("inc_num"),
         F.sum(F.when(poor_income.isNotNull(), w)).alias("inc_den"),
         F.coalesce(F.sum("annual_earn"), F.lit(0.0)).alias("unit_earn"),
         F.first("threshold").alias("threshold"),
-        F.sum("weight_or").alias("weight_or"))
+        F.sum("weight_or").alias("weight_or"),
+        F.sum(F.when(kid & F.col("nw"), w)).alias("kid_num"),
+        F.sum(F.when(kid & F.col("nw").isNotNull(), w)).alias("kid_den"),
+        F.count_if(kid).alias("kids"))
     poor_earn = C.poverty_flag(F.col("unit_earn"), F.col("threshold"))
     wo = F.col("weight_or")
     monthly = per_unit.groupBy("year", "month", "replicate").agg(
         F.sum("inc_num").alias("inc_num"), F.sum("inc_den").alias("inc_den"),
         F.sum(F.when(poor_earn, wo).when(poor_earn.isNotNull(), F.lit(0.0))).alias("earn_num"),
-        F.sum(F.when(poor_earn.isNotNull(), wo)).alias("earn_den"))
+        F.sum(F.when(poor_earn.isNotNull(), wo)).alias("earn_den"),
+        F.coalesce(F.sum("kid_num"), F.lit(0.0)).alias("kid_num"),
+        F.coalesce(F.sum("kid_den"), F.lit(0.0)).alias("kid_den"),
+        F.sum("kids").alias("kids"))
     rates = monthly.select("year", "month", "replicate",
                            C.ratio(F.col("inc_num"), F.col("inc_den")).alias("income_poverty"),
-                           C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"))
-    return rates.unpivot(["year", "month", "replicate"], ["income_poverty", "earnings_poverty"], "measure",
-                         "rate")
+                           C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"),
+                           F.when(F.col("kids") > 0, C.ratio(F.col("kid_num"), F.col("kid_den")))
+                           .alias("child_nonwork"))
+    return rates.unpivot(["year", "month", "replicate"], ["income_poverty", "earnings_poverty", "child_nonwork"],
+                         "measure", "rate")

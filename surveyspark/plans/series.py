@@ -138,15 +138,12 @@ def monthly_series(spark: SparkSession, tables_dir: str, est: config.Estimation
                    merged: DataFrame | None = None) -> DataFrame:
     """Replicate rates of the three measures in long form (year, month, measure, replicate, rate).
 
-    The child measure uses no imputation, so its value is the same in every
-    replicate and its spread is zero.
+    All three come from one pass over the imputed person rows. The child
+    measure uses no imputation, so its value is the same in every replicate
+    and its spread is zero.
     """
-    imputed = IP.replicate_rates(IP.imputed_replicates(spark, tables_dir, est, merged))
-    child = measures.children_in_nonworking_families(M.unit_persons(spark, tables_dir, merged=merged))
-    child = (child.select("year", "month", F.lit("child_nonwork").alias("measure"), "rate")
-             .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(est.replicates)))))
-    return imputed.select("year", "month", "measure", "replicate", "rate").unionByName(
-        child.select("year", "month", "measure", "replicate", "rate"))
+    rates = IP.replicate_rates(IP.imputed_replicates(spark, tables_dir, est, merged))
+    return rates.select("year", "month", "measure", "replicate", "rate")
 
 
 def monthly_poverty_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,17 +152,11 @@ def monthly_poverty_series_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _stand_in_replicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Child rates of the four rotation-group pairs (r, r + 4), as four replicates."""
-    parts = []
-    for r in range(1, 5):
-        rate = measures.children_in_nonworking_families(
-            M.unit_persons(spark, tables_dir, rotation=(r, r + 4)))
-        parts.append(rate.select("year", "month", F.lit("child_nonwork").alias("measure"),
-                                 F.lit(r).alias("replicate"), "rate"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Child rates of the four rotation-group pairs (r, r + 4), as four replicates, in one pass."""
+    persons = M.unit_persons(spark, tables_dir, rotation_pairs=True)
+    rate = measures.children_in_nonworking_families(persons, by=("year", "month", "rotation_pair"))
+    return rate.select("year", "month", F.lit("child_nonwork").alias("measure"),
+                       F.col("rotation_pair").alias("replicate"), "rate")
 
 
 def summarize_replicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

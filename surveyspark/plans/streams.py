@@ -11,7 +11,7 @@ from surveyspark.operators import cleaning, deliveries
 from surveyspark.plans import monthly as M
 from surveyspark.plans import series as S
 from surveyspark.session import work_dir
-from surveyspark.sources.tables import read_table
+from surveyspark.sources.tables import write_periods
 from surveyspark.streaming import jobs as SJ
 from surveyspark.streaming.upsert import path_exists, replace_periods, stored_rows, upsert
 
@@ -43,8 +43,7 @@ def resumable_clean(spark: SparkSession, persons: DataFrame, store: str, stop_af
             raise Stopped(f"stopped before survey year {year}")
         chunk = persons.filter(F.col("hryear4") == year)
         clean = cleaning.clean_monthly(deliveries.merge_late_deliveries(chunk))
-        (clean.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(store))
+        write_periods(clean, store)
         spark.createDataFrame([(year,)], "year int").write.mode("append").parquet(progress)
         written += 1
 
@@ -70,8 +69,7 @@ SERIES_COLUMNS = ("period", "measure", "mean", "sd", "n")
 def build_series_store(spark: SparkSession, tables_dir: str, merged: DataFrame, store: str) -> None:
     summary = S.summarize_replicates(S.monthly_series(spark, tables_dir, merged=merged))
     rows = summary.withColumns({"year": F.year("period"), "month": F.month("period")})
-    (rows.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(store))
+    write_periods(rows, store)
 
 
 def refresh_series(spark: SparkSession, tables_dir: str, new_rows: DataFrame, merged_store: str,

@@ -12,13 +12,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def by_period(df: DataFrame, keys=("year", "month")) -> DataFrame:
+    """Distribute rows by period for a partitioned write, with adaptive rebalancing.
+
+    The rebalance hint hashes rows by period and lets adaptive execution split
+    a period that is larger than a task's target size over several tasks (and
+    merge small ones), so one oversized month never lands in a single task and
+    each task writes few, evenly sized files.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_periods(df: DataFrame, path: str, keys=("year", "month"), mode: str = "overwrite") -> None:
     """Store a table partitioned by period.
 
-    With dynamic partition overwrite (set by ``build_session``), an overwrite
-    replaces exactly the periods present in ``df`` and leaves the others.
+    With dynamic partition overwrite, an overwrite replaces exactly the
+    periods present in ``df`` and leaves the others.
     """
-    (df.repartition(*keys).write.mode(mode)
+    (by_period(df, keys).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 

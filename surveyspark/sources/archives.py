@@ -66,6 +66,20 @@ def _members(path: str, data):
     yield path.rsplit("/", 1)[-1], data
 
 
+def _lines(stream, chunk: int = 1 << 20):
+    """Byte lines of a stream, read in fixed-size chunks (any object with ``read`` will do)."""
+    rest = b""
+    while True:
+        block = stream.read(chunk)
+        if not block:
+            break
+        parts = (rest + block).split(b"\n")
+        rest = parts.pop()
+        yield from parts
+    if rest:
+        yield rest
+
+
 def _archive_lines(encoding: str, member_glob: str | None):
     import fnmatch
 
@@ -78,7 +92,7 @@ def _archive_lines(encoding: str, member_glob: str | None):
                         if member_glob and not fnmatch.fnmatch(name, member_glob):
                             continue
                         rows, number = [], 0
-                        for line in member:
+                        for line in _lines(member):
                             number += 1
                             rows.append((path, name, number, line.rstrip(b"\r\n").decode(encoding, "replace")))
                             if len(rows) >= BATCH_ROWS:

@@ -145,8 +145,19 @@ def kernel_noise(df: DataFrame, value: str, name: str, seed: int, purpose: str,
 
 
 def impute_family_income(recipients: DataFrame, donors: DataFrame, seed: int, keys,
-                         bandwidth: float = config.BANDWIDTH) -> DataFrame:
-    """Add ``fincome``: a drawn donor's family income plus kernel noise; NULL without a donor."""
+                         bandwidth: float = config.BANDWIDTH, level: str = "person",
+                         person=("pulineno",), unit=("unit_type", "unit_no")) -> DataFrame:
+    """Add ``fincome``: a drawn donor's family income plus kernel noise; NULL without a donor.
+
+    With ``level`` 'person' every person draws on its own, so relatives may
+    get different incomes. With 'unit' the draw is keyed on the unit instead
+    of the person (``person`` columns of ``keys`` are replaced by ``unit``), so
+    all members of a unit, who share its cell, get the same donor and noise.
+    """
+    if level == "unit":
+        keys = tuple(k for k in keys if k not in person) + tuple(unit)
+    elif level != "person":
+        raise ValueError(f"unknown imputation level {level!r}")
     drawn = hot_deck(recipients, donors, ["ftotval"], seed, "family-income-donor", keys)
     out = kernel_noise(drawn, "donor_ftotval", "fincome", seed, "family-income-noise", keys, bandwidth)
     return out.drop("donor_ftotval")

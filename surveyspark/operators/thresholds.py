@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from surveyspark import config
 
 
+GRID_CSV_SCHEMA = "threshyear int, idoutotal int, idouchildtotal int, outhresh double"
+
+
+def read_threshold_grid_csv(spark, path: str, schema: str = GRID_CSV_SCHEMA) -> DataFrame:
+    """The grid from delimited text with a header; blank cells are read as NULL."""
+    return read_threshold_grid(spark.read.csv(path, header=True, schema=schema, nullValue=""))
+
+
 def read_threshold_grid(grid: DataFrame) -> DataFrame:
     """The grid's cells; the base-year column is dropped and empty cells stay NULL."""
     return grid.select(F.col("idoutotal").cast("int"), F.col("idouchildtotal").cast("int"),

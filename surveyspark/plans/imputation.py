@@ -122,7 +122,7 @@ def impute_self_employment_job(spark: SparkSession, tables_dir: str,
 
 def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
                        merged: DataFrame | None = None, people: DataFrame | None = None,
-                       draws=("family_income", "self_employment")) -> DataFrame:
+                       draws=("family_income", "self_employment"), level: str = "person") -> DataFrame:
     """Recipients repeated per replicate with independent draws (by default both).
 
     ``people`` are the recipients when the caller has already built them.
@@ -134,7 +134,7 @@ def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimat
     donors = donors_with_cells(spark, tables_dir)
     keys = PERSON_KEYS + ("replicate",)
     if "family_income" in draws:
-        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth)
+        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level)
     if "self_employment" in draws:
         people = I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth)
     return people
@@ -176,6 +176,12 @@ def monthly_income_poverty_job(spark: SparkSession, tables_dir: str) -> DataFram
     return income_poverty(people).select("year", "month", "replicate", "rate")
 
 
+def monthly_income_poverty_by_unit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Income poverty per month and replicate with one family-income draw per poverty unit."""
+    people = imputed_replicates(spark, tables_dir, draws=("family_income",), level="unit")
+    return income_poverty(people).select("year", "month", "replicate", "rate")
+
+
 def monthly_earnings_poverty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = imputed_replicates(spark, tables_dir, draws=("self_employment",))
     return earnings_poverty(people).select("year", "month", "replicate", "rate")

@@ -189,14 +189,19 @@ def nonworking_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def person_earnings(persons: DataFrame, selfemp: str = "selfemp", weeks: int = config.WEEKS_WORKED,
-                    mode: str = "add") -> DataFrame:
+                    mode: str = "add", overtime=()) -> DataFrame:
     """Annual earnings: ``weeks`` x weekly pay, plus self-employment income for the self-employed.
 
     ``mode`` 'add' sums both for the self-employed (NULL without the
     self-employment amount); 'fill' uses the self-employment amount only where
     weekly pay is missing; 'prefer' uses it whenever it is present.
+    ``overtime`` names weekly overtime columns added to the weekly pay first,
+    a missing one counting as 0.
     """
-    annual = F.col("earn") * weeks
+    weekly = F.col("earn")
+    for name in overtime:
+        weekly = weekly + F.coalesce(F.col(name), F.lit(0.0))
+    annual = weekly * weeks
     if mode == "add":
         se = F.coalesce(annual, F.lit(0.0)) + F.col(selfemp)
     elif mode == "fill":

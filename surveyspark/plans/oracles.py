@@ -72,6 +72,8 @@ STATEMENTS = {
     "stream_merge_deliveries": M.MERGED_DELIVERIES,
     "stream_children_nonworking": M.CHILDREN_NONWORKING_RATE,
     "restart_after_stop": M.CLEANED_PERSONS,
+    "repeated_revision_keys": S.REPEATED_REVISION_KEYS,
+    "quarantined_lines": K.QUARANTINED_LINES,
 }
 
 

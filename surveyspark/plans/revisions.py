@@ -53,6 +53,14 @@ def attach_revisions_job(spark: SparkSession, tables_dir: str, years=(2000, 2002
     return out
 
 
+def repeated_revision_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revision keys that occur more than once (and so are not used), with their number of copies."""
+    _, repeated = attach_revisions(spark.createDataFrame([], M.monthly_persons(spark, tables_dir).schema)
+                                   .withColumns({"weight_fn": F.lit(0.0), "weight_or": F.lit(0.0)}),
+                                   read_table(spark, tables_dir, "revised_weights"))
+    return repeated
+
+
 def override_weights(base: DataFrame, revisions: DataFrame, key=("qstnum", "occurnum"),
                      mapping=(("decwgt", "weight_fn"), ("declfwgt", "weight_or"))) -> DataFrame:
     """Full outer match of base rows and replacement weights; base weights are replaced.

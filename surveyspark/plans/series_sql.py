@@ -100,3 +100,7 @@ UNION ALL
 SELECT 'december', CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), qstnum, occurnum, CAST(NULL AS DOUBLE),
        CAST(NULL AS DOUBLE), decwgt, declfwgt
 FROM december_weights"""
+
+REPEATED_REVISION_KEYS = """
+SELECT year, hrmonth, qstnum, occurnum, count(*) AS copies
+FROM revised_weights GROUP BY year, hrmonth, qstnum, occurnum HAVING count(*) > 1"""

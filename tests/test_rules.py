@@ -177,3 +177,42 @@ def test_stata_files_round_trip_with_missing_values(spark):
     assert [(r["year"], r["h_idnum"], r["ftotval"]) for r in got] == [
         (2001, None, None), (2001, "007", 1.5), (None, "9", -3.0)]
     assert got[0]["file"].endswith("one.dta")
+
+
+def test_threshold_grid_from_text_keeps_blank_cells_empty(spark):
+    from surveyspark.operators.thresholds import read_threshold_grid_csv
+    folder = tempfile.mkdtemp(prefix="grid-")
+    with open(os.path.join(folder, "grid.csv"), "w") as f:
+        f.write("threshyear,idoutotal,idouchildtotal,outhresh\n1999,1,0,8667\n1999,1,1,\n")
+    got = sorted(map(tuple, read_threshold_grid_csv(spark, folder).collect()))
+    assert got == [(1, 0, 8667.0), (1, 1, None)]
+
+
+def test_person_earnings_modes_and_overtime(spark):
+    from surveyspark.plans.monthly import person_earnings
+    rows = [(False, 100.0, None, None), (True, None, 500.0, 2.0), (True, 10.0, None, None), (False, -1.0, 9.0, 3.0)]
+    df = spark.createDataFrame(rows, "se_status boolean, earn double, selfemp double, ot double")
+    add = [r["annual_earn"] for r in person_earnings(df).collect()]
+    assert add == [5000.0, 500.0, None, -50.0]
+    fill = [r["annual_earn"] for r in person_earnings(df, mode="fill").collect()]
+    assert fill == [5000.0, 500.0, 500.0, -50.0]
+    extra = [r["annual_earn"] for r in person_earnings(df, overtime=("ot",)).collect()]
+    assert extra == [5000.0, 500.0, None, 100.0]
+
+
+def test_unit_level_income_draw_is_shared_by_the_unit(spark):
+    from surveyspark.operators import impute as I
+    donors = spark.createDataFrame(
+        [(2005, "h1", 1, 1, 5, 3, 0, float(v)) for v in range(1, 40)],
+        "year int, h_idnum string, a_lineno int, famtyp int, hufaminc int, nppl int, nkid int, ftotval double")
+    people = spark.createDataFrame(
+        [(2005, 1, "x", p, 1, 0, True, 5, 3, 0) for p in range(1, 4)]
+        + [(2005, 1, "y", 1, 1, 0, True, 5, 3, 0)],
+        "year int, month int, hrhhid string, pulineno int, unit_type int, unit_no int, primary boolean, "
+        "bracket int, size_cell int, kids_cell int")
+    cells = I.donor_cells(donors)
+    keys = ("year", "month", "hrhhid", "pulineno")
+    unit = I.impute_family_income(people, cells, 3, keys, level="unit").toPandas()
+    assert unit[unit["hrhhid"] == "x"]["fincome"].nunique() == 1
+    person = I.impute_family_income(people, cells, 3, keys).toPandas()
+    assert person[person["hrhhid"] == "x"]["fincome"].nunique() == 3

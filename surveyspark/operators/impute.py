@@ -18,8 +18,8 @@ whole cell, however large one cell is, and the numbers are still exactly
 1..n. Cell sizes and bucket offsets are bounded by the cell domain (years x a
 few hundred cells), never by the data, and are broadcast.
 
-The numbered donors are checkpointed to the shared checkpoint folder and
-counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
+The numbered donors are written to a table in the shared checkpoint folder
+(which also cuts their lineage) and counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
 keep their household distribution through the draw and the unit aggregation
 after it needs no exchange; above it both sides are shuffled on
 (year, cell, rank), which spreads every cell evenly over the ranks.
@@ -34,7 +34,7 @@ from surveyspark import config
 from surveyspark.functions import columns as C
 from surveyspark.functions import draws
 from surveyspark.operators.donors import combine_sources
-from surveyspark.session import checkpoint_root
+from surveyspark.session import work_dir
 
 CELL = ("primary", "bracket", "size_cell", "kids_cell")
 SALT_BUCKETS = 16
@@ -119,12 +119,14 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     draw nothing, which keeps every row (and the rows' distribution) in place.
     """
     key = ["year", *cell]
-    checkpoint_root(recipients.sparkSession)
+    spark = recipients.sparkSession
     ranked, _ = rank_donors(donors.select(*key, "h_idnum", "a_lineno", *[v for v in values
                                                                           if v not in ("h_idnum", "a_lineno")]),
                             cell)
-    picked = ranked.select(*key, F.col("rank").alias("_r_rank"),
-                           *[F.col(v).alias(prefix + v) for v in values]).checkpoint()
+    numbered = ranked.select(*key, F.col("rank").alias("_r_rank"), *[F.col(v).alias(prefix + v) for v in values])
+    path = work_dir(spark, "numbered_donors")
+    numbered.write.mode("overwrite").parquet(path)
+    picked = spark.read.schema(numbered.schema).parquet(path)
     sizes = picked.groupBy(*key).agg(F.max("_r_rank").alias("_n"))
     with_n = join_null_safe(recipients, F.broadcast(sizes), key, "left")
     rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])

@@ -256,12 +256,14 @@ def audit_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_columns(monthly_persons(spark, tables_dir))
 
 
-def drop_uninformative_columns(df: DataFrame, max_missing: float = 0.5) -> DataFrame:
+def drop_uninformative_columns(df: DataFrame, max_missing: float = 0.5, drop_prefixed: bool = False,
+                               drop_text: bool = False) -> DataFrame:
     """Profile every column: non-NULL count, distinct values, and whether to drop it.
 
     A column is dropped with at most one distinct value or more than
-    ``max_missing`` of its rows missing. Exact distinct counts come from one
-    aggregation over the table; ``kept_columns`` applies the profile.
+    ``max_missing`` of its rows missing; optionally also when its name starts
+    with an underscore or when it holds text. Exact distinct counts come from
+    one aggregation over the table; ``kept_columns`` applies the profile.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in df.columns:
@@ -270,11 +272,14 @@ def drop_uninformative_columns(df: DataFrame, max_missing: float = 0.5) -> DataF
     stack = ", ".join(f"'{c}', `nn_{c}`, `nd_{c}`" for c in df.columns)
     profile = wide.selectExpr("_rows", f"stack({len(df.columns)}, {stack}) as (column_name, non_null, "
                                        "distinct_values)")
-    profile = profile.select(
-        "column_name", F.col("non_null").cast("bigint"), F.col("distinct_values").cast("bigint"),
-        ((F.col("distinct_values") <= 1) | ((F.col("_rows") - F.col("non_null")) > max_missing * F.col("_rows")))
-        .alias("dropped"))
-    return profile
+    dropped = (F.col("distinct_values") <= 1) | ((F.col("_rows") - F.col("non_null")) > max_missing * F.col("_rows"))
+    if drop_prefixed:
+        dropped = dropped | F.col("column_name").startswith("_")
+    if drop_text:
+        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        dropped = dropped | F.col("column_name").isin(text)
+    return profile.select("column_name", F.col("non_null").cast("bigint"),
+                          F.col("distinct_values").cast("bigint"), dropped.alias("dropped"))
 
 
 def drop_uninformative_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -252,3 +252,17 @@ SELECT CAST(hryear4 AS INTEGER) AS year, CAST(hrmonth AS INTEGER) AS month, colu
 FROM (UNPIVOT counts ON hrhhid2, hufaminc, hefaminc, peage, prtage, pternwa, prernwa, pwsswgt, pworwgt, penlfact,
       prwntjob INTO NAME column_name VALUE non_null)
 WHERE non_null = 0"""
+
+# Columns of the monthly person table, in order.
+MONTHLY_COLUMNS = ("source_file", "hrhhid", "hrhhid2", "hrsersuf", "pulineno", "hryear4", "hrmonth", "hrmis",
+                   "hrhtype", "gestfips", "qstnum", "occurnum", "hufaminc", "hefaminc", "prfamtyp", "prfamnum",
+                   "perrp", "peage", "prtage", "pemlr", "penlfact", "prwntjob", "peio1cow", "pternwa", "prernwa",
+                   "pwsswgt", "pworwgt", "loaded_at")
+
+COLUMN_PROFILE = "WITH counts AS (SELECT count(*) AS rows, " + ", ".join(
+    f"count({c}) AS nn_{c}, count(DISTINCT {c}) AS nd_{c}" for c in MONTHLY_COLUMNS) + """ FROM cps_persons)
+SELECT column_name, non_null, distinct_values,
+       distinct_values <= 1 OR (rows - non_null) > 0.5 * rows AS dropped
+FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, nn_{c} AS non_null, nd_{c} AS distinct_values, rows FROM counts"
+    for c in MONTHLY_COLUMNS) + ")"

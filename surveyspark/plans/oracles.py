@@ -36,6 +36,7 @@ STATEMENTS = {
     "affected_periods": M.LATE_DELIVERED_MONTHS,
     "superseded_deliveries": M.SUPERSEDED_ROWS,
     "audit_columns": M.MISSING_REQUIRED_COLUMNS,
+    "drop_uninformative_columns": M.COLUMN_PROFILE,
     "price_index_from_responses": A.PRICE_FACTORS,
     "read_threshold_grid": A.THRESHOLD_GRID,
     "annual_poverty_flags": A.ANNUAL_POVERTY_FLAGS,

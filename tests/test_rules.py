@@ -216,3 +216,16 @@ def test_unit_level_income_draw_is_shared_by_the_unit(spark):
     assert unit[unit["hrhhid"] == "x"]["fincome"].nunique() == 1
     person = I.impute_family_income(people, cells, 3, keys).toPandas()
     assert person[person["hrhhid"] == "x"]["fincome"].nunique() == 3
+
+
+def test_column_profile_and_kept_columns(spark):
+    from surveyspark.plans.monthly import drop_uninformative_columns, kept_columns
+    rows = [(1, None, "a", 5, None), (1, None, "b", 6, 1), (1, 3, "c", None, None), (1, 4, "d", 7, None)]
+    df = spark.createDataFrame(rows, "same int, half int, txt string, most int, _x int")
+    profile = drop_uninformative_columns(df)
+    got = {r["column_name"]: (r["non_null"], r["distinct_values"], r["dropped"]) for r in profile.collect()}
+    assert got == {"same": (4, 1, True), "half": (2, 2, False), "txt": (4, 4, False), "most": (3, 3, False),
+                   "_x": (1, 1, True)}
+    assert kept_columns(profile, df).columns == ["half", "txt", "most"]
+    strict = drop_uninformative_columns(df, drop_text=True, drop_prefixed=True)
+    assert kept_columns(strict, df).columns == ["half", "most"]

@@ -155,3 +155,34 @@ def test_flagship_child_measure_is_deterministic(spark):
 def test_annual_rate_is_in_a_plausible_range(spark):
     rates = annual.annual_poverty_rate_job(spark, data_dir("sf0.01")).toPandas().dropna()
     assert rates["rate"].between(0, 1).all()
+
+
+def test_earnings_poverty_lies_between_its_bounds(spark, tables, donors):
+    rates = imputation.monthly_earnings_poverty_job(spark, tables).toPandas()
+    people = imputation.recipients(spark, tables).select(
+        "year", "month", "src_hrhhid", "hrhhid", "unit_type", "unit_no", "se_status", "earn", "weight_or",
+        "threshold", *CELL[1:]).toPandas()
+    se_pool = donors[donors["clswkr"].isin(config.ANNUAL_SELF_EMPLOYED)]
+    se_cells = set(_cell_key(se_pool))
+    people["cell"] = _cell_key(people)
+    people["drawn"] = people["se_status"] & people["cell"].isin(se_cells)
+    people["fixed_earn"] = np.where(people["se_status"], np.nan, 50 * people["earn"])
+    unit = ["year", "month", "src_hrhhid", "hrhhid", "unit_type", "unit_no"]
+    units = people.groupby(unit, dropna=False).agg(
+        earn=("fixed_earn", lambda s: s.sum(min_count=0)), threshold=("threshold", "first"),
+        weight=("weight_or", "sum"), varies=("drawn", "any")).reset_index()
+    known = units["threshold"].notna()
+    base = (units["earn"] < units["threshold"]).where(known)
+    for forced, name in ((False, "low"), (True, "high")):
+        poor = base.where(~units["varies"] | ~known, forced)
+        w = units["weight"]
+        units[name + "_num"] = (w * poor.fillna(False).astype(float)).where(known, 0.0)
+        units[name + "_den"] = w.where(known, 0.0)
+    sums = units.groupby(["year", "month"])[["low_num", "low_den", "high_num", "high_den"]].sum()
+    checked = 0
+    for row in rates.dropna(subset=["rate"]).itertuples():
+        s = sums.loc[(row.year, row.month)]
+        low, high = s["low_num"] / s["low_den"], s["high_num"] / s["high_den"]
+        assert low - 1e-9 <= row.rate <= high + 1e-9
+        checked += 1
+    assert checked > 0

@@ -19,6 +19,11 @@ CLEAN_COLUMNS = ("year", "month", "hrhhid", "hrmis", "pulineno", "hufaminc", "hr
 
 ROW_ID = ("hryear4", "hrmonth", "hrhhid", "hrhhid2", "hrsersuf", "pulineno", "loaded_at")
 
+# Monthly columns that the merge and the cleaning read.
+CLEAN_INPUT = ROW_ID + ("pwsswgt", "pworwgt", "hrmis", "hrhtype", "hufaminc", "hefaminc", "prfamtyp", "prfamnum",
+                        "perrp", "peage", "prtage", "pemlr", "penlfact", "prwntjob", "peio1cow", "pternwa",
+                        "prernwa")
+
 
 def _period(df: DataFrame):
     return F.col("hryear4") * 100 + F.col("hrmonth")

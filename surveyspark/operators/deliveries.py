@@ -17,6 +17,9 @@ PERSON_MONTH_KEY = ("hryear4", "hrmonth", "hrhhid", "hrhhid2", "hrsersuf", "puli
 HOUSEHOLD_MONTH = ("hryear4", "hrmonth", "hrhhid")
 # Order among distinct deliveries of a key: latest load, then larger weights, NULL lowest.
 DELIVERY_ORDER = ("loaded_at", "pwsswgt", "pworwgt")
+# Columns the cleaned table does not use break remaining ties last, so a merge
+# of rows projected to fewer columns keeps the same row as a merge of whole rows.
+LAST_TIE_BREAK = ("gestfips", "qstnum", "occurnum", "source_file")
 
 
 def _preference(df: DataFrame, key=PERSON_MONTH_KEY) -> list[str]:
@@ -26,8 +29,9 @@ def _preference(df: DataFrame, key=PERSON_MONTH_KEY) -> list[str]:
     delivery order, which makes the pick deterministic. Struct ordering puts
     NULL below any value, as the tie rule asks.
     """
-    rest = [c for c in df.columns if c not in key and c not in DELIVERY_ORDER]
-    return [c for c in DELIVERY_ORDER if c in df.columns] + rest
+    rest = [c for c in df.columns if c not in key and c not in DELIVERY_ORDER and c not in LAST_TIE_BREAK]
+    last = [c for c in LAST_TIE_BREAK if c in df.columns]
+    return [c for c in DELIVERY_ORDER if c in df.columns] + rest + last
 
 
 def merge_late_deliveries(df: DataFrame, key=PERSON_MONTH_KEY, distribute_by=HOUSEHOLD_MONTH) -> DataFrame:

@@ -39,9 +39,14 @@ def cleaned_persons(spark: SparkSession, tables_dir: str, keep=(), merged: DataF
     """Cleaned person rows; ``src_hrhhid`` (the raw id) is always carried along.
 
     ``merged`` replaces the merge of the stored deliveries, for jobs that keep
-    an already merged table (refresh and streaming).
+    an already merged table (refresh and streaming). Otherwise only the
+    columns the cleaning (and ``keep``) uses are read and merged; the merge's
+    tie-break puts the other columns last, so the same rows are kept.
     """
-    merged = merged_persons(spark, tables_dir) if merged is None else merged
+    if merged is None:
+        needed = [c for c in monthly_persons(spark, tables_dir).columns
+                  if c in cleaning.CLEAN_INPUT or c in keep]
+        merged = deliveries.merge_late_deliveries(monthly_persons(spark, tables_dir).select(*needed))
     return cleaning.clean_monthly(merged, keep=("hrhhid",) + tuple(keep))
 
 

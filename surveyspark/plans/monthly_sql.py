@@ -11,13 +11,13 @@ PERSON_MONTH = "hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno"
 # Preference among deliveries of a person-month: latest load, larger weights,
 # then every other column, NULL lowest, so distinct rows never tie.
 DELIVERY_ORDER = """loaded_at DESC, pwsswgt DESC NULLS LAST, pworwgt DESC NULLS LAST,
-                     source_file DESC NULLS LAST, hrmis DESC NULLS LAST, hrhtype DESC NULLS LAST,
-                     gestfips DESC NULLS LAST, qstnum DESC NULLS LAST, occurnum DESC NULLS LAST,
+                     hrmis DESC NULLS LAST, hrhtype DESC NULLS LAST,
                      hufaminc DESC NULLS LAST, hefaminc DESC NULLS LAST, prfamtyp DESC NULLS LAST,
                      prfamnum DESC NULLS LAST, perrp DESC NULLS LAST, peage DESC NULLS LAST,
                      prtage DESC NULLS LAST, pemlr DESC NULLS LAST, penlfact DESC NULLS LAST,
                      prwntjob DESC NULLS LAST, peio1cow DESC NULLS LAST, pternwa DESC NULLS LAST,
-                     prernwa DESC NULLS LAST"""
+                     prernwa DESC NULLS LAST, gestfips DESC NULLS LAST, qstnum DESC NULLS LAST,
+                     occurnum DESC NULLS LAST, source_file DESC NULLS LAST"""
 
 MERGED_CTE = """
 merged AS (

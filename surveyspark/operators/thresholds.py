@@ -46,8 +46,11 @@ def monthly_thresholds(survey_months: DataFrame, grid: DataFrame, prices: DataFr
                        price_lag: int = config.PRICE_LAG_MONTHS) -> DataFrame:
     """Every grid cell for every survey month, scaled by that month's lagged price factor.
 
-    A survey month whose price month is missing from the index stops the job
-    with an error, rather than silently losing its thresholds.
+    Each grid cell is expanded over the months the price index can price
+    (two dates read once from the small index) and joined to the priced
+    survey months on the month, so the output is bounded by months x cells. A survey month whose
+    price month is missing from the index stops the job with an error, rather
+    than silently losing its thresholds.
     """
     aligned = align_periods(survey_months.select("year", "month").distinct(), price_lag)
     priced = aligned.join(
@@ -59,8 +62,19 @@ def monthly_thresholds(survey_months: DataFrame, grid: DataFrame, prices: DataFr
                       F.raise_error(F.concat(F.lit("no price index for "), F.col("price_year").cast("string"),
                                              F.lit("-"), F.col("price_month").cast("string"))))
         .otherwise(F.col("cpi")).cast("double"))
-    cells = read_threshold_grid(grid)
-    return (checked.crossJoin(F.broadcast(cells))
+    price_day = F.add_months(F.make_date(F.col("year"), F.col("month"), F.lit(1)), price_lag)
+    span = prices.agg(F.min(price_day).alias("first"), F.max(price_day).alias("last")).first()
+    if span["first"] is None:
+        return checked.select("year", "month", F.lit(None).cast("int").alias("idoutotal"),
+                              F.lit(None).cast("int").alias("idouchildtotal"),
+                              F.lit(None).cast("double").alias("threshold")).limit(0)
+    months = F.sequence(F.lit(span["first"]), F.lit(span["last"]), F.expr("interval 1 month"))
+    cells = (read_threshold_grid(grid)
+             .select("*", F.explode(months).alias("_period"))
+             .select("idoutotal", "idouchildtotal", "outhresh",
+                     F.year("_period").alias("year"), F.month("_period").alias("month")))
+    priced = F.broadcast(checked.select("year", "month", "cpi"))
+    return (cells.join(priced, ["year", "month"])
             .select("year", "month", "idoutotal", "idouchildtotal",
                     (F.col("outhresh") * F.col("cpi")).alias("threshold")))
 

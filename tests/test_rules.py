@@ -229,3 +229,17 @@ def test_column_profile_and_kept_columns(spark):
     assert kept_columns(profile, df).columns == ["half", "txt", "most"]
     strict = drop_uninformative_columns(df, drop_text=True, drop_prefixed=True)
     assert kept_columns(strict, df).columns == ["half", "most"]
+
+
+def test_thresholds_need_a_price_for_every_survey_month(spark):
+    from surveyspark.operators import thresholds as T
+    grid = spark.createDataFrame([(1999, 1, 0, 100.0), (1999, 1, 1, None)],
+                                 "threshyear int, idoutotal int, idouchildtotal int, outhresh double")
+    prices = spark.createDataFrame([(2000, 3, 1.1)], "year int, month int, cpi double")
+    ok = spark.createDataFrame([(2001, 3)], "year int, month int")
+    got = sorted(map(tuple, T.monthly_thresholds(ok, grid, prices).collect()), key=repr)
+    assert [g[:4] for g in got] == [(2001, 3, 1, 0), (2001, 3, 1, 1)]
+    assert abs(got[0][4] - 110.0) < 1e-9 and got[1][4] is None
+    missing = spark.createDataFrame([(2001, 3), (2030, 1)], "year int, month int")
+    with pytest.raises(Exception, match="no price index for 2029-1"):
+        T.monthly_thresholds(missing, grid, prices).collect()

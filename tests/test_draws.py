@@ -176,7 +176,7 @@ def test_earnings_poverty_lies_between_its_bounds(spark, tables, donors):
     for forced, name in ((False, "low"), (True, "high")):
         poor = base.where(~units["varies"] | ~known, forced)
         w = units["weight"]
-        units[name + "_num"] = (w * poor.fillna(False).astype(float)).where(known, 0.0)
+        units[name + "_num"] = (w * poor.map({True: 1.0, False: 0.0}).astype(float).fillna(0.0)).where(known, 0.0)
         units[name + "_den"] = w.where(known, 0.0)
     sums = units.groupby(["year", "month"])[["low_num", "low_den", "high_num", "high_den"]].sum()
     checked = 0

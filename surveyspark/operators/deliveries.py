@@ -58,10 +58,12 @@ def merge_late_deliveries(df: DataFrame, key=PERSON_MONTH_KEY, distribute_by=HOU
 def superseded_deliveries(df: DataFrame, key=PERSON_MONTH_KEY) -> DataFrame:
     """Distinct input rows that lost to a later delivery of the same person-month.
 
-    One window over the key, ordered by the same preference as the merge: the
-    first row is kept; a later row is listed unless it equals the row before
-    it (an exact copy).
+    Exact copies are collapsed first (a map-side-combining hash aggregation),
+    so no group of copies can crowd one task. Then one window over the key,
+    ordered by the same preference as the merge: the first row is kept and
+    every later distinct row is listed.
     """
+    df = df.dropDuplicates()
     pref = _preference(df, key)
     ordered = Window.partitionBy(*key).orderBy(F.col("_pref").desc())
     ranked = (df.withColumn("_pref", F.struct(*pref))

@@ -114,9 +114,11 @@ unit_persons AS (
 
 UNIT_PERSONS_CTE = unit_persons_cte()
 
-ROW_ID = "hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno, loaded_at"
+# Timestamps are returned as UTC wall-clock times without a zone, as Spark shows them in UTC.
+UTC_LOADED_AT = "timezone('UTC', loaded_at) AS loaded_at"
+ROW_ID = "hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno, " + UTC_LOADED_AT
 
-MERGED_DELIVERIES = "WITH" + MERGED_CTE + "\nSELECT * FROM merged"
+MERGED_DELIVERIES = "WITH" + MERGED_CTE + "\nSELECT * REPLACE (" + UTC_LOADED_AT + ") FROM merged"
 
 CLEANED_PERSONS = "WITH" + CLEAN_CTE + """
 SELECT year, month, hrhhid, hrmis, pulineno, hufaminc, hrhtype, prfamtyp, prfamnum, peage, perrp, pemlr, earn,
@@ -125,7 +127,7 @@ FROM clean"""
 
 CLEANED_PERSONS_2004_05_TO_2010_12 = CLEANED_PERSONS + " WHERE year * 100 + month BETWEEN 200405 AND 201012"
 
-PRIVATE_HOUSEHOLD_ROWS = "SELECT * FROM cps_persons WHERE hrhtype BETWEEN 1 AND 8"
+PRIVATE_HOUSEHOLD_ROWS = "SELECT * REPLACE (" + UTC_LOADED_AT + ") FROM cps_persons WHERE hrhtype BETWEEN 1 AND 8"
 
 HARMONIZED_COLUMNS = f"""
 SELECT {ROW_ID}, {BRACKET_EXPR} AS faminc, {AGE_EXPR} AS age, {EARN_EXPR} AS earn,
@@ -228,7 +230,7 @@ FROM earning e JOIN totals t
 LATE_DELIVERED_MONTHS = """
 SELECT CAST(hryear4 AS INTEGER) AS year, CAST(hrmonth AS INTEGER) AS month, count(*) AS new_rows,
        count(DISTINCT (hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno)) AS new_keys,
-       min(loaded_at) AS first_seen
+       timezone('UTC', min(loaded_at)) AS first_seen
 FROM cps_persons WHERE loaded_at > TIMESTAMPTZ '2012-01-01 00:00:00+00'
 GROUP BY hryear4, hrmonth"""
 
@@ -237,7 +239,8 @@ WITH ranked AS (
     SELECT *, row_number() OVER w AS _pick, first_value(loaded_at) OVER w AS kept_loaded_at
     FROM (SELECT DISTINCT * FROM cps_persons)
     WINDOW w AS (PARTITION BY """ + PERSON_MONTH + """ ORDER BY """ + DELIVERY_ORDER + """))
-SELECT hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno, loaded_at, pwsswgt, pworwgt, kept_loaded_at
+SELECT hryear4, hrmonth, hrhhid, hrhhid2, hrsersuf, pulineno, timezone('UTC', loaded_at) AS loaded_at, pwsswgt,
+       pworwgt, timezone('UTC', kept_loaded_at) AS kept_loaded_at
 FROM ranked WHERE _pick > 1"""
 
 MISSING_REQUIRED_COLUMNS = """

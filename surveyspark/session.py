@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution with skew-join
 # splitting, and dynamic partition overwrite so that rewriting a period only
-# replaces that period's files.
+# replaces that period's files. Scan splits and shuffle partitions aim at about
+# 256 MB each; set spark.sql.shuffle.partitions high (adaptive execution merges
+# small partitions) so that the largest stage still fits executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }

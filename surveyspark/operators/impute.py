@@ -107,9 +107,34 @@ def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
     return ranked, cell_sizes
 
 
+def number_donors(donors: DataFrame, values, cell=CELL, prefix: str = "donor_") -> DataFrame:
+    """Donors numbered 1..n within (year, cell), with ``values`` renamed ``prefix + name``."""
+    key = ["year", *cell]
+    ranked, _ = rank_donors(donors.select(*key, "h_idnum", "a_lineno", *[v for v in values
+                                                                          if v not in ("h_idnum", "a_lineno")]),
+                            cell)
+    return ranked.select(*key, F.col("rank").alias("_r_rank"), *[F.col(v).alias(prefix + v) for v in values])
+
+
+def store_numbered(spark, pools: dict) -> dict:
+    """Write numbered donor pools in one job, as one table partitioned by pool, and read each back.
+
+    The table lives in the shared checkpoint folder, so the draws read small
+    stored rows rather than recomputing the donor plan, and it can be counted.
+    """
+    path = work_dir(spark, "numbered_donors")
+    union = None
+    for name, frame in pools.items():
+        tagged = frame.withColumn("pool", F.lit(name))
+        union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
+    union.write.mode("overwrite").partitionBy("pool").parquet(path)
+    stored = spark.read.parquet(path)
+    return {name: stored.filter(F.col("pool") == name).select(*frame.columns) for name, frame in pools.items()}
+
+
 def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpose: str, keys,
              cell=CELL, prefix: str = "donor_", eligible=None,
-             broadcast_rows: int | None = BROADCAST_DONOR_ROWS) -> DataFrame:
+             broadcast_rows: int | None = BROADCAST_DONOR_ROWS, numbered: DataFrame | None = None) -> DataFrame:
     """Draw one donor per recipient row from the same year and cell.
 
     ``keys`` identify a recipient row (including the replicate, if any); the
@@ -117,16 +142,14 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     columns copied as ``prefix + name``; all are NULL when the cell has no
     donor. NULL cell parts match NULL. Rows where ``eligible`` is not true
     draw nothing, which keeps every row (and the rows' distribution) in place.
+    ``numbered`` is the stored result of ``number_donors`` for these donors,
+    when the caller has already written it.
     """
     key = ["year", *cell]
-    spark = recipients.sparkSession
-    ranked, _ = rank_donors(donors.select(*key, "h_idnum", "a_lineno", *[v for v in values
-                                                                          if v not in ("h_idnum", "a_lineno")]),
-                            cell)
-    numbered = ranked.select(*key, F.col("rank").alias("_r_rank"), *[F.col(v).alias(prefix + v) for v in values])
-    path = work_dir(spark, "numbered_donors")
-    numbered.write.mode("overwrite").parquet(path)
-    picked = spark.read.schema(numbered.schema).parquet(path)
+    if numbered is None:
+        numbered = store_numbered(recipients.sparkSession,
+                                  {purpose: number_donors(donors, values, cell, prefix)})[purpose]
+    picked = numbered
     sizes = picked.groupBy(*key).agg(F.max("_r_rank").alias("_n"))
     with_n = join_null_safe(recipients, F.broadcast(sizes), key, "left")
     rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
@@ -146,9 +169,25 @@ def kernel_noise(df: DataFrame, value: str, name: str, seed: int, purpose: str,
     return df.withColumn(name, F.col(value) + noise)
 
 
+FAMILY_INCOME = "family-income-donor"
+SELF_EMPLOYMENT = "self-employment-donor"
+
+
+def self_employed_donors(donors: DataFrame) -> DataFrame:
+    """Self-employed donors with their largest income source as ``se_income``."""
+    return combine_sources(donors.filter(C.in_list(F.col("clswkr"), config.ANNUAL_SELF_EMPLOYED)))
+
+
+def numbered_pools(spark, donors: DataFrame) -> dict:
+    """Both donor pools numbered and stored in one job, keyed by draw purpose."""
+    return store_numbered(spark, {FAMILY_INCOME: number_donors(donors, ["ftotval"]),
+                                  SELF_EMPLOYMENT: number_donors(self_employed_donors(donors), ["se_income"])})
+
+
 def impute_family_income(recipients: DataFrame, donors: DataFrame, seed: int, keys,
                          bandwidth: float = config.BANDWIDTH, level: str = "person",
-                         person=("pulineno",), unit=("unit_type", "unit_no")) -> DataFrame:
+                         person=("pulineno",), unit=("unit_type", "unit_no"),
+                         numbered: DataFrame | None = None) -> DataFrame:
     """Add ``fincome``: a drawn donor's family income plus kernel noise; NULL without a donor.
 
     With ``level`` 'person' every person draws on its own, so relatives may
@@ -160,21 +199,20 @@ def impute_family_income(recipients: DataFrame, donors: DataFrame, seed: int, ke
         keys = tuple(k for k in keys if k not in person) + tuple(unit)
     elif level != "person":
         raise ValueError(f"unknown imputation level {level!r}")
-    drawn = hot_deck(recipients, donors, ["ftotval"], seed, "family-income-donor", keys)
+    drawn = hot_deck(recipients, donors, ["ftotval"], seed, FAMILY_INCOME, keys, numbered=numbered)
     out = kernel_noise(drawn, "donor_ftotval", "fincome", seed, "family-income-noise", keys, bandwidth)
     return out.drop("donor_ftotval")
 
 
 def impute_self_employment(recipients: DataFrame, donors: DataFrame, seed: int, keys,
-                           bandwidth: float = config.BANDWIDTH) -> DataFrame:
+                           bandwidth: float = config.BANDWIDTH, numbered: DataFrame | None = None) -> DataFrame:
     """Add ``selfemp`` for self-employed recipients: largest income source of a self-employed donor.
 
     The draw is independent of the family-income draw (another purpose). Only
     self-employed recipients draw; the others get NULL.
     """
-    se_donors = combine_sources(donors.filter(C.in_list(F.col("clswkr"), config.ANNUAL_SELF_EMPLOYED)))
-    drawn = hot_deck(recipients, se_donors, ["se_income"], seed, "self-employment-donor", keys,
-                     eligible=F.col("se_status"))
+    drawn = hot_deck(recipients, self_employed_donors(donors), ["se_income"], seed, SELF_EMPLOYMENT, keys,
+                     eligible=F.col("se_status"), numbered=numbered)
     drawn = kernel_noise(drawn, "donor_se_income", "selfemp", seed, "self-employment-noise", keys, bandwidth)
     return drawn.drop("donor_se_income")
 

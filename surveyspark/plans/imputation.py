@@ -92,7 +92,7 @@ def cell_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_deck_job(spark: SparkSession, tables_dir: str, seed: int = config.Estimation.seed) -> DataFrame:
     persons = I.match_cell(M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf")))
     drawn = I.hot_deck(persons, donors_with_cells(spark, tables_dir), ["h_idnum", "a_lineno", "ftotval"], seed,
-                       "family-income-donor", PERSON_KEYS)
+                       I.FAMILY_INCOME, PERSON_KEYS)
     return drawn.select(*PERSON_OUT, "donor_h_idnum", "donor_a_lineno", "donor_ftotval")
 
 
@@ -133,10 +133,14 @@ def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimat
     people = I.with_replicates(people, est.replicates)
     donors = donors_with_cells(spark, tables_dir)
     keys = PERSON_KEYS + ("replicate",)
+    both = "family_income" in draws and "self_employment" in draws
+    pools = I.numbered_pools(spark, donors) if both else {}
     if "family_income" in draws:
-        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level)
+        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level,
+                                        numbered=pools.get(I.FAMILY_INCOME))
     if "self_employment" in draws:
-        people = I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth)
+        people = I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth,
+                                          numbered=pools.get(I.SELF_EMPLOYMENT))
     return people
 
 

@@ -2,9 +2,12 @@
 
 ``rand(seed)`` depends on how rows fall into partitions, so a rerun on another
 cluster would draw differently. Here every draw is a pure function of the seed,
-a purpose label, the replicate and the row's natural key: the MD5 of their
-delimited concatenation, read as integers. The same inputs give the same draws
-whatever the partitioning or row order, and different purposes are independent.
+a purpose label, the replicate and the row's natural key: Spark's 64-bit
+xxHash of those values, each written as text with a marker for NULL so that
+the position of a missing part still counts. The same inputs give the same
+draws whatever the partitioning or row order, and different purposes (and
+the two halves of a normal draw) hash different labels, so they are
+independent.
 """
 
 from __future__ import annotations
@@ -15,21 +18,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_52 = float(2 ** 52)
+_NULL = "\\N"
 
 
-def _digest(seed: int, purpose: str, keys) -> Column:
-    parts = [F.lit(str(seed)), F.lit(purpose)] + [F.coalesce(k.cast("string"), F.lit("\\N")) for k in keys]
-    return F.md5(F.concat_ws("|", *parts))
-
-
-def _hex_int(digest: Column, start: int) -> Column:
-    """Thirteen hex digits (52 bits) of the digest from 1-based ``start``, as bigint."""
-    return F.conv(F.substring(digest, start, 13), 16, 10).cast("bigint")
+def _parts(seed: int, purpose: str, keys) -> list[Column]:
+    return [F.lit(str(seed)), F.lit(purpose)] + [F.coalesce(k.cast("string"), F.lit(_NULL)) for k in keys]
 
 
 def hash_int(seed: int, purpose: str, *keys: Column) -> Column:
     """A uniform 52-bit non-negative integer per key."""
-    return _hex_int(_digest(seed, purpose, keys), 1)
+    return F.shiftrightunsigned(F.xxhash64(*_parts(seed, purpose, keys)), 12)
+
+
+def _unit_interval(seed: int, purpose: str, keys) -> Column:
+    """A uniform value in (0, 1) per key."""
+    return (hash_int(seed, purpose, *keys).cast("double") + 0.5) / _TWO_52
 
 
 def uniform_pick(seed: int, purpose: str, n: Column, *keys: Column) -> Column:
@@ -39,7 +42,6 @@ def uniform_pick(seed: int, purpose: str, n: Column, *keys: Column) -> Column:
 
 def standard_normal(seed: int, purpose: str, *keys: Column) -> Column:
     """A standard normal draw per key by the Box-Muller transform."""
-    digest = _digest(seed, purpose, keys)
-    u1 = (_hex_int(digest, 1).cast("double") + 0.5) / _TWO_52
-    u2 = (_hex_int(digest, 14).cast("double") + 0.5) / _TWO_52
+    u1 = _unit_interval(seed, purpose + "|radius", keys)
+    u2 = _unit_interval(seed, purpose + "|angle", keys)
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)

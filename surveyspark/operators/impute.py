@@ -164,9 +164,12 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
 
 def kernel_noise(df: DataFrame, value: str, name: str, seed: int, purpose: str, keys,
                  bandwidth: float = config.BANDWIDTH) -> DataFrame:
-    """``name`` = ``value`` + a normal draw of spread ``bandwidth`` keyed on ``keys``."""
+    """``name`` = ``value`` + a normal draw of spread ``bandwidth`` keyed on ``keys``.
+
+    The draw is only made where ``value`` is present (NULL stays NULL).
+    """
     noise = draws.standard_normal(seed, purpose, *[F.col(k) for k in keys]) * F.lit(float(bandwidth))
-    return df.withColumn(name, F.col(value) + noise)
+    return df.withColumn(name, F.when(F.col(value).isNotNull(), F.col(value) + noise))
 
 
 FAMILY_INCOME = "family-income-donor"

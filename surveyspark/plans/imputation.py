@@ -7,10 +7,10 @@ Plan of the monthly series::
             -> person income flag, unit earnings flag -> rates per (month, replicate)
             -> mean and spread per month and measure
 
-Person rows are shuffled once (by household-month, in the merge). Thresholds,
-cell sizes and bucket offsets are bounded by the calendar and the cell domain
-and are broadcast; the donor join is left to the planner, which broadcasts
-donors when their measured size allows and otherwise shuffles both sides on
+Person rows are distributed by household-month in the merge and stay so:
+thresholds, cell sizes and bucket offsets are bounded by the calendar and the
+cell domain and are broadcast, and the numbered donors are broadcast when
+their counted rows stay under the bound. Above it both sides are shuffled on
 (year, cell, rank), where adaptive execution splits any skewed rank.
 """
 

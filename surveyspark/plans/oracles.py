@@ -10,6 +10,7 @@ from surveyspark.plans import annual_sql as A
 from surveyspark.plans import catalog_sql as K
 from surveyspark.plans import imputation_sql as I
 from surveyspark.plans import monthly_sql as M
+from surveyspark.plans import revisions_sql as R
 from surveyspark.plans import series_sql as S
 
 STATEMENTS = {
@@ -75,6 +76,8 @@ STATEMENTS = {
     "restart_after_stop": M.CLEANED_PERSONS,
     "repeated_revision_keys": S.REPEATED_REVISION_KEYS,
     "quarantined_lines": K.QUARANTINED_LINES,
+    "reconcile_earnings": R.EARNINGS_DISAGREEMENTS,
+    "agreement_table": R.SELF_EMPLOYMENT_AGREEMENT,
 }
 
 

@@ -243,3 +243,26 @@ def test_thresholds_need_a_price_for_every_survey_month(spark):
     missing = spark.createDataFrame([(2001, 3), (2030, 1)], "year int, month int")
     with pytest.raises(Exception, match="no price index for 2029-1"):
         T.monthly_thresholds(missing, grid, prices).collect()
+
+
+def test_era_overrides_take_legacy_fields_and_blank_out_of_period_ones(spark):
+    from surveyspark.operators.cleaning import apply_era_overrides
+    rows = [  # hryear4, hrmonth, hrhhid, hrhhid_legacy, hrhhid2, hrhhid2_legacy, qstnum, gemsa, gemsast
+        (1995, 8, "new", "old", "n2", "o2", 7, 11, 12),
+        (1995, 9, "new", "old", "n2", "o2", 7, 11, 12),
+        (2004, 4, "new", "old", "n2", "o2", 7, 11, 12),
+        (2004, 5, "new", "old", "n2", None, 7, 11, 12),
+        (1997, 12, "new", None, None, None, 7, None, None),
+    ]
+    schema = ("hryear4 int, hrmonth int, hrhhid string, hrhhid_legacy string, hrhhid2 string, "
+              "hrhhid2_legacy string, qstnum bigint, gemsa int, gemsast int")
+    out = apply_era_overrides(spark.createDataFrame(rows, schema))
+    assert "hrhhid_legacy" not in out.columns and "hrhhid2_legacy" not in out.columns
+    got = [tuple(r) for r in out.orderBy("hryear4", "hrmonth").collect()]
+    assert got == [
+        (1995, 8, "old", "o2", None, 11, None),
+        (1995, 9, "new", "o2", None, 11, None),
+        (1997, 12, "new", None, None, None, None),
+        (2004, 4, "new", "o2", 7, 11, None),
+        (2004, 5, "new", "n2", 7, None, 12),
+    ]

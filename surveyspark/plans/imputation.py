@@ -43,9 +43,12 @@ def thresholds_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recipients(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
-               merged: DataFrame | None = None) -> DataFrame:
-    """Private-household persons with units, unit threshold and imputation cell."""
-    persons = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf"), merged=merged)
+               merged: DataFrame | None = None, keep=()) -> DataFrame:
+    """Private-household persons with units, unit threshold and imputation cell.
+
+    ``keep`` carries further monthly columns along as ``src_<name>``.
+    """
+    persons = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf") + tuple(keep), merged=merged)
     persons = T.attach_threshold(persons, thresholds_by_month(spark, tables_dir))
     return I.match_cell(persons)
 
@@ -122,14 +125,15 @@ def impute_self_employment_job(spark: SparkSession, tables_dir: str,
 
 def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
                        merged: DataFrame | None = None, people: DataFrame | None = None,
-                       draws=("family_income", "self_employment"), level: str = "person") -> DataFrame:
+                       draws=("family_income", "self_employment"), level: str = "person",
+                       keep=()) -> DataFrame:
     """Recipients repeated per replicate with independent draws (by default both).
 
     ``people`` are the recipients when the caller has already built them.
     Each draw depends only on the seed and the row's key, so leaving one out
     does not change the other.
     """
-    people = recipients(spark, tables_dir, est, merged) if people is None else people
+    people = recipients(spark, tables_dir, est, merged, keep) if people is None else people
     people = I.with_replicates(people, est.replicates)
     donors = donors_with_cells(spark, tables_dir)
     keys = PERSON_KEYS + ("replicate",)
@@ -150,11 +154,10 @@ def with_replicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rates
 
-def income_poverty(people: DataFrame) -> DataFrame:
+def income_poverty(people: DataFrame, by=("year", "month", "replicate")) -> DataFrame:
     """Per (month, replicate): weighted share with imputed family income below the threshold."""
     poor = C.poverty_flag(F.col("fincome"), F.col("threshold"))
-    return measures.weighted_rate(people.withColumn("poor", poor), "poor", "weight_fn",
-                                  ("year", "month", "replicate"))
+    return measures.weighted_rate(people.withColumn("poor", poor), "poor", "weight_fn", by)
 
 
 def earnings_poverty(people: DataFrame, weeks: int = config.WEEKS_WORKED) -> DataFrame:
@@ -186,6 +189,19 @@ def monthly_income_poverty_by_unit_job(spark: SparkSession, tables_dir: str) ->
     return income_poverty(people).select("year", "month", "replicate", "rate")
 
 
+def monthly_income_poverty_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Income poverty per survey month, state and replicate, with its weighted sums.
+
+    The draws are keyed on the person, so the states' sums add up to the
+    national sums of the same replicate; the state only refines the final
+    (partially aggregated) grouping.
+    """
+    people = imputed_replicates(spark, tables_dir, draws=("family_income",), keep=("gestfips",))
+    people = people.withColumnRenamed("src_gestfips", "gestfips")
+    return income_poverty(people, ("year", "month", "gestfips", "replicate")).select(
+        "year", "month", "gestfips", "replicate", "numerator", "denominator", "rate")
+
+
 def monthly_earnings_poverty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     people = imputed_replicates(spark, tables_dir, draws=("self_employment",))
     return earnings_poverty(people).select("year", "month", "replicate", "rate")

@@ -186,3 +186,14 @@ def test_earnings_poverty_lies_between_its_bounds(spark, tables, donors):
         assert low - 1e-9 <= row.rate <= high + 1e-9
         checked += 1
     assert checked > 0
+
+
+def test_state_income_poverty_adds_up_to_the_nation(spark, tables):
+    states = imputation.monthly_income_poverty_by_state_job(spark, tables).toPandas()
+    people = imputation.imputed_replicates(spark, tables, draws=("family_income",))
+    nation = imputation.income_poverty(people).toPandas().set_index(["year", "month", "replicate"])
+    summed = states.groupby(["year", "month", "replicate"])[["numerator", "denominator"]].sum()
+    joined = summed.join(nation[["numerator", "denominator"]], rsuffix="_nation")
+    assert len(joined) == len(nation)
+    assert np.allclose(joined["numerator"], joined["numerator_nation"].fillna(0), rtol=1e-9, atol=1e-6)
+    assert np.allclose(joined["denominator"], joined["denominator_nation"].fillna(0), rtol=1e-9, atol=1e-6)

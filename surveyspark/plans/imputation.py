@@ -86,6 +86,28 @@ def match_cell_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persons.select(*PERSON_OUT, "primary", "bracket", "size_code", "children", "size_cell", "kids_cell")
 
 
+def imputation_coverage(people: DataFrame, donors: DataFrame, cell=I.CELL) -> DataFrame:
+    """Per survey month: recipients, and those (by count and weight) whose cell has no donor.
+
+    Donor cell sizes are bounded by the cell domain and are broadcast; the
+    recipient rows keep their distribution and are aggregated partially.
+    """
+    key = ["year", *cell]
+    sizes = donors.groupBy(*key).agg(F.count(F.lit(1)).alias("_donors"))
+    marked = I.join_null_safe(people, F.broadcast(sizes), key, "left")
+    none = F.col("_donors").isNull()
+    w = F.col("weight_fn")
+    out = marked.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if(none).alias("persons_without_donor"),
+        F.sum(w).alias("weight"), F.sum(F.when(none, w).otherwise(0.0)).alias("weight_without_donor"))
+    return out.withColumn("share_without_donor", C.ratio(F.col("weight_without_donor"), F.col("weight")))
+
+
+def imputation_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's weighted population falls in cells that no donor can fill."""
+    return imputation_coverage(I.match_cell(M.unit_persons(spark, tables_dir)), donors_with_cells(spark, tables_dir))
+
+
 def cell_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.cell_coverage(I.match_cell(M.unit_persons(spark, tables_dir)), donors_with_cells(spark, tables_dir))
 

@@ -22,7 +22,7 @@ RECIPIENT_CELLS_CTE = """
 recipients AS (
     SELECT year, month, hrhhid, pulineno, prfamtyp BETWEEN 1 AND 3 AS "primary", bracket, size_code, children,
            CAST(CASE WHEN size_code > 4 THEN 4 ELSE size_code END AS INTEGER) AS size_cell,
-           CAST(CASE WHEN children > 2 THEN 2 ELSE children END AS INTEGER) AS kids_cell, se_status
+           CAST(CASE WHEN children > 2 THEN 2 ELSE children END AS INTEGER) AS kids_cell, se_status, weight_fn
     FROM unit_persons)"""
 
 DONOR_CELLS_CTE = """
@@ -71,3 +71,19 @@ MARCH_ANNUAL_LINKS = "WITH" + CLEAN_CTE + "," + DONORS_CTE + """
 SELECT c.year, c.hrhhid, c.pulineno, d.ftotval, d.wsalval, d.sempval, d.farmval
 FROM clean c JOIN donors d ON c.year = d.year AND c.hrhhid = d.h_idnum AND c.pulineno = d.a_lineno
 WHERE c.month = 3"""
+
+MONTHLY_IMPUTATION_COVERAGE = "WITH" + UNIT_PERSONS_CTE + "," + RECIPIENT_CELLS_CTE + "," + DONORS_CTE + "," + \
+    DONOR_CELLS_CTE + """,
+filled AS (SELECT DISTINCT year, "primary", bracket, size_cell, kids_cell FROM donor_cells),
+marked AS (
+    SELECT r.year, r.month, r.weight_fn,
+           NOT EXISTS (SELECT 1 FROM filled f
+                       WHERE f.year = r.year AND f."primary" IS NOT DISTINCT FROM r."primary"
+                         AND f.bracket IS NOT DISTINCT FROM r.bracket AND f.size_cell IS NOT DISTINCT FROM r.size_cell
+                         AND f.kids_cell IS NOT DISTINCT FROM r.kids_cell) AS none
+    FROM recipients r)
+SELECT year, month, count(*) AS persons, count(*) FILTER (WHERE none) AS persons_without_donor,
+       sum(weight_fn) AS weight, coalesce(sum(CASE WHEN none THEN weight_fn ELSE 0 END), 0) AS weight_without_donor,
+       CASE WHEN sum(weight_fn) <> 0
+            THEN coalesce(sum(CASE WHEN none THEN weight_fn ELSE 0 END), 0) / sum(weight_fn) END AS share_without_donor
+FROM marked GROUP BY year, month"""

@@ -51,6 +51,7 @@ STATEMENTS = {
     "match_cell": I.MATCH_CELLS,
     "cell_coverage": I.CELL_COVERAGE,
     "link_annual": I.MARCH_ANNUAL_LINKS,
+    "imputation_coverage": I.MONTHLY_IMPUTATION_COVERAGE,
     "summarize_replicates": S.ROTATION_SUMMARY,
     "uncertainty_band": S.ROTATION_BANDS,
     "latest_values": S.LATEST_ROTATION_VALUES,

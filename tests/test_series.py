@@ -52,3 +52,29 @@ def test_decomposition_trend_seasonal_and_adjusted(spark):
     short = {(r["year"], r["month"]): r for r in series.decompose(_series(spark, 24, missing={6})).collect()}
     assert short[(2001, 3)]["trend"] is not None and short[(2000, 10)]["trend"] is None
     assert all(row["seasonal"] is None and row["adjusted"] is None for row in short.values())
+
+
+def test_annual_overlay_steps_and_extends_past_the_ends(spark):
+    from surveyspark.plans.annual import overlay_annual
+    monthly = spark.createDataFrame([(y, m, 0.05) for y in (1998, 2001, 2003, 2006) for m in (1, 12)],
+                                    "year int, month int, rate_m double")
+    annual = spark.createDataFrame([(2000, 0.11), (2002, 0.13), (2004, None), (2005, 0.15)],
+                                   "income_year int, rate double")
+    got = {(r["year"], r["month"]): (r["annual_year"], r["annual_rate"]) for r in
+           overlay_annual(monthly, annual).collect()}
+    assert got[(1998, 1)] == (2000, 0.11) and got[(1998, 12)] == (2000, 0.11)
+    assert got[(2001, 12)] == (2000, 0.11)
+    assert got[(2003, 1)] == (2002, 0.13)
+    assert got[(2006, 12)] == (2005, 0.15)
+
+
+def test_latest_value_rounds_half_to_even_and_skips_missing_means(spark):
+    summary = spark.createDataFrame(
+        [("2005-01-01", "a", 0.1245, 0.01, 2), ("2005-02-01", "a", None, None, 0), ("2004-12-01", "b", 0.1235, None, 1)],
+        "period string, measure string, mean double, sd double, n bigint")
+    from pyspark.sql import functions as F
+    summary = summary.withColumn("period", F.to_date("period"))
+    got = {r["measure"]: (str(r["period"]), r["value"], r["sd"]) for r in series.latest(summary).collect()}
+    assert got == {"a": ("2005-01-01", 0.124, 0.01), "b": ("2004-12-01", 0.124, None)}
+    band = {r["measure"]: (r["lower"], r["upper"]) for r in series.uncertainty_band(summary.filter("n > 0")).collect()}
+    assert band["b"] == (None, None) and math.isclose(band["a"][0], 0.1045) and math.isclose(band["a"][1], 0.1445)

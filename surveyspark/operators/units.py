@@ -2,7 +2,7 @@
 
 A unit's values are written back to its members with unordered windows. All
 windows are partitioned by keys that contain the household-month, so after a
-single distribution by household-month (see ``by_household``) every window of
+single distribution by household-month (done when deliveries are merged) every window of
 this module runs without a further exchange. Households are small (a dozen
 people at most), so no window partition can grow with the data.
 """
@@ -20,9 +20,6 @@ UNIT_PARTS = ("unit_type", "unit_no")
 UNIT_KEY = HOUSEHOLD + UNIT_PARTS
 
 
-def by_household(df: DataFrame, within=HOUSEHOLD) -> DataFrame:
-    """Distribute rows by household-month, once, before the unit windows."""
-    return df.repartition(*within)
 
 
 def family_units(df: DataFrame, family_type: str = "prfamtyp", family_no: str = "prfamnum",
@@ -116,9 +113,3 @@ def mark_first_member(df: DataFrame, within=HOUSEHOLD, order=("pulineno",)) -> D
     """Flag one row per unit, so units can be counted without a distinct aggregation."""
     unit = Window.partitionBy(*within, *UNIT_PARTS).orderBy(*order)
     return df.withColumn("first_member", F.row_number().over(unit) == 1)
-
-
-def one_row_per_unit(df: DataFrame, cols, within=HOUSEHOLD) -> DataFrame:
-    """Unit-level values, one row per unit (they are equal on every member)."""
-    key = list(within) + list(UNIT_PARTS)
-    return df.groupBy(*key).agg(*[F.first(c).alias(c) for c in cols])

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from surveyspark import config
 from surveyspark.functions import columns as C
@@ -75,8 +74,6 @@ def unit_rows(persons: DataFrame) -> DataFrame:
     return persons.filter(F.col("first_member"))
 
 
-def _schema_of(df: DataFrame, names) -> StructType:
-    return StructType([df.schema[n] for n in names])
 
 
 # ---------------------------------------------------------------- deliveries

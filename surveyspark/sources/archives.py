@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LINE_SCHEMA = "file string, member string, line_no long, line string"
@@ -164,8 +163,3 @@ def read_stata(spark: SparkSession, folder: str, schema: StructType, glob: str =
     """
     files = list_files(spark, folder, glob).repartition("path")
     return files.select("path").mapInPandas(_stata_rows(schema, chunk_rows), schema)
-
-
-def with_file_name(df: DataFrame, col: str = "file") -> DataFrame:
-    """Add the base name of the file column."""
-    return df.withColumn(f"{col}_name", F.substring_index(F.col(col), "/", -1))

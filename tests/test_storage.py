@@ -66,3 +66,17 @@ def test_export_writes_na_for_missing_values(spark):
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.splitlines() == ["date\tchild_nonwork_mean\tchild_nonwork_sd", "2005-01-01\t0.5\tNA",
                                  "2005-02-01\t0.25\t0.1"]
+
+
+def test_exported_series_reads_back_to_the_summary(spark):
+    summary = spark.createDataFrame(
+        [("2005-01-01", "child_nonwork", 0.5, None), ("2005-02-01", "child_nonwork", 0.25, 0.125),
+         ("2005-01-01", "income_poverty", 0.125, 0.0625)],
+        "period string, measure string, mean double, sd double").withColumn("period", F.to_date("period"))
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "series")
+    names = ("child_nonwork", "income_poverty")
+    series.export_series(summary, path, names=names)
+    back = series.long_series(series.read_series(spark, path, names=names), names=names)
+    got = sorted((str(r["period"]), r["measure"], r["mean"], r["sd"]) for r in back.collect()
+                 if r["mean"] is not None)
+    assert got == sorted((str(r["period"]), r["measure"], r["mean"], r["sd"]) for r in summary.collect())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,27 +51,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must be present, since every executor has to
     reach the folder. Only a local session without the setting gets a fresh
-    folder of its own, which is then registered as the checkpoint folder.
+    folder of its own, which the session then keeps as its checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not root and current:
+        return current
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="surveyspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if not current:
         sc.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/surveyspark/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder path below the checkpoint root for one run of a job.
+
+    The folder is not created here: Spark's writers create it in whichever
+    file system the path names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/surveyspark/{name}/{uuid.uuid4().hex}"

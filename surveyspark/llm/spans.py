@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 KEPT = 400_000  # spans remembered per generation; rarely used ones are forgotten first
 _SLICE = 4 << 20  # characters encoded at once
@@ -49,7 +50,7 @@ class SpanCoder:
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts together stay near a fixed size; a very long text is a part of its own."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _SLICE, prepend=0))
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
         if a < b:

@@ -31,6 +31,8 @@ VOCABULARY = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _READ = 2048  # bytes that the encoder takes in at a time
+_SHORT = 24  # letters of a piece that is merged at once, and remembered
+_KEPT = 200_000
 _NEVER = 1 << 30
 
 
@@ -112,6 +114,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.short = lru_cache(_KEPT)(lambda piece: [*map(vocabulary.ids.__getitem__, vocabulary.merged(piece.encode()))])
 
     def stream(self, chunks: Iterable[bytes]) -> Iterator[int]:
         """Ids of one piece of text that arrives in chunks; each id is emitted once it is settled."""
@@ -138,8 +141,11 @@ class Encoder:
                 ids.append(v.special[part])
                 continue
             for piece in PIECES.findall(part):
-                data = piece.encode()
-                ids += self.stream(data[i:i + _READ] for i in range(0, len(data), _READ))
+                if len(piece) <= _SHORT:
+                    ids += self.short(piece)
+                else:
+                    data = piece.encode()
+                    ids += self.stream(data[i:i + _READ] for i in range(0, len(data), _READ))
         return ids
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@lru_cache(maxsize=64)
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
     return np.cumprod(out, out=out)
 
 
@@ -38,12 +40,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of bytes; equal bytes hash equally wherever they lie."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * _powers(_BASE, len(raw)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(raw) + 1)[starts]
-               + (ends - starts).astype(np.uint64))
+class SpanHashes:
+    """64-bit hashes of spans of the given bytes; equal bytes hash equally wherever they lie."""
+
+    def __init__(self, raw: np.ndarray):
+        self.size = 1 << max(19, len(raw).bit_length())
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((raw + np.uint64(1)) * _powers(_BASE, self.size)[:len(raw)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * _powers(_INVERSE, self.size)[starts]
+                   + (ends - starts).astype(np.uint64))
 
 
 @dataclass

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.llm.bytesets import mix, span_hashes, utf8, words
+from surveyspark.llm.bytesets import SpanHashes, mix, utf8, words
 
 ROWS = 3
 CELLS = 8  # cells in each row of a stored fingerprint
 LONGEST = 8  # words in a paragraph
-GROWTH = 4  # how much larger the table is that is tried after a failure
+GROWTH = 8  # how much larger the table is that is tried after a failure
 _CHECK = np.uint64(24)  # low bits of a digest that its other bits determine
-_SLICE = 1 << 20  # bytes compared at once
+_SLICE = 256 << 10  # bytes compared at once
 _CELL = np.dtype([("count", "<i2"), ("digests", "<u8")])
 
 
@@ -34,12 +34,12 @@ def _sealed(h: np.ndarray) -> np.ndarray:
 
 
 def paragraphs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(digest, text index) of every paragraph of the texts.
+    """(digest, text index) of the distinct paragraphs of each text.
 
     A paragraph ends at a line break. Long lines are cut further, after about
     every second word, picked by the word's hash, and after eight words at the
-    latest, so that an edit changes only the paragraphs it touches. A repeated
-    paragraph gets a digest for each time.
+    latest, so that an edit changes only the paragraphs it touches. A paragraph
+    that a text repeats counts once.
     """
     raw, bounds = utf8(texts)
     w = words(raw, bounds)
@@ -47,7 +47,8 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     breaks = np.concatenate([[0], np.cumsum(raw == 10)])
     following = np.append(w.starts[1:], len(raw))
-    last = span_hashes(raw, w.starts, w.ends) & np.uint64(1) == 0
+    hashes = SpanHashes(raw)
+    last = hashes(w.starts, w.ends) & np.uint64(1) == 0
     last |= breaks[following] > breaks[w.ends]
     last |= np.append(w.text[1:], -1) != w.text
     at = np.arange(len(last))
@@ -55,14 +56,13 @@ def paragraphs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last |= since % LONGEST == LONGEST - 1
     ends = np.flatnonzero(last)
     starts = np.append(0, ends[:-1] + 1)
-    h, text = span_hashes(raw, w.starts[starts], w.ends[ends]), w.text[starts]
-    order = np.lexsort((h, text))
-    h, text = h[order], text[order]
-    new = np.ones(len(h), bool)
-    new[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
-    at = np.arange(len(h))
-    time = at - np.maximum.accumulate(np.where(new, at, 0))
-    return _sealed(mix(h + time.astype(np.uint64))), text
+    h, text = hashes(w.starts[starts], w.ends[ends]), w.text[starts]
+    digests = _sealed(h)
+    order = np.lexsort((digests, text))
+    digests, text = digests[order], text[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (digests[1:] != digests[:-1]) | (text[1:] != text[:-1])
+    return digests[new], text[new]
 
 
 def _places(digests: np.ndarray, owner: np.ndarray, cells: int) -> np.ndarray:
@@ -89,18 +89,23 @@ def peel(counts: np.ndarray, xors: np.ndarray, n: int, cells: int):
     """
     found = []
     counts, xors = counts.copy(), xors.copy()
+    todo = list(np.arange(n * ROWS * cells).reshape(n, ROWS, cells).swapaxes(0, 1).reshape(ROWS, -1))
     idle, row = 0, 0
-    by_row = np.arange(n * ROWS * cells).reshape(n, ROWS, cells)
     while idle < ROWS:
-        at = by_row[:, row].reshape(-1)
+        at, todo[row] = todo[row], np.zeros(0, np.int64)
         at = at[np.abs(counts[at]) == 1]
         d = xors[at]
         owner = at // (ROWS * cells)
-        single = (_sealed(d) == d) & (_places(d, owner, cells)[row] == at)
-        d, owner, sign = d[single], owner[single], counts[at[single]]
-        for p in _places(d, owner, cells):
+        single = _sealed(d) == d
+        at, d, owner = at[single], d[single], owner[single]
+        places = _places(d, owner, cells)
+        single = places[row] == at
+        d, owner, places, sign = d[single], owner[single], places[:, single], counts[at[single]]
+        for r, p in enumerate(places):
             np.bitwise_xor.at(xors, p, d)
             np.subtract.at(counts, p, sign)
+            if r != row:  # taking these out may have left single digests behind
+                todo[r] = np.unique(np.concatenate([todo[r], p]))
         found.append((d, owner, sign))
         idle, row = 0 if len(d) else idle + 1, (row + 1) % ROWS
     left = (counts != 0) | (xors != 0)

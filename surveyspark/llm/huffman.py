@@ -48,18 +48,27 @@ class Code:
         self.table_symbol = self.symbols[entry] if len(order) else np.zeros(1 << self.bits, np.uint32)
         self.table_length = self.lengths[entry] if len(order) else np.ones(1 << self.bits, np.int64)
 
-    def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The ids' bits, most significant first, and the bit offset of every 256th id."""
+    def pack(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bits of several documents, whose ids follow each other: ``counts`` ids each, most significant bit first.
+
+        Returns all bytes, the size of each document's part, and the bit
+        offset, within its document, of every 256th id of each document.
+        """
         lengths = self.length[ids]
-        ends = np.cumsum(lengths)
-        at = ends - lengths
-        size = int(ends[-1] + 7) // 8 if len(ids) else 0
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        last = np.cumsum(counts)
+        first = last - counts
+        sizes = (ends[last] - ends[first] + 7) // 8
+        within = ends[:-1] - np.repeat(ends[first], counts)
+        at = within + np.repeat(8 * (np.cumsum(sizes) - sizes), counts)
         value = self.code[ids].astype(np.uint64) << (32 - lengths - (at & 7)).astype(np.uint64)
-        out = np.zeros(size + 4)
+        total = int(sizes.sum())
+        out = np.zeros(total + 4)
         for k in range(4):
             out += np.bincount((at >> 3) + k, weights=(value >> np.uint64(24 - 8 * k)) & np.uint64(255),
-                               minlength=size + 4)[:size + 4]
-        return out[:size].astype(np.uint8).tobytes(), at[::EVERY].astype(np.uint64)
+                               minlength=total + 4)
+        checks = (np.arange(len(ids)) - np.repeat(first, counts)) % EVERY == 0
+        return out[:total].astype(np.uint8), sizes, within[checks]
 
     def unpack(self, data: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids behind packed bits: ``counts[i]`` ids, at most 256, from bit ``offsets[i]`` on.

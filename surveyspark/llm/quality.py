@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.llm.bytesets import SPACE, span_hashes, utf8, words
+from surveyspark.llm.bytesets import SPACE, SpanHashes, utf8, words
 from surveyspark.llm.labels import held_out, training_sample
 from surveyspark.sources.tables import read_table
 
@@ -22,7 +22,7 @@ SAMPLE = 6_000  # labelled documents to learn from, at most
 PASSAGE = 50  # words in a passage
 PER_DOCUMENT = 64  # passages that a training document contributes, at most, evenly spread
 _KINDS = 8
-_CHUNK = 4 << 20  # bytes described at once
+_CHUNK = 256 << 10  # bytes described at once
 INPUTS = _KINDS * _KINDS + 6
 
 
@@ -69,7 +69,7 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs = np.bincount((of_byte[:-1] * _KINDS + kind[:-1]) * _KINDS + kind[1:], minlength=total * _KINDS ** 2)
         pairs = pairs[:total * _KINDS ** 2].reshape(total, -1)
         out[:, :_KINDS ** 2] = pairs / np.maximum(1, pairs.sum(axis=1, keepdims=True))
-        h = span_hashes(raw, w.starts, w.ends)
+        h = SpanHashes(raw)(w.starts, w.ends)
         again = np.zeros(total)
         np.add.at(again, block[1:][(h[1:] == h[:-1]) & (block[1:] == block[:-1])], 1)
         order = np.lexsort((h, block))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ class SpanCoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, spans: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.encode(spans)] if spans else []
+        return [array("I", ids).tobytes() for ids in self.encode(spans)] if spans else []
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

@@ -12,24 +12,26 @@ from __future__ import annotations
 import os
 import struct
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from surveyspark.llm.bpe import read_vocabulary
+from surveyspark.llm.bytesets import utf8
 from surveyspark.llm.huffman import EVERY, Code, code_lengths
+from surveyspark.llm.ranges import range_of, range_starts
 from surveyspark.llm.spans import SpanCoder, slices
 from surveyspark.llm.storage import open_file, stored, write_file
 from surveyspark.session import work_dir
 from surveyspark.sources.tables import read_table
 
 LONGEST = 17  # bits of the longest code
-BLOCK = 1 << 20  # ids in a block, unless one document has more
+BLOCK = 256 << 10  # ids in a block, unless one document has more
 _MARK = b"TOKBLK01"
 FILES = "part int, path string, documents long, ids long"
 
@@ -68,11 +70,10 @@ def corpus_code(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(batches):
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+        for part in (p for batch in batches for p in slices(batch, "ids")):
+            found = np.bincount(utf8(part.column("ids"))[0].view("<u4"), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -93,49 +94,57 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
     symbols, lengths = corpus_code(tokens)
     table = tokens.sparkSession.sparkContext.broadcast((symbols, lengths))
 
+    starts = range_starts(tokens.select("doc_id"), "doc_id")
+
     def packed(batches):
         code = Code(*table.value)
-        for batch in batches:
-            rows = [code.pack(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column("ids")]
-            counts = pc.divide(pc.binary_length(batch.column("ids")), 4).cast(pa.int64())
+        for part in (p for batch in batches for p in slices(batch, "ids")):
+            raw, bounds = utf8(part.column("ids"))
+            counts = np.diff(bounds) // 4
+            bits, sizes, offsets = code.pack(raw.view("<u4"), counts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), counts, pa.array([bits for bits, _ in rows], pa.binary()),
-                 pa.array([at.tobytes() for _, at in rows], pa.binary())], ["doc_id", "n", "bits", "offsets"])
+                [range_of(part.column("doc_id"), starts), part.column("doc_id"), pa.array(counts),
+                 _binaries(bits, sizes), _binaries(offsets.astype("<u8").view(np.uint8), 8 * -(-counts // EVERY))],
+                ["part", "doc_id", "n", "bits", "offsets"])
 
     def written(batches):
-        index = []
-
-        def blocks():
-            held, ids, at = [], 0, 0
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                held.append(row)
-                ids += row["n"]
-                if ids >= BLOCK:
-                    yield (block := _block(held))
-                    index.append((at, len(held), ids))
-                    held, ids, at = [], 0, at + len(block)
-            if held:
-                yield _block(held)
-                index.append((at, len(held), ids))
-
-        def content():
-            yield from blocks()
-            symbols, lengths = table.value
-            footer = (struct.pack("<II", len(symbols), len(index)) + symbols.astype("<u4").tobytes()
-                      + lengths.astype("u1").tobytes() + np.array(index, "<u8").tobytes())
-            yield footer + struct.pack("<Q", len(footer)) + _MARK
-
-        path = write_file(folder, ".tokens", content())
-        done = {"documents": sum(d for _, d, _ in index), "ids": sum(n for _, _, n in index)}
-        yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path, **done}],
-                                         pa.schema([("part", pa.int32()), ("path", pa.string()),
-                                                    ("documents", pa.int64()), ("ids", pa.int64())]))
-
-    ordered = (tokens.mapInArrow(packed, "doc_id long, n long, bits binary, offsets binary")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bits"))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for part, group in groupby(rows, key=itemgetter("part")):
+            index = []
+            path = write_file(folder, ".tokens", _content(group, index, *table.value))
+            yield pa.RecordBatch.from_pylist(
+                [{"part": part, "path": path, "documents": sum(d for _, d, _ in index), "ids": sum(n for *_, n in index)}],
+                pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("ids", pa.int64())]))
+
+    ordered = (tokens.mapInArrow(packed, "part int, doc_id long, n long, bits binary, offsets binary")
+               .repartition(len(starts), "part").sortWithinPartitions("part", "doc_id", "bits"))
     return stored(ordered.mapInArrow(written, FILES), "token_file_list")
 
 
+def _binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Joined bytes as an array of binaries of the given sizes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _content(rows, index: list, symbols: np.ndarray, lengths: np.ndarray):
+    """A file's bytes, block by block; fills ``index`` with each block's offset, documents and ids."""
+    held, ids, at = [], 0, 0
+    for row in rows:
+        held.append(row)
+        ids += row["n"]
+        if ids >= BLOCK:
+            yield (block := _block(held))
+            index.append((at, len(held), ids))
+            held, ids, at = [], 0, at + len(block)
+    if held:
+        yield _block(held)
+        index.append((at, len(held), ids))
+    footer = (struct.pack("<II", len(symbols), len(index)) + symbols.astype("<u4").tobytes()
+              + lengths.astype("u1").tobytes() + np.array(index, "<u8").tobytes())
+    yield footer + struct.pack("<Q", len(footer)) + _MARK
+
+
 def _block(rows: list[dict]) -> bytes:
     """One block: document count, then ids, id counts and sizes of the documents, then checkpoints and bits."""
     ids = np.array([0 if r["doc_id"] is None else r["doc_id"] for r in rows], "<i8")

@@ -11,18 +11,20 @@ The draw is a join, not a per-cell sample:
 2. each recipient hashes its own key to a rank in 1..n of its cell;
 3. recipients join donors on (year, cell, rank).
 
-Numbering uses a salt: a cell is split into ``SALT_BUCKETS`` buckets by a hash
-of the donor key, donors are numbered inside their bucket, and each bucket is
-offset by the sizes of the buckets before it. So no window partition holds a
-whole cell, however large one cell is, and the numbers are still exactly
-1..n. Cell sizes and bucket offsets are bounded by the cell domain (years x a
-few hundred cells), never by the data, and are broadcast.
+Numbering uses a salt: a cell is split into buckets of about ``BUCKET_DONORS``
+donors by a hash of the donor key, donors are numbered inside their bucket, and
+each bucket is offset by the sizes of the buckets before it. So no window
+partition grows with a cell, and the numbers are still exactly 1..n. Cell sizes
+are bounded by the cell domain (years x a few hundred cells) and are broadcast;
+bucket offsets are one row per ``BUCKET_DONORS`` donors.
 
 The numbered donors are written to a table in the shared checkpoint folder
 (which also cuts their lineage) and counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
 keep their household distribution through the draw and the unit aggregation
 after it needs no exchange; above it both sides are shuffled on
-(year, cell, rank), which spreads every cell evenly over the ranks.
+(year, cell, rank), which spreads every cell evenly over the ranks. Recipients
+that draw nothing get spread-out negative ranks, which no donor has, so they
+don't meet in one task either.
 """
 
 from __future__ import annotations
@@ -37,7 +39,10 @@ from surveyspark.operators.donors import combine_sources
 from surveyspark.session import work_dir
 
 CELL = ("primary", "bracket", "size_cell", "kids_cell")
-SALT_BUCKETS = 16
+# Donors that one window partition numbers, on average, at most.
+BUCKET_DONORS = 50_000
+# Different ranks given to recipients that draw nothing.
+IDLE_RANKS = 1 << 20
 # Largest number of numbered donor rows (a few key and value columns each) that is broadcast.
 BROADCAST_DONOR_ROWS = 2_000_000
 
@@ -89,10 +94,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
 
 
 def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
-                buckets: int = SALT_BUCKETS) -> tuple[DataFrame, DataFrame]:
+                bucket_donors: int = BUCKET_DONORS) -> tuple[DataFrame, DataFrame]:
     """Number donors 1..n within (year, cell); return the ranked donors and the cell sizes."""
     key = ["year", *cell]
-    salted = donors.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
+    buckets = donors.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / bucket_donors).alias("_buckets"))
+    salted = (join_null_safe(donors, F.broadcast(buckets), key)
+              .withColumn("_salt", F.pmod(F.xxhash64(*order), F.col("_buckets")).cast("int")).drop("_buckets"))
     within = Window.partitionBy(*key, "_salt").orderBy(*order)
     salted = salted.withColumn("_local", F.row_number().over(within))
     sizes = salted.groupBy(*key, "_salt").agg(F.count(F.lit(1)).alias("_bucket_n"))
@@ -101,7 +108,7 @@ def rank_donors(donors: DataFrame, cell=CELL, order=("h_idnum", "a_lineno"),
         "_offset": F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)),
         "n_donors": F.sum("_bucket_n").over(Window.partitionBy(*key)),
     })
-    ranked = join_null_safe(salted, F.broadcast(offsets.select(*key, "_salt", "_offset")), key + ["_salt"]).select(
+    ranked = join_null_safe(salted, offsets.select(*key, "_salt", "_offset"), key + ["_salt"]).select(
         *donors.columns, (F.col("_local") + F.col("_offset")).cast("int").alias("rank"))
     cell_sizes = offsets.groupBy(*key).agg(F.first("n_donors").cast("int").alias("n_donors"))
     return ranked, cell_sizes
@@ -155,6 +162,8 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
     if eligible is not None:
         rank = F.when(eligible, rank)
+    idle = -1 - F.pmod(draws.hash_int(seed, purpose, *[F.col(k) for k in keys]), F.lit(IDLE_RANKS))
+    rank = F.coalesce(rank, idle.cast("int"))
     drawn = with_n.withColumn("_rank", rank)
     if broadcast_rows is not None and picked.count() <= broadcast_rows:
         picked = F.broadcast(picked)

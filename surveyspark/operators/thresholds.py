@@ -57,17 +57,14 @@ def monthly_thresholds(survey_months: DataFrame, grid: DataFrame, prices: DataFr
         F.broadcast(prices.select(F.col("year").alias("price_year"), F.col("month").alias("price_month"),
                                   "cpi")),
         ["price_year", "price_month"], "left")
-    checked = priced.withColumn(
-        "cpi", F.when(F.col("cpi").isNull(),
-                      F.raise_error(F.concat(F.lit("no price index for "), F.col("price_year").cast("string"),
-                                             F.lit("-"), F.col("price_month").cast("string"))))
-        .otherwise(F.col("cpi")).cast("double"))
+    missing = F.raise_error(F.concat(F.lit("no price index for "), F.col("price_year").cast("string"),
+                                     F.lit("-"), F.col("price_month").cast("string")))
+    # The check sits in a join key, which no query over the result can leave out.
+    checked = priced.withColumn("year", F.when(F.col("cpi").isNull(), missing).otherwise(F.col("year")).cast("int"))
     price_day = F.add_months(F.make_date(F.col("year"), F.col("month"), F.lit(1)), price_lag)
     span = prices.agg(F.min(price_day).alias("first"), F.max(price_day).alias("last")).first()
     if span["first"] is None:
-        return checked.select("year", "month", F.lit(None).cast("int").alias("idoutotal"),
-                              F.lit(None).cast("int").alias("idouchildtotal"),
-                              F.lit(None).cast("double").alias("threshold")).limit(0)
+        raise ValueError("the price index is empty")
     months = F.sequence(F.lit(span["first"]), F.lit(span["last"]), F.expr("interval 1 month"))
     cells = (read_threshold_grid(grid)
              .select("*", F.explode(months).alias("_period"))
@@ -76,7 +73,7 @@ def monthly_thresholds(survey_months: DataFrame, grid: DataFrame, prices: DataFr
     priced = F.broadcast(checked.select("year", "month", "cpi"))
     return (cells.join(priced, ["year", "month"])
             .select("year", "month", "idoutotal", "idouchildtotal",
-                    (F.col("outhresh") * F.col("cpi")).alias("threshold")))
+                    (F.col("outhresh") * F.col("cpi").cast("double")).alias("threshold")))
 
 
 def attach_threshold(units: DataFrame, thresholds: DataFrame, size: str = "size_code",

@@ -72,8 +72,13 @@ def build_series_store(spark: SparkSession, tables_dir: str, merged: DataFrame,
     write_periods(rows, store)
 
 
+def read_series_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored series; months that a refresh left without people have no rows."""
+    return spark.read.option("mergeSchema", True).parquet(store).filter("measure IS NOT NULL").select(*SERIES_COLUMNS)
+
+
 def refresh_series(spark: SparkSession, tables_dir: str, new_rows: DataFrame, merged_store: str,
-                   series_store: str, batch_id: int, donor_years=()) -> DataFrame:
+                   series_store: str, donor_years=()) -> DataFrame:
     """Bring a stored series up to date after new or revised deliveries.
 
     The new rows are merged into the merged person table (touched months
@@ -83,15 +88,14 @@ def refresh_series(spark: SparkSession, tables_dir: str, new_rows: DataFrame, me
     full rebuild. Returns the recomputed periods.
     """
     schema = new_rows.schema
-    months = upsert(spark, new_rows, batch_id, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, schema)
+    months = upsert(spark, new_rows, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, schema)
     all_months = spark.read.schema(schema).parquet(merged_store).select(*SJ.MONTH).distinct()
     donor_months = all_months.filter(F.col("hryear4").isin(list(donor_years))) if donor_years else None
     affected = months if donor_months is None else months.unionByName(donor_months).distinct()
     merged = stored_rows(spark, merged_store, schema, affected, SJ.MONTH)
     summary = S.summarize_replicates(S.monthly_series(spark, tables_dir, merged=merged))
     rows = summary.withColumns({"year": F.year("period"), "month": F.month("period")})
-    replace_periods(spark, rows, series_store, f"{series_store}-staging-{batch_id}", ("year", "month"),
-                    rows.schema)
+    replace_periods(spark, rows, series_store, ("year", "month"), rows.schema, affected.toDF("year", "month"))
     return affected
 
 
@@ -103,7 +107,7 @@ def refresh_monthly_series_job(spark: SparkSession, tables_dir: str,
     merged_store, series_store = f"{root}/merged", f"{root}/series"
     cut = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")
     early = persons.filter(F.col("loaded_at") <= cut)
-    upsert(spark, early, 0, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, persons.schema)
+    upsert(spark, early, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, persons.schema)
     build_series_store(spark, tables_dir, spark.read.schema(persons.schema).parquet(merged_store), series_store)
-    refresh_series(spark, tables_dir, persons.filter(F.col("loaded_at") > cut), merged_store, series_store, 1)
-    return spark.read.parquet(series_store).select(*SERIES_COLUMNS)
+    refresh_series(spark, tables_dir, persons.filter(F.col("loaded_at") > cut), merged_store, series_store)
+    return read_series_store(spark, series_store)

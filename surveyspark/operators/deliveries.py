@@ -34,20 +34,15 @@ def _preference(df: DataFrame, key=PERSON_MONTH_KEY) -> list[str]:
     return [c for c in DELIVERY_ORDER if c in df.columns] + rest + last
 
 
-def merge_late_deliveries(df: DataFrame, key=PERSON_MONTH_KEY, distribute_by=HOUSEHOLD_MONTH,
-                          collapse_copies: bool = True) -> DataFrame:
+def merge_late_deliveries(df: DataFrame, key=PERSON_MONTH_KEY, distribute_by=HOUSEHOLD_MONTH) -> DataFrame:
     """One row per person-month: the latest delivery, exact copies collapsed.
 
-    Exact copies are first collapsed by a hash aggregation on all columns,
-    which combines copies on the map side, so a file loaded many times cannot
-    pile its copies into one task. Rows are then distributed by household-month,
-    which the key contains, so the pick of the latest delivery (``max`` of a
-    preference struct) and any household window after it share that exchange.
+    Rows are distributed by household-month once. The key contains it, so the
+    pick of the latest delivery (``max`` of a preference struct), which also
+    collapses copies, and any household window after it share that exchange.
     NULL key parts group together, so a NULL ``hrhhid2`` equals NULL.
     """
     pref = _preference(df, key)
-    if collapse_copies:
-        df = df.dropDuplicates()
     distributed = df.repartition(*distribute_by) if distribute_by else df
     merged = (distributed.groupBy(*key)
               .agg(F.max(F.struct(*pref)).alias("_kept"))

@@ -6,7 +6,7 @@ published monthly series was built with.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Survey month at which each monthly column takes over from its older name.
 FAMINC_NEW_FROM = 201001      # hefaminc replaces hufaminc
@@ -104,6 +104,13 @@ ERA_OVERRIDES = (
     EraOverride("occupation", "occupation_legacy", 200301),
     EraOverride("hrhhid2", "hrhhid2_legacy", 200405),
 )
+# Fields of the monthly person table that an older column holds before the cut-off.
+PERSON_OVERRIDES = (
+    EraOverride("prernwa", "pternwa", 200301),
+    EraOverride("hefaminc", "hufaminc", 201001),
+    EraOverride("prtage", "peage", 201205),
+)
+PERSON_RANGES = (ValidRange("hrhhid2", 200405, None),)
 VALID_RANGES = (
     ValidRange("qstnum", 199801, None),
     ValidRange("occurnum", 199801, None),
@@ -121,7 +128,3 @@ class Estimation:
     seed: int = 20161001
     replicates: int = REPLICATES
     bandwidth: float = BANDWIDTH
-    weeks: int = WEEKS_WORKED
-    price_lag_months: int = PRICE_LAG_MONTHS
-    household_types: tuple = HOUSEHOLD_TYPES
-    bracket_rules: tuple = field(default=BRACKET_RULES)

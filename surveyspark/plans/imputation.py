@@ -16,7 +16,7 @@ their counted rows stay under the bound. Above it both sides are shuffled on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark import config
@@ -242,22 +242,24 @@ def link_annual_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_annual(M.cleaned_persons(spark, tables_dir), A.donor_pool(spark, tables_dir))
 
 
-def replicate_rates(people: DataFrame, weeks: int = config.WEEKS_WORKED,
-                    child_age: int = config.CHILD_AGE) -> DataFrame:
+def replicate_measures(people: DataFrame, split=(), weeks: int = config.WEEKS_WORKED,
+                       child_age: int = config.CHILD_AGE) -> DataFrame:
     """The three monthly measures per (month, replicate) from one pass over the imputed rows.
 
     Rows are first reduced to one row per unit and replicate (carrying the
     income-poverty and child sums of its members and the unit's earnings),
     then to one row per month and replicate. The child measure uses no draw,
-    so it comes out equal in every replicate. Returns
-    (year, month, replicate, measure, rate).
+    so it comes out equal in every replicate. ``split`` names person columns
+    that only the final shares are split by; a unit's earnings stay those of
+    all its members. Returns (year, month, replicate, *split, persons,
+    income_poverty, earnings_poverty, child_nonwork).
     """
     people = M.person_earnings(people, weeks=weeks)
     poor_income = C.poverty_flag(F.col("fincome"), F.col("threshold"))
     w = F.col("weight_fn")
     kid = (F.col("peage") < child_age) & (F.col("bracket") > 0)
     unit_key = ("year", "month", "replicate", "src_hrhhid", "hrhhid", "unit_type", "unit_no")
-    per_unit = people.groupBy(*unit_key).agg(
+    per_unit = people.groupBy(*unit_key, *split).agg(
         F.sum(F.when(poor_income, w).when(poor_income.isNotNull(), F.lit(0.0))).alias("inc_num"),
         F.sum(F.when(poor_income.isNotNull(), w)).alias("inc_den"),
         F.coalesce(F.sum("annual_earn"), F.lit(0.0)).alias("unit_earn"),
@@ -265,20 +267,26 @@ def replicate_rates(people: DataFrame, weeks: int = config.WEEKS_WORKED,
         F.sum("weight_or").alias("weight_or"),
         F.sum(F.when(kid & F.col("nw"), w)).alias("kid_num"),
         F.sum(F.when(kid & F.col("nw").isNotNull(), w)).alias("kid_den"),
-        F.count_if(kid).alias("kids"))
+        F.count_if(kid).alias("kids"), F.count(F.lit(1)).alias("persons"))
+    if split:
+        per_unit = per_unit.withColumn("unit_earn", F.sum("unit_earn").over(Window.partitionBy(*unit_key)))
     poor_earn = C.poverty_flag(F.col("unit_earn"), F.col("threshold"))
     wo = F.col("weight_or")
-    monthly = per_unit.groupBy("year", "month", "replicate").agg(
+    monthly = per_unit.groupBy("year", "month", "replicate", *split).agg(
         F.sum("inc_num").alias("inc_num"), F.sum("inc_den").alias("inc_den"),
         F.sum(F.when(poor_earn, wo).when(poor_earn.isNotNull(), F.lit(0.0))).alias("earn_num"),
         F.sum(F.when(poor_earn.isNotNull(), wo)).alias("earn_den"),
         F.coalesce(F.sum("kid_num"), F.lit(0.0)).alias("kid_num"),
         F.coalesce(F.sum("kid_den"), F.lit(0.0)).alias("kid_den"),
-        F.sum("kids").alias("kids"))
-    rates = monthly.select("year", "month", "replicate",
-                           C.ratio(F.col("inc_num"), F.col("inc_den")).alias("income_poverty"),
-                           C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"),
-                           F.when(F.col("kids") > 0, C.ratio(F.col("kid_num"), F.col("kid_den")))
-                           .alias("child_nonwork"))
-    return rates.unpivot(["year", "month", "replicate"], ["income_poverty", "earnings_poverty", "child_nonwork"],
-                         "measure", "rate")
+        F.sum("kids").alias("kids"), F.sum("persons").alias("persons"))
+    return monthly.select("year", "month", "replicate", *split, "persons",
+                          C.ratio(F.col("inc_num"), F.col("inc_den")).alias("income_poverty"),
+                          C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"),
+                          F.when(F.col("kids") > 0, C.ratio(F.col("kid_num"), F.col("kid_den")))
+                          .alias("child_nonwork"))
+
+
+def replicate_rates(people: DataFrame) -> DataFrame:
+    """The three monthly measures as rows (year, month, replicate, measure, rate)."""
+    return replicate_measures(people).unpivot(
+        ["year", "month", "replicate"], ["income_poverty", "earnings_poverty", "child_nonwork"], "measure", "rate")

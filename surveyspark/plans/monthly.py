@@ -142,8 +142,9 @@ def harmonize_brackets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_era_overrides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the legacy-field and validity-window rules to the monthly rows."""
-    return cleaning.apply_era_overrides(monthly_persons(spark, tables_dir))
+    """Monthly rows with one column each for weekly earnings, income bracket and age in all years."""
+    return cleaning.apply_era_overrides(monthly_persons(spark, tables_dir), config.PERSON_OVERRIDES,
+                                        config.PERSON_RANGES)
 
 
 # ---------------------------------------------------------------- units

@@ -77,7 +77,6 @@ STATEMENTS = {
     "restart_after_stop": M.CLEANED_PERSONS,
     "repeated_revision_keys": S.REPEATED_REVISION_KEYS,
     "quarantined_lines": K.QUARANTINED_LINES,
-    "reconcile_earnings": R.EARNINGS_DISAGREEMENTS,
     "agreement_table": R.SELF_EMPLOYMENT_AGREEMENT,
 }
 

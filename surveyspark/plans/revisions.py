@@ -122,12 +122,12 @@ def agreement_table(ours: DataFrame, theirs: DataFrame, keys, a: str, b: str) ->
 
 def march_monthly_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """March monthly persons with unit earnings (fifty weeks of weekly pay, NULLs skipped)."""
-    persons = M.person_earnings(M.unit_persons(spark, tables_dir).withColumn("selfemp", F.lit(None)
-                                                                             .cast("double")))
+    persons = M.unit_persons(spark, tables_dir, keep=("qstnum", "occurnum"))
+    persons = M.person_earnings(persons.withColumn("selfemp", F.lit(None).cast("double")))
     persons = units.unit_total(persons, "annual_earn", "family_earn", within=M.WITHIN)
     unit = Window.partitionBy(*M.WITHIN, *units.UNIT_PARTS)
     persons = persons.withColumn("unit_has_se", F.max(F.col("se_status").cast("int")).over(unit) == 1)
-    return persons.filter(F.col("month") == 3)
+    return persons.filter(F.col("month") == 3).withColumnsRenamed({"src_qstnum": "qstnum", "src_occurnum": "occurnum"})
 
 
 def annual_family_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,12 +143,17 @@ def annual_family_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_earnings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People whose monthly family earnings disagree with their annual record under both roundings."""
-    ours = march_monthly_earnings(spark, tables_dir)
-    theirs = annual_family_earnings(spark, tables_dir)
-    out = reconcile(ours, theirs, ("year", "hrhhid", "pulineno"), "family_earn", "annual_family_earn")
-    return out.select("year", "hrhhid", "pulineno", "family_earn", "annual_family_earn",
-                      (F.col("family_earn") - F.col("annual_family_earn")).alias("difference"))
+    """March persons whose annualized family earnings differ from the outside file's whole-dollar amounts.
+
+    The outside amounts may be rounded or cut off, so only amounts that fit
+    neither count as different.
+    """
+    theirs = read_table(spark, tables_dir, "outside_earnings").select(
+        "year", "qstnum", "occurnum", F.col("family_earnings").alias("outside_earn")).distinct()
+    out = reconcile(march_monthly_earnings(spark, tables_dir), theirs, ("year", "qstnum", "occurnum"),
+                    "family_earn", "outside_earn")
+    return out.select("year", "qstnum", "occurnum", "hrhhid", "pulineno", "family_earn", "outside_earn",
+                      (F.col("family_earn") - F.col("outside_earn")).alias("difference"))
 
 
 def agreement_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:

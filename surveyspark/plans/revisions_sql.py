@@ -24,26 +24,6 @@ annual_earnings AS (
       ON p.year = f.year AND p.fh_seq = f.fh_seq AND p.g_type IS NOT DISTINCT FROM f.g_type
      AND p.g_pos IS NOT DISTINCT FROM f.g_pos)"""
 
-MONTHLY_EARNINGS_CTE = UNIT_PERSONS_CTE + """,
-monthly_units AS (
-    SELECT year, month, hrhhid, unit_type, unit_no,
-           coalesce(sum(CASE WHEN se_status THEN NULL ELSE 50 * earn END), 0) AS family_earn,
-           bool_or(se_status) AS unit_has_se
-    FROM unit_persons GROUP BY year, month, hrhhid, unit_type, unit_no),
-march_earnings AS (
-    SELECT p.year, p.hrhhid, p.pulineno, p.weight_or, u.family_earn, u.unit_has_se
-    FROM unit_persons p JOIN monthly_units u
-      ON p.year = u.year AND p.month = u.month AND p.hrhhid = u.hrhhid AND p.unit_type = u.unit_type
-     AND p.unit_no IS NOT DISTINCT FROM u.unit_no
-    WHERE p.month = 3)"""
-
-EARNINGS_DISAGREEMENTS = "WITH" + MONTHLY_EARNINGS_CTE + "," + ANNUAL_EARNINGS_CTE + """
-SELECT m.year, m.hrhhid, m.pulineno, m.family_earn, a.annual_family_earn,
-       m.family_earn - a.annual_family_earn AS difference
-FROM march_earnings m JOIN annual_earnings a USING (year, hrhhid, pulineno)
-WHERE m.weight_or > 0 AND NOT m.unit_has_se
-  AND round_even(m.family_earn, 0) <> round_even(a.annual_family_earn, 0)
-  AND floor(m.family_earn) <> floor(a.annual_family_earn)"""
 
 SELF_EMPLOYMENT_AGREEMENT = "WITH" + CLEAN_CTE + "," + ANNUAL_EARNINGS_CTE + """
 SELECT c.se_status AS monthly_se, a.annual_se, count(*) AS count

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ ANCHOR = 24  # bytes of an anchor
 CHUNK = 256 << 10  # bytes of text in a stored chunk, unless one document has more
 SORTED = 256 << 10  # bytes of text whose suffixes are sorted at once, unless one anchor's text has more
 _PLACE = np.uint64((1 << 32) - 1)
-SNIPPET = "anchor long, chunk long, row int, doc_id long, start int, text binary"
+SNIPPET = "anchor long, chunk long, row int, doc_id long, start int, windows int, text binary"
 
 
 @dataclass
@@ -136,21 +137,45 @@ def repeated_anchors(chunks: DataFrame, length: int) -> DataFrame:
     return chunks.join(found, "chunk")
 
 
+def _first_copies(text: pa.Array, *order) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, code, first): rank of each text in the given order, its number among the distinct texts, and the
+    row of each distinct text's first copy. Later keys of ``order`` only decide between equal earlier ones."""
+    rows = np.lexsort(order[::-1])
+    place = np.empty(len(rows), np.int64)
+    place[rows] = np.arange(len(rows))
+    codes = text.dictionary_encode().indices.to_numpy()
+    first = np.full(int(codes.max(initial=-1)) + 1, len(rows))
+    np.minimum.at(first, codes, place)
+    return place, codes, rows[first]
+
+
+def _by_document(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys that put NULL before all ids."""
+    return ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
+
+
 def cut_snippets(repeated: DataFrame, length: int) -> DataFrame:
-    """The text of all windows around each repeated anchor, with where it lies: one row for each run of windows."""
+    """The text of all windows around each repeated anchor, with where it lies: one row for each run of windows.
+
+    Equal snippets of a chunk send their text once, from the earliest. The
+    others have no text and no true anchor: all of their windows are copies.
+    """
     def cut(batches):
         for row, docs in _chunks(batches):
             raw, bounds = utf8(docs.column("text"))
             a = anchors(raw, bounds, length)
             known = np.isin(a.anchor, np.array(row["anchors"], np.int64).view(np.uint64))
-            low, end = a.low[known], a.high[known] + length - 1
+            low, high, anchor = a.low[known], a.high[known], a.anchor[known].view(np.int64)
             doc = np.searchsorted(bounds, low, side="right") - 1
             data = raw.tobytes()
+            text = pa.array([data[i:j] for i, j in zip(low, high + length - 1)], pa.binary())
             ids = docs.column("doc_id").take(pa.array(doc))
+            _, codes, first = _first_copies(text, *_by_document(ids), low)
+            copy = first[codes] != np.arange(len(codes))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a.anchor[known].view(np.int64)), pa.array(np.full(len(low), row["chunk"])),
+                [pa.array(np.where(copy, row["chunk"], anchor)), pa.array(np.full(len(low), row["chunk"])),
                  pa.array(doc.astype(np.int32)), ids, pa.array((low - bounds[doc]).astype(np.int32)),
-                 pa.array([data[i:j] for i, j in zip(low, end)], pa.binary())],
+                 pa.array((high - low).astype(np.int32)), pc.if_else(pa.array(copy), pa.scalar(None, pa.binary()), text)],
                 [c.split()[0] for c in SNIPPET.split(", ")])
 
     return _spread(repeated, "chunk").mapInArrow(cut, SNIPPET)
@@ -164,17 +189,11 @@ def later_copies(snippets: pa.Table, length: int) -> tuple[np.ndarray, np.ndarra
     """
     column = lambda name: snippets.column(name).to_numpy()
     text = snippets.column("text").combine_chunks()
-    ids = snippets.column("doc_id").combine_chunks()
-    order = np.lexsort((column("start"), column("row"), column("chunk"), ids.fill_null(0).to_numpy(), ids.is_valid()))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
     # Of equal snippets, all but the first are copies from end to end.
-    codes = text.dictionary_encode().indices.to_numpy()
-    first = np.full(codes.max() + 1, len(order))
-    np.minimum.at(first, codes, place)
-    firsts = order[first]
-    sizes = np.diff(utf8(text)[1]) - length + 1
-    copies = np.flatnonzero(first[codes] != place)
+    place, codes, firsts = _first_copies(text, *_by_document(snippets.column("doc_id").combine_chunks()),
+                                         column("chunk"), column("row"), column("start"))
+    sizes = column("windows")
+    copies = np.flatnonzero(firsts[codes] != np.arange(len(codes)))
     raw, bounds = utf8(text.take(pa.array(firsts)))
     low = np.zeros(len(raw) + 1, np.int64)
     low[bounds[:-1]] = 1
@@ -219,6 +238,13 @@ def find_copies(snippets: DataFrame, length: int) -> DataFrame:
 
     def compared(batches):
         for table in grouped(batches):
+            known = table.filter(pc.is_null(table.column("text"))).combine_chunks()
+            start = known.column("start").to_numpy().astype(np.int64)
+            yield from pa.table({"chunk": known.column("chunk"), "row": known.column("row"), "low": start,
+                                 "high": start + known.column("windows").to_numpy() + length - 1}).to_batches()
+            table = table.filter(pc.is_valid(table.column("text")))
+            if not table.num_rows:
+                continue
             snippet, low, high = later_copies(table, length)
             where = table.select(["chunk", "row", "start"]).take(pa.array(snippet)).combine_chunks()
             start = where.column("start").to_numpy().astype(np.int64)

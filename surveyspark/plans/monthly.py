@@ -266,16 +266,18 @@ def drop_uninformative_columns(df: DataFrame, max_missing: float = 0.5, drop_pre
 
     A column is dropped with at most one distinct value or more than
     ``max_missing`` of its rows missing; optionally also when its name starts
-    with an underscore or when it holds text. Exact distinct counts come from
-    one aggregation over the table; ``kept_columns`` applies the profile.
+    with an underscore or when it holds text. Every value becomes a narrow
+    (column, value) row; equal ones are counted before the shuffle.
+    ``kept_columns`` applies the profile.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"nn_{c}"), F.count_distinct(F.col(c)).alias(f"nd_{c}")]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `nn_{c}`, `nd_{c}`" for c in df.columns)
-    profile = wide.selectExpr("_rows", f"stack({len(df.columns)}, {stack}) as (column_name, non_null, "
-                                       "distinct_values)")
+    pair = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    values = df.select(F.explode(F.array(*pair)).alias("v")).groupBy("v.column_name", "v.value").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("column_name").agg(
+        F.sum("n").alias("_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+        F.count("value").alias("distinct_values"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    profile = names.join(counts, "column_name", "left").fillna(0)
     dropped = (F.col("distinct_values") <= 1) | ((F.col("_rows") - F.col("non_null")) > max_missing * F.col("_rows"))
     if drop_prefixed:
         dropped = dropped | F.col("column_name").startswith("_")

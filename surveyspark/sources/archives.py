@@ -93,7 +93,7 @@ def _archive_lines(encoding: str, member_glob: str | None):
                         rows, number = [], 0
                         for line in _lines(member):
                             number += 1
-                            rows.append((path, name, number, line.rstrip(b"\r\n").decode(encoding, "replace")))
+                            rows.append((path, name, number, line.rstrip(b"\r\n").decode(encoding)))
                             if len(rows) >= BATCH_ROWS:
                                 yield pd.DataFrame(rows, columns=["file", "member", "line_no", "line"])
                                 rows = []
@@ -104,7 +104,10 @@ def _archive_lines(encoding: str, member_glob: str | None):
 
 def read_archives(spark: SparkSession, folder: str, glob: str = "*", member_glob: str | None = None,
                   encoding: str = "utf-8") -> DataFrame:
-    """Every text line of every member of the archives under ``folder``: (file, member, line_no, line)."""
+    """Every text line of every member of the archives under ``folder``: (file, member, line_no, line).
+
+    Bytes that are no text in ``encoding`` stop the read with an error.
+    """
     files = list_files(spark, folder, glob).repartition("path")
     return files.select("path").mapInPandas(_archive_lines(encoding, member_glob), LINE_SCHEMA)
 

@@ -1,9 +1,8 @@
 """Monthly person jobs: merging deliveries, cleaning, units and the non-working measures.
 
 Each public job takes a session and the folder of input tables and returns a
-DataFrame. Exact copies are first collapsed with map-side combining; the rows
-are then distributed once, by household-month, to merge deliveries. The
-cleaning is a projection, and every unit window afterwards reuses that
+DataFrame. The rows are distributed once, by household-month, to merge
+deliveries. The cleaning is a projection, and every unit window afterwards reuses that
 distribution, so from the merge to the unit values no further exchange of
 person rows is needed.
 """

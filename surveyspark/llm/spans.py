@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,13 @@ class SpanCoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, spans: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.encode(spans)] if spans else []
+        return [np.asarray(ids, "<u4").tobytes() for ids in self.encode(spans)] if spans else []
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [text.split(" ") for text in texts]
         first = [parts.pop(0) for parts in cut]
-        needed = set().union(*cut) - self.known.keys()
+        needed = set(filterfalse(self.known.__contains__, chain.from_iterable(cut)))
         mixed = {p for p in needed if not p or p[0].isspace() or p[-1].isspace()}
         needed -= mixed
         again = {p: self.older[p] for p in needed & self.older.keys()}

@@ -43,7 +43,19 @@ def _coder(content: str) -> SpanCoder:
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return SpanCoder(lambda spans: [e.ids for e in tokenizer.encode_batch_fast(spans, add_special_tokens=False)])
+    space = tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
+    leading = np.zeros(1 + max(tokenizer.get_vocab().values()), bool)
+    leading[[i for t, i in tokenizer.get_vocab().items() if t.startswith(space)]] = True
+
+    def encode(spans: list[str]):
+        # One call for all spans is faster than a call for each; every span starts with its only space.
+        ids = np.array(tokenizer.encode_batch_fast(["".join(spans)], add_special_tokens=False)[0].ids, np.uint32)
+        starts = np.flatnonzero(leading[ids])
+        if len(starts) == len(spans) and starts[0] == 0 and all(s.startswith(" ") for s in spans):
+            return np.split(ids, starts[1:])
+        return [e.ids for e in tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
+
+    return SpanCoder(encode)
 
 
 def token_ids(docs: DataFrame, vocabulary: str | None = None, end: int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ the input tables registered as views under their own names.
 """
 
 from surveyspark.plans.annual_sql import FAMILY_GROUP
-from surveyspark.plans.monthly_sql import CLEAN_CTE, UNIT_PERSONS_CTE
+from surveyspark.plans.monthly_sql import CLEAN_CTE
 
 # Annual persons with their family's wage, business and farm income and a self-employment flag.
 ANNUAL_EARNINGS_CTE = """

@@ -6,6 +6,10 @@ with the smallest hash. Equal windows have equal anchors. Anchors that occur
 once in the corpus are dropped, and with them all text that has no copy. Each
 task then orders the suffixes of the text around its anchors by the
 difference-cover algorithm, and compares neighbours in that order.
+
+A common line can be the anchor of windows in any number of surroundings. The
+windows of frequent anchors are therefore dealt out by more of their bytes,
+and by all of them where that still leaves many different texts together.
 """
 
 from __future__ import annotations
@@ -29,27 +33,50 @@ from surveyspark.sources.tables import read_table
 LENGTH = 100  # bytes of the shortest repeat
 ANCHOR = 24  # bytes of an anchor
 CHUNK = 256 << 10  # bytes of text in a stored chunk, unless one document has more
-SORTED = 256 << 10  # bytes of text whose suffixes are sorted at once, unless one anchor's text has more
+SORTED = 256 << 10  # bytes of text whose suffixes are sorted at once, or little more
+FREQUENT = 1000  # an anchor found more often has its windows dealt out by more than the anchor
+PART = 11  # neighbouring windows around a frequent anchor that stay together
 _PLACE = np.uint64((1 << 32) - 1)
 SNIPPET = "anchor long, chunk long, row int, doc_id long, start int, windows int, text binary"
 
 
 @dataclass
 class Anchors:
-    """Runs of window starts that share an anchor: starts ``low`` up to, not including, ``high``."""
+    """Runs of window starts that share an anchor at ``place``: starts ``low`` up to, not including, ``high``."""
 
     anchor: np.ndarray
+    place: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    def among(self, listed: list[int]) -> Anchors:
+        """The runs whose anchor is listed."""
+        kept = np.isin(self.anchor, np.array(listed, np.int64).view(np.uint64))
+        return Anchors(self.anchor[kept], self.place[kept], self.low[kept], self.high[kept])
+
+    def split(self, hashes: SpanHashes, width: int, length: int) -> Anchors:
+        """Runs of at most ``width`` windows, with a hash of the bytes that all of them share as their anchor.
+
+        Equal windows lie equally far from their anchors. Runs are cut at
+        fixed distances, so equal windows still share the new anchor.
+        """
+        nearest, farthest = (self.place - self.high + 1) // width, (self.place - self.low) // width
+        parts = farthest - nearest + 1
+        run = np.repeat(np.arange(len(parts)), parts)
+        part = nearest[run] + np.arange(len(run)) - (np.cumsum(parts) - parts)[run]
+        last = self.place[run] - part * width
+        first = last - width + 1
+        return Anchors(hashes(last, first + length), self.place[run],
+                       np.maximum(self.low[run], first), np.minimum(self.high[run], last + 1))
 
-def anchors(raw: np.ndarray, bounds: np.ndarray, length: int) -> Anchors:
+
+def anchors(raw: np.ndarray, bounds: np.ndarray, length: int, hashes: SpanHashes) -> Anchors:
     """Anchor of every window of ``length`` bytes that lies within one text."""
     n, width = len(raw), length - ANCHOR + 1
     if n < length:
-        return Anchors(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
+        return Anchors(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
     starts = np.arange(n - ANCHOR + 1)
-    h = SpanHashes(raw)(starts, starts + ANCHOR)
+    h = hashes(starts, starts + ANCHOR)
     # The smallest hash of each stretch of positions; of equal ones the first. Minima of blocks, from
     # either side, give those of all stretches.
     key = np.full(-(-len(h) // width) * width, ~np.uint64(0))
@@ -66,7 +93,8 @@ def anchors(raw: np.ndarray, bounds: np.ndarray, length: int) -> Anchors:
     low = np.flatnonzero(new)
     high = np.append(low[1:], windows)
     kept = text[low] > 0
-    return Anchors(h[place[low[kept]]], low[kept], high[kept])
+    low, high = low[kept], high[kept]
+    return Anchors(h[place[low]], place[low], low, high)
 
 
 def store_chunks(docs: DataFrame, folder: str) -> DataFrame:
@@ -105,8 +133,12 @@ def store_chunks(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal small rows that stand for much work to all tasks, whatever their own size."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    """Deal small rows that stand for much work to all tasks, whatever their own size.
+
+    Rows that a join has already dealt by the plain key would stay in its few
+    merged partitions, so they are dealt by a hash of it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(key))
 
 
 def _chunks(rows):
@@ -119,22 +151,54 @@ def _chunks(rows):
 
 
 def repeated_anchors(chunks: DataFrame, length: int) -> DataFrame:
-    """The chunks (chunk, path, part) that hold anchors found more than once, with those ``anchors``.
+    """The chunks (chunk, path, part) that hold anchors found more than once, with those anchors.
 
-    A chunk sends each anchor once, however often it holds it.
+    ``anchors`` lists the usual ones, ``frequent`` those found more than
+    FREQUENT times. A chunk sends each anchor once, however often it holds it.
     """
     def marked(batches):
         for row, docs in _chunks(batches):
-            found, times = np.unique(anchors(*utf8(docs.column("text")), length).anchor, return_counts=True)
+            raw, bounds = utf8(docs.column("text"))
+            found, times = np.unique(anchors(raw, bounds, length, SpanHashes(raw)).anchor, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), row["chunk"])), pa.array(times > 1)],
-                ["anchor", "chunk", "again"])
+                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), row["chunk"])), pa.array(times)],
+                ["anchor", "chunk", "times"])
+
+    marks = _spread(chunks, "chunk").mapInArrow(marked, "anchor long, chunk long, times long")
+    found = (marks.withColumn("n", F.sum("times").over(Window.partitionBy("anchor"))).filter("n > 1")
+             .groupBy("chunk").agg(F.collect_list(F.when(F.col("n") <= FREQUENT, F.col("anchor"))).alias("anchors"),
+                                   F.collect_list(F.when(F.col("n") > FREQUENT, F.col("anchor"))).alias("frequent")))
+    return stored(chunks.join(found, "chunk"), "repeated_anchors")
+
 
-    marks = _spread(chunks, "chunk").mapInArrow(marked, "anchor long, chunk long, again boolean")
+def split_frequent(repeated: DataFrame, length: int) -> DataFrame:
+    """``repeated`` with the parts of its frequent anchors' runs that are found more than once.
+
+    ``parts`` lists those with few different texts, ``varied`` those with many.
+    Each text sets one of 64 bits; a part that has all bits set has many.
+    """
+    def marked(batches):
+        for row, docs in _chunks(batches):
+            raw, bounds = utf8(docs.column("text"))
+            hashes = SpanHashes(raw)
+            runs = anchors(raw, bounds, length, hashes).among(row["frequent"]).split(hashes, PART, length)
+            found, code, times = np.unique(runs.anchor, return_inverse=True, return_counts=True)
+            texts = np.zeros(len(found), np.uint64)
+            text = hashes(runs.low, runs.high + length - 1)
+            np.bitwise_or.at(texts, code, np.uint64(1) << (text & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view(np.int64)), pa.array(np.full(len(found), row["chunk"])), pa.array(times),
+                 pa.array(texts.view(np.int64))], ["anchor", "chunk", "times", "texts"])
+
+    marks = _spread(repeated.filter(F.size("frequent") > 0), "chunk").mapInArrow(
+        marked, "anchor long, chunk long, times long, texts long")
     everywhere = Window.partitionBy("anchor")
-    found = (marks.withColumn("n", F.count("*").over(everywhere) + F.max(F.col("again").cast("int")).over(everywhere))
-             .filter("n > 1").groupBy("chunk").agg(F.collect_list("anchor").alias("anchors")))
-    return chunks.join(found, "chunk")
+    many = F.col("all_texts") == -1
+    found = (marks.withColumn("n", F.sum("times").over(everywhere))
+             .withColumn("all_texts", F.bit_or("texts").over(everywhere)).filter("n > 1")
+             .groupBy("chunk").agg(F.collect_list(F.when(~many, F.col("anchor"))).alias("parts"),
+                                   F.collect_list(F.when(many, F.col("anchor"))).alias("varied")))
+    return repeated.join(found, "chunk", "left")
 
 
 def _first_copies(text: pa.Array, *order) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,15 +221,22 @@ def _by_document(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_snippets(repeated: DataFrame, length: int) -> DataFrame:
     """The text of all windows around each repeated anchor, with where it lies: one row for each run of windows.
 
+    Runs around frequent anchors are cut into parts, and varied parts into
+    single windows, so the different texts that share an anchor stay few.
+
     Equal snippets of a chunk send their text once, from the earliest. The
     others have no text and no true anchor: all of their windows are copies.
     """
     def cut(batches):
         for row, docs in _chunks(batches):
             raw, bounds = utf8(docs.column("text"))
-            a = anchors(raw, bounds, length)
-            known = np.isin(a.anchor, np.array(row["anchors"], np.int64).view(np.uint64))
-            low, high, anchor = a.low[known], a.high[known], a.anchor[known].view(np.int64)
+            hashes = SpanHashes(raw)
+            found = anchors(raw, bounds, length, hashes)
+            parts = found.among(row["frequent"]).split(hashes, PART, length)
+            runs = [found.among(row["anchors"]), parts.among(row["parts"] or []),
+                    parts.among(row["varied"] or []).split(hashes, 1, length)]
+            low, high = (np.concatenate([getattr(r, side) for r in runs]) for side in ("low", "high"))
+            anchor = np.concatenate([r.anchor for r in runs]).view(np.int64)
             doc = np.searchsorted(bounds, low, side="right") - 1
             data = raw.tobytes()
             text = pa.array([data[i:j] for i, j in zip(low, high + length - 1)], pa.binary())
@@ -270,7 +341,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.struct("*").alias("doc"))
     chunks = store_chunks(packed, folder)
-    copies = find_copies(cut_snippets(repeated_anchors(chunks, length), length), length)
+    repeated = split_frequent(repeated_anchors(chunks, length), length)
+    copies = find_copies(cut_snippets(repeated, length), length)
     marked = chunks.join(copies.groupBy("chunk").agg(F.collect_list(F.struct("row", "low", "high")).alias("copies")),
                          "chunk", "left")
 

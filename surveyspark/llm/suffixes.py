@@ -15,6 +15,12 @@ def _names(keys: np.ndarray) -> tuple[np.ndarray, bool]:
     return names, bool(new.all())
 
 
+def _pairs(s: np.ndarray, starts: np.ndarray, size: int, factor: int) -> np.ndarray:
+    """Numbers in the order of the two symbols at each start; multiplied by ``factor``, they still fit 64 bits."""
+    pairs = s[starts] * size + s[starts + 1]
+    return pairs if size * size * factor < 1 << 63 else _names(pairs)[0]
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in their order; symbols are positive integers.
 
@@ -31,7 +37,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     sample = np.concatenate([one, two])
     rank = np.zeros(n + 3, np.int64)
     if len(sample):
-        names, distinct = _names((s[sample] * size + s[sample + 1]) * size + s[sample + 2])
+        names, distinct = _names(_pairs(s, sample, size, size) * size + s[sample + 2])
         if not distinct:
             order = suffix_order(names)
             names[order] = np.arange(1, len(sample) + 1)
@@ -45,9 +51,10 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     # A suffix of the rest compares with the sample's by one symbol and a rank, or by two and a rank.
     kind = by_rank % 3
     first, second = by_rank[kind == 1], by_rank[kind == 2]
+    both = np.concatenate([second, rest])
+    by_two = _pairs(s, both, size, top) * top + rank[both + 2]
     before = (np.searchsorted(s[first] * top + rank[first + 1], s[rest] * top + rank[rest + 1])
-              + np.searchsorted((s[second] * size + s[second + 1]) * top + rank[second + 2],
-                                (s[rest] * size + s[rest + 1]) * top + rank[rest + 2]))
+              + np.searchsorted(by_two[:len(second)], by_two[len(second):]))
     out = np.empty(n, np.int64)
     taken = np.zeros(n, bool)
     at = np.arange(len(rest)) + before

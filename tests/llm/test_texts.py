@@ -46,6 +46,49 @@ def test_suffix_order():
         assert suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_suffix_order_of_large_symbols():
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        text = rng.integers(1, 4, rng.integers(1, 50)) * (1 << 28) + rng.integers(0, 2)
+        assert suffix_order(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+
+
+def without_repeats(rows):
+    """Each id's remaining bytes and number of removed spans, window by window."""
+    seen, want = set(), {}
+    for i, text in sorted(rows):
+        data = (text or "").encode()
+        keep = [True] * len(data)
+        for s in range(len(data) - 99):
+            if data[s:s + 100] in seen:
+                keep[s:s + 100] = [False] * 100
+            seen.add(data[s:s + 100])
+        want[i] = (bytes(b for b, k in zip(data, keep) if k),
+                   sum(not k and (j == 0 or keep[j - 1]) for j, k in enumerate(keep)))
+    return want
+
+
+def test_common_lines_in_many_surroundings_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 50)
+    monkeypatch.setattr(repeats, "CHUNK", 20_000)
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    short, long, whole = letters(53), letters(96), letters(130)
+    texts = [letters(90) + rng.choice([short, long, long, whole]) + letters(90) for _ in range(1500)]
+    texts += [t[rng.randrange(60):] for t in rng.sample(texts, 100)]
+    rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc.doc_id: (bytes(r.kept), len(r.spans)) for r in repeats.remove_repeats(docs).collect()}
+    assert got == without_repeats(rows)
+
+    met = []
+    find_copies = repeats.find_copies
+    monkeypatch.setattr(repeats, "find_copies", lambda snippets, n: met.append(snippets) or find_copies(snippets, n))
+    repeats.remove_repeats(docs)
+    distinct = met[0].filter("text is not null").select("anchor", "text").distinct().groupBy("anchor").count()
+    assert distinct.agg({"count": "max"}).first()[0] < 400
+
+
 def test_later_copies_are_removed(spark):
     rng = random.Random(6)
     letters = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
@@ -57,17 +100,7 @@ def test_later_copies_are_removed(spark):
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(4)
     got = {r.doc.doc_id: (bytes(r.kept), len(r.spans)) for r in repeats.remove_repeats(docs).collect()}
-    seen, want = set(), {}
-    for i, text in sorted(rows):
-        data = (text or "").encode()
-        keep = [True] * len(data)
-        for s in range(len(data) - 99):
-            if data[s:s + 100] in seen:
-                keep[s:s + 100] = [False] * 100
-            seen.add(data[s:s + 100])
-        want[i] = (bytes(b for b, k in zip(data, keep) if k),
-                   sum(not k and (j == 0 or keep[j - 1]) for j, k in enumerate(keep)))
-    assert got == want
+    assert got == without_repeats(rows)
 
 
 def test_repeats_of_odd_and_empty_tables(odd_docs):

@@ -24,10 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first row of each group of near copies.
 
-    Rows are told apart by their place in the stored table, so exactly one row
-    stays even where doc_ids are missing or repeated.
+    Rows are told apart by a number of their own, so exactly one row stays even
+    where doc_ids are missing or repeated. The numbers depend on how a scan is
+    split, so they are written once with their rows.
     """
-    placed = docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("doc"))
+    placed = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("doc")), "placed")
     groups = simhash.near_copies(placed.select(F.col("place").alias("doc_id"), F.col("doc.text").alias("text")))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("place"))
     return placed.join(first, "place", "left_semi").select("doc.*")

@@ -8,7 +8,6 @@ group in its place, and training penalises any change of score between the two.
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyspark.llm import simhash
+from surveyspark.llm.components import connected_components
 from surveyspark.llm.labels import held_out, training_sample
+from surveyspark.llm.storage import stored
 from surveyspark.sources.tables import read_table
 
 # Terms that may stand in for each other in a sentence.
@@ -85,11 +87,6 @@ class ToxicityModel:
         return [float(1 / (1 + np.exp(-x))) for x in logits]
 
 
-def _near_copy_key(text: str) -> str:
-    """Equal for most near copies: the smallest word hashes."""
-    return str(sorted({zlib.crc32(w.encode()) for w in _WORD.findall(text.lower())})[:3])
-
-
 def _presence(rows: list, n: int) -> np.ndarray:
     x = np.zeros((len(rows), n + 1))
     x[:, n] = 1
@@ -119,8 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
           fairness: float = 1.0) -> ToxicityModel:
     """Fit the classifier on at most ``limit`` labelled documents outside the held-out fold.
 
-    Near copies in the sample count once, so a copied text doesn't make its
-    words look toxic. Spark counts the features; the driver receives only the
+    Near copies in the sample, told by their fingerprints, count once, so a
+    copied text doesn't make its words look toxic. Spark counts the features; the driver receives only the
     chosen features of each sampled document and solves the small model.
     Without labels of both kinds, every text gets the share of label 1.
     """
@@ -129,17 +126,21 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
             texts = batch.column("text").to_pylist()
             pairs = [[{"said": sorted(text_features(a)), "swapped": sorted(text_features(b))}
                       for a, b in swapped_sentences(t)] for t in texts]
+            marks = np.array([simhash.fingerprint(t) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(map(_near_copy_key, texts), pa.string()),
+                [batch.column("doc_id"), batch.column("label"), pa.array(marks.view(np.int64)),
                  pa.array([sorted(text_features(t)) for t in texts], pa.list_(pa.string())),
                  pa.array(pairs, pa.list_(pa.struct({"said": pa.list_(pa.string()),
                                                      "swapped": pa.list_(pa.string())})))],
-                ["doc_id", "label", "key", "features", "pairs"])
+                ["doc_id", "label", "fingerprint", "features", "pairs"])
 
     sample = training_sample(docs, labels, label, limit).select(F.col("doc_id").cast("long"), "text", "label")
-    rows = (sample.mapInArrow(described, "doc_id long, label int, key string, features array<string>, "
-                                         "pairs array<struct<said: array<string>, swapped: array<string>>>")
-            .groupBy("key", "label").agg(F.min_by(F.struct("features", "pairs"), "doc_id").alias("d"))
+    texts = stored(sample.mapInArrow(described, "doc_id long, label int, fingerprint long, features array<string>, "
+                                                "pairs array<struct<said: array<string>, swapped: array<string>>>"),
+                   "labelled_texts")
+    copies = connected_components(simhash.close_links(texts.select("fingerprint").distinct()))
+    rows = (texts.join(copies, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("root", "fingerprint").alias("copy"), "label").agg(F.min_by(F.struct("features", "pairs"), "doc_id").alias("d"))
             .select("label", "d.*").checkpoint())
     totals = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)

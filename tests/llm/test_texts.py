@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -155,6 +156,16 @@ def test_neutral_mentions_of_a_group_are_not_toxic(spark):
     assert toxicity.train(docs.limit(0), labels).score(["x"]) == [0.5]
 
 
+def test_texts_that_share_common_words_all_count(spark):
+    # Made-up texts: all hold the same three words, those with the smallest hashes.
+    rng = random.Random(12)
+    names = sorted((f"w{i}" for i in range(5000)), key=lambda w: zlib.crc32(w.encode()))
+    filler = lambda: " ".join(rng.choice(names[100:]) for _ in range(15))
+    texts = [(f"{' '.join(names[:3])} {filler()} {'idiots' if i % 2 else 'friends'} {filler()}", i % 2) for i in range(200)]
+    model = toxicity.train(*labelled(spark, texts, "toxic"))
+    assert model.score(["idiots"])[0] > 0.5 > model.score(["friends"])[0]
+
+
 def test_quality_finds_a_bad_passage_in_a_long_document(spark):
     rng = random.Random(10)
     words = lambda n: " ".join(rng.choice(["the", "river", "runs", "past", "a", "mill", "and", "stops"]) for _ in range(n))

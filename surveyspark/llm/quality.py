@@ -20,7 +20,6 @@ from surveyspark.sources.tables import read_table
 
 SAMPLE = 6_000  # labelled documents to learn from, at most
 PASSAGE = 50  # words in a passage
-PER_DOCUMENT = 64  # passages that a training document contributes, at most, evenly spread
 _KINDS = 8
 _CHUNK = 256 << 10  # bytes described at once
 INPUTS = _KINDS * _KINDS + 6
@@ -167,7 +166,8 @@ def fit(x: np.ndarray, document: np.ndarray, y: np.ndarray, hidden: int = 16, st
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = SAMPLE) -> QualityModel:
     """Fit the model on at most ``limit`` labelled documents outside the held-out fold.
 
-    The driver receives numbers that describe the sampled passages, not texts.
+    Each document contributes all of its passages, since any of them can be the
+    reason for its label. The driver receives numbers that describe them, not texts.
     Without any labels, every text scores one half.
     """
     def described(batches):
@@ -175,9 +175,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int
             x, document = passages(batch.column("text"))
             found = [x[a:b] for a, b in zip(*(np.searchsorted(document, range(batch.num_rows), side=s)
                                               for s in ("left", "right")))]
-            spread = [p[np.unique(np.linspace(0, len(p) - 1, PER_DOCUMENT).astype(int))] for p in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array([p.tobytes() for p in spread])],
+                [batch.column("doc_id"), batch.column("label"), pa.array([p.tobytes() for p in found])],
                 ["doc_id", "label", "passages"])
 
     sample = training_sample(docs, labels, label, limit).select(F.col("doc_id").cast("long"), "text", "label")

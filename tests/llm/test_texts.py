@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from surveyspark.llm import fingerprints, mixing, quality, repeats, toxicity
+from surveyspark.llm.labels import held_out
 from surveyspark.llm.suffixes import suffix_order
 
 
@@ -177,3 +178,12 @@ def test_quality_finds_a_bad_passage_in_a_long_document(spark):
     scores = quality.train(docs, labels).score(pa.array([t for t, _ in texts[400:]] + [None, ""]))
     assert np.mean([(s >= 0.5) == bool(y) for s, (_, y) in zip(scores, texts[400:])]) > 0.95
     assert np.isfinite(scores).all() and scores[-1] == scores[-2]
+
+
+def test_quality_learns_from_every_passage(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda x, document, y: seen.append(np.bincount(document).tolist()))
+    docs, labels = labelled(spark, [("word " * 50 * n, n % 2) for n in (1, 70, 3, 200, 2, 65, 90, 1)], "quality")
+    quality.train(docs, labels)
+    kept = {r.doc_id for r in docs.filter(~held_out(docs.doc_id) & (docs.doc_id < 9999)).collect()}
+    assert seen == [[n for i, n in enumerate((1, 70, 3, 200, 2, 65, 90, 1)) if i in kept]] and max(seen[0]) > 64

@@ -49,10 +49,10 @@ class SpanCoder:
         return out
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = _SLICE) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts together stay near a fixed size; a very long text is a part of its own."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _SLICE, prepend=0))
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=0))
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
         if a < b:
             yield batch.slice(a, b - a)

@@ -32,7 +32,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _READ = 2048  # bytes that the encoder takes in at a time
 _SHORT = 24  # letters of a piece that is merged at once, and remembered
-_KEPT = 200_000
+_KEPT = 60_000
+_SPANS = 64 << 20  # bytes of remembered spans
 _NEVER = 1 << 30
 
 
@@ -171,7 +172,7 @@ def _coders(content: str) -> tuple[SpanCoder, Decoder]:
     """One encoder and decoder for all batches of a Python worker."""
     vocabulary = Vocabulary(content)
     encoder = Encoder(vocabulary)
-    return SpanCoder(lambda spans: map(encoder.encode, spans)), Decoder(vocabulary)
+    return SpanCoder(lambda spans: map(encoder.encode, spans), _SPANS), Decoder(vocabulary)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -180,8 +181,22 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read().decode()
 
 
-def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded) of every row of ``docs``: its text's token ids, and the text that they decode to.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def _coded_parts(batches, content: str):
+    """Parts of the batches, with the ids of their texts as one array and where each text's ids start."""
+    spans, _ = _coders(content)
+    for batch in batches:
+        for part in slices(batch, "text"):
+            found = [np.frombuffer(ids, "<i4") for ids in spans.ids(part.column("text").to_pylist())]
+            offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
+            yield part, pa.ListArray.from_arrays(offsets, np.concatenate(found)), found
+
+
+def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, ids) of every row of ``docs``: its text's token ids.
 
     ``vocabulary`` is the path of a vocabulary file. A NULL text counts as
     empty and has no ids. Rows keep their doc_id as it is, repeated or NULL.
@@ -189,18 +204,23 @@ def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def coded(batches):
-        spans, decoder = _coders(content.value)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = [np.frombuffer(ids, "<i4") for ids in spans.ids(part.column("text").to_pylist())]
-                offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(found)),
-                     pa.array([decoder.decode(ids.tolist()) for ids in found], pa.string())],
-                    ["doc_id", "ids", "decoded"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-                       ).mapInArrow(coded, "doc_id long, ids array<int>, decoded string")
+        for part, ids, _ in _coded_parts(batches, content.value):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+    return _texts(docs).mapInArrow(coded, "doc_id long, ids array<int>")
+
+
+def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, ids, decoded) of every row of ``docs``: as ``encode``, with the text that the ids decode to."""
+    content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+
+    def coded(batches):
+        _, decoder = _coders(content.value)
+        for part, ids, found in _coded_parts(batches, content.value):
+            texts = pa.array([decoder.decode(i.tolist()) for i in found], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, texts], ["doc_id", "ids", "decoded"])
+
+    return _texts(docs).mapInArrow(coded, "doc_id long, ids array<int>, decoded string")
 
 
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT = 400_000  # spans remembered per generation; rarely used ones are forgotten first
+KEPT = 96 << 20  # bytes of remembered spans per generation; rarely used ones are forgotten first
+_ENTRY = 250  # bytes that a remembered span takes besides its letters and ids
 _SLICE = 4 << 20  # characters encoded at once
 
 
@@ -21,8 +22,9 @@ class SpanCoder:
     lists of ids; it also gets whole texts whose spaces don't stand alone.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], kept: int = KEPT):
         self.encode = encode
+        self.kept, self.held = kept, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -38,14 +40,16 @@ class SpanCoder:
         needed -= mixed
         again = {p: self.older[p] for p in needed & self.older.keys()}
         new = list(needed - again.keys())
-        self.known |= again | dict(zip(new, self._ids([" " + p for p in new])))
+        again |= zip(new, self._ids([" " + p for p in new]))
+        self.known |= again
+        self.held += sum(_ENTRY + len(p) + len(ids) for p, ids in again.items())
         whole = [bool(f) and f[-1].isspace() or bool(mixed) and not mixed.isdisjoint(parts)
                  for f, parts in zip(first, cut)]
         heads = self._ids([text if w else f for text, f, w in zip(texts, first, whole)])
         out = [head if w else b"".join([head, *map(self.known.__getitem__, parts)])
                for head, w, parts in zip(heads, whole, cut)]
-        if len(self.known) > KEPT:
-            self.known, self.older = {}, self.known
+        if self.held > self.kept:
+            self.known, self.older, self.held = {}, self.known, 0
         return out
 
 

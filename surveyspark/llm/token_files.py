@@ -25,7 +25,7 @@ from surveyspark.llm.bpe import read_vocabulary
 from surveyspark.llm.bytesets import utf8
 from surveyspark.llm.huffman import EVERY, Code, code_lengths
 from surveyspark.llm.ranges import range_of, range_starts
-from surveyspark.llm.spans import SpanCoder, slices
+from surveyspark.llm.spans import KEPT, SpanCoder, slices
 from surveyspark.llm.storage import open_file, stored, write_file
 from surveyspark.session import work_dir
 from surveyspark.sources.tables import read_table
@@ -37,12 +37,13 @@ FILES = "part int, path string, documents long, ids long"
 
 
 @lru_cache(maxsize=2)
-def _coder(content: str) -> SpanCoder:
-    """One encoder for all batches of a Python worker."""
+def text_coder(content: str, plain: bool = False, kept: int = KEPT) -> SpanCoder:
+    """One encoder for all batches of a Python worker; with ``plain``, special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = plain
     space = tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
     leading = np.zeros(1 + max(tokenizer.get_vocab().values()), bool)
     leading[[i for t, i in tokenizer.get_vocab().items() if t.startswith(space)]] = True
@@ -66,7 +67,7 @@ def token_ids(docs: DataFrame, vocabulary: str | None = None, end: int = 0) -> D
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def coded(batches):
-        coder, close = _coder(content.value), struct.pack("<I", end)
+        coder, close = text_coder(content.value), struct.pack("<I", end)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids = [i + close for i in coder.ids(part.column("text").to_pylist())]

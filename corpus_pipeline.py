@@ -16,9 +16,16 @@ from surveyspark.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier scores below one half; texts that are NULL or empty stay."""
+    """Documents that the toxicity classifier scores below one half.
+
+    Texts that are NULL or without words stay. So do all documents where the
+    labels teach nothing, because there are none or all are alike.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return docs.filter(toxicity.toxicity(model, F.col("text")) < 0.5)
+    if not model.features:
+        return docs
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return docs.filter(~worded | (toxicity.toxicity(model, F.col("text")) < 0.5))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and how many there are."""
-    return bpe.encode_decode(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return bpe.encode(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

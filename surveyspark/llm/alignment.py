@@ -27,8 +27,9 @@ from surveyspark.llm.token_files import text_coder
 from surveyspark.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
-_KEPT = 40 << 20
+_KEPT = 64 << 20
 _SLICE = 256 << 10
+_LOST = (1 << 32) - 1
 
 
 @dataclass
@@ -91,11 +92,11 @@ class Pair:
     """The two tokenizers: ids of a text by both, and the bytes behind each id."""
 
     def __init__(self, letters: str, pieces: bytes):
-        self.first = text_coder(letters, plain=True, kept=_KEPT)
+        self.first = text_coder(letters, plain=True, kept=_KEPT)  # gives back every text
         known = Vocabulary(letters).bytes
         self.bytes_a = [known.get(i, b"") for i in range(1 + max(known))]
         model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.second = SpanCoder(lambda spans: model.encode([s[1:] for s in spans], num_threads=1), _KEPT)
+        self.second = SpanCoder(lambda spans: self._exact(spans, model.encode([s[1:] for s in spans], num_threads=1)), _KEPT)
         self.bytes_b = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                         else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
         self.sizes_a, self.sizes_b = (np.array([*map(len, t)]) for t in (self.bytes_a, self.bytes_b))
@@ -106,16 +107,18 @@ class Pair:
     def width(self) -> int:
         return max(len(self.bytes_a), len(self.bytes_b))
 
+    def _exact(self, spans: list[str], found: list[list[int]]) -> list[list[int]]:
+        """The ids of each span, or _LOST where they don't give it back."""
+        return [ids if b"".join(map(self.bytes_b.__getitem__, ids)) == span.encode() else [_LOST]
+                for span, ids in zip(spans, found)]
+
     def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of each text by both; none if either doesn't give back a space and the text."""
+        """Ids of each text, after a space, by both; none where they don't give it back."""
         spaced = [" " + t if t else "" for t in texts]
         found = []
-        for text, *ids in zip(spaced, self.first.ids(spaced), self.second.ids(spaced)):
+        for ids in zip(self.first.ids(spaced), self.second.ids(spaced)):
             a, b = (np.frombuffer(i, "<u4").astype(np.int64) for i in ids)
-            data = text.encode()
-            whole = (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == data
-                     == b"".join(map(self.bytes_b.__getitem__, b.tolist())))
-            found.append((a, b) if whole else (a[:0], b[:0]))
+            found.append((a[:0], b[:0]) if (b == _LOST).any() else (a, b))
         return found
 
     def groups(self, a: np.ndarray, b: np.ndarray, both: Alignment) -> np.ndarray:

@@ -45,3 +45,19 @@ def standard_normal(seed: int, purpose: str, *keys: Column) -> Column:
     u1 = _unit_interval(seed, purpose + "|radius", keys)
     u2 = _unit_interval(seed, purpose + "|angle", keys)
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+
+
+# Coefficients of a rational approximation of the error function (absolute error below 1.5e-7).
+_ERROR_FUNCTION = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+_ERROR_FUNCTION_SLOPE = 0.3275911
+
+
+def normal_share_below(z: Column) -> Column:
+    """Share of a standard normal distribution below ``z``, exact to 1e-7; NULL stays NULL."""
+    x = F.abs(z) / math.sqrt(2.0)
+    t = 1.0 / (1.0 + _ERROR_FUNCTION_SLOPE * x)
+    series = F.lit(0.0)
+    for c in reversed(_ERROR_FUNCTION):
+        series = (series + c) * t
+    tail = 0.5 * series * F.exp(-x * x)
+    return F.when(z > 0, 1.0 - tail).otherwise(tail)

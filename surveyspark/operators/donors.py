@@ -31,8 +31,8 @@ def family_group(ftype: str = "ftype", ffpos: str = "ffpos"):
 
 
 def _children(age: str, window, child_age=config.CHILD_AGE, child_cap=config.CHILD_CAP):
-    """Members known to be under ``child_age``, capped; a member without an age is not counted."""
-    kids = F.sum(F.when(F.col(age) < child_age, 1).otherwise(0)).over(window)
+    """Members under ``child_age``, capped; NULL if any member's age is missing."""
+    kids = C.strict_sum((F.col(age) < child_age).cast("int"), window)
     return C.cap(kids, child_cap)
 
 

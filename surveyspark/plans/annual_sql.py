@@ -39,7 +39,7 @@ annual AS (SELECT *, """ + FAMILY_GROUP + """ FROM asec_persons),
 annual_units AS (
     SELECT year, fh_seq, g_type, g_pos,
            CASE WHEN count(ptotval) = count(*) THEN sum(ptotval) END AS resource,
-           count(*) AS size, least(count(*) FILTER (WHERE a_age < 18), 8) AS children, max(a_age) AS oldest
+           count(*) AS size, CASE WHEN count(a_age) = count(*) THEN least(count(*) FILTER (WHERE a_age < 18), 8) END AS children, max(a_age) AS oldest
     FROM annual GROUP BY year, fh_seq, g_type, g_pos),
 annual_heads AS (
     SELECT year, fh_seq, max(CASE WHEN perrp IN (1, 2) AND ftype BETWEEN 1 AND 3 THEN a_age END) AS family_head
@@ -97,7 +97,7 @@ donor_income AS (
     FROM kept_donors GROUP BY year, fh_seq, g_type, g_pos),
 donor_units AS (
     SELECT year, hid, g_type, g_pos, alone, count(*) AS size,
-           least(count(*) FILTER (WHERE a_age < 18), 8) AS nkid, max(a_age) AS oldest
+           CASE WHEN count(a_age) = count(*) THEN least(count(*) FILTER (WHERE a_age < 18), 8) END AS nkid, max(a_age) AS oldest
     FROM kept_donors GROUP BY year, hid, g_type, g_pos, alone),
 donor_heads AS (
     SELECT year, hid, max(CASE WHEN perrp IN (1, 2) AND ftype BETWEEN 1 AND 3 THEN a_age END) AS family_head

@@ -6,12 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from surveyspark.session import work_dir
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """The same rows read back from a new table below the shared checkpoint folder.
+
+    For results that several later steps read, so that they are computed once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def by_period(df: DataFrame, keys=("year", "month")) -> DataFrame:
     """Distribute rows by period for a partitioned write, with adaptive rebalancing.
 

@@ -242,17 +242,16 @@ def link_annual_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_annual(M.cleaned_persons(spark, tables_dir), A.donor_pool(spark, tables_dir))
 
 
-def replicate_measures(people: DataFrame, split=(), weeks: int = config.WEEKS_WORKED,
-                       child_age: int = config.CHILD_AGE) -> DataFrame:
-    """The three monthly measures per (month, replicate) from one pass over the imputed rows.
+def replicate_sums(people: DataFrame, split=(), weeks: int = config.WEEKS_WORKED,
+                   child_age: int = config.CHILD_AGE) -> DataFrame:
+    """What the three monthly measures are made of, summed per (month, replicate) in one pass over the imputed rows.
 
     Rows are first reduced to one row per unit and replicate (carrying the
     income-poverty and child sums of its members and the unit's earnings),
-    then to one row per month and replicate. The child measure uses no draw,
-    so it comes out equal in every replicate. ``split`` names person columns
-    that only the final shares are split by; a unit's earnings stay those of
-    all its members. Returns (year, month, replicate, *split, persons,
-    income_poverty, earnings_poverty, child_nonwork).
+    then to one row per month and replicate. ``split`` names person columns
+    that only the final sums are split by; a unit's earnings stay those of all
+    its members. For each measure there are the weights of poor and of known
+    persons (``_num``, ``_den``); all sums of disjoint parts can be added up.
     """
     people = M.person_earnings(people, weeks=weeks)
     poor_income = C.poverty_flag(F.col("fincome"), F.col("threshold"))
@@ -272,21 +271,37 @@ def replicate_measures(people: DataFrame, split=(), weeks: int = config.WEEKS_WO
         per_unit = per_unit.withColumn("unit_earn", F.sum("unit_earn").over(Window.partitionBy(*unit_key)))
     poor_earn = C.poverty_flag(F.col("unit_earn"), F.col("threshold"))
     wo = F.col("weight_or")
-    monthly = per_unit.groupBy("year", "month", "replicate", *split).agg(
+    return per_unit.groupBy("year", "month", "replicate", *split).agg(
         F.sum("inc_num").alias("inc_num"), F.sum("inc_den").alias("inc_den"),
         F.sum(F.when(poor_earn, wo).when(poor_earn.isNotNull(), F.lit(0.0))).alias("earn_num"),
         F.sum(F.when(poor_earn.isNotNull(), wo)).alias("earn_den"),
         F.coalesce(F.sum("kid_num"), F.lit(0.0)).alias("kid_num"),
         F.coalesce(F.sum("kid_den"), F.lit(0.0)).alias("kid_den"),
         F.sum("kids").alias("kids"), F.sum("persons").alias("persons"))
-    return monthly.select("year", "month", "replicate", *split, "persons",
-                          C.ratio(F.col("inc_num"), F.col("inc_den")).alias("income_poverty"),
-                          C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"),
-                          F.when(F.col("kids") > 0, C.ratio(F.col("kid_num"), F.col("kid_den")))
-                          .alias("child_nonwork"))
+
+
+def measures_of(sums: DataFrame, by=("year", "month", "replicate")) -> DataFrame:
+    """The three measures (income_poverty, earnings_poverty, child_nonwork) from the sums of :func:`replicate_sums`."""
+    return sums.select(*by, "persons",
+                       C.ratio(F.col("inc_num"), F.col("inc_den")).alias("income_poverty"),
+                       C.ratio(F.col("earn_num"), F.col("earn_den")).alias("earnings_poverty"),
+                       F.when(F.col("kids") > 0, C.ratio(F.col("kid_num"), F.col("kid_den"))).alias("child_nonwork"))
+
+
+def replicate_measures(people: DataFrame, split=()) -> DataFrame:
+    """The three monthly measures per (month, replicate, *split), with the number of persons.
+
+    The child measure uses no draw, so it comes out equal in every replicate.
+    """
+    return measures_of(replicate_sums(people, split), ("year", "month", "replicate", *split))
+
+
+def measure_rows(measures_: DataFrame) -> DataFrame:
+    """Measures side by side as rows (year, month, replicate, measure, rate)."""
+    return measures_.unpivot(["year", "month", "replicate"], ["income_poverty", "earnings_poverty", "child_nonwork"],
+                             "measure", "rate")
 
 
 def replicate_rates(people: DataFrame) -> DataFrame:
     """The three monthly measures as rows (year, month, replicate, measure, rate)."""
-    return replicate_measures(people).unpivot(
-        ["year", "month", "replicate"], ["income_poverty", "earnings_poverty", "child_nonwork"], "measure", "rate")
+    return measure_rows(replicate_measures(people))

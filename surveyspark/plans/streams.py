@@ -1,19 +1,15 @@
-"""Incremental jobs: streaming merges and rates, resumable cleaning, and series refresh."""
+"""Cleaning the monthly table in parts, so that a stopped job goes on where it was."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.operators import cleaning, deliveries
 from surveyspark.plans import monthly as M
-from surveyspark.plans import series as S
 from surveyspark.session import work_dir
 from surveyspark.sources.tables import write_periods
-from surveyspark.streaming import jobs as SJ
-from surveyspark.streaming.upsert import path_exists, replace_periods, stored_rows, upsert
+from surveyspark.streaming.upsert import path_exists
 
 
 # ---------------------------------------------------------------- resumable cleaning
@@ -59,55 +55,3 @@ def restart_after_stop_job(spark: SparkSession, tables_dir: str, stop_after: int
     resumable_clean(spark, persons, store)
     schema = cleaning.clean_monthly(persons.limit(0)).schema
     return spark.read.schema(schema).parquet(store).select(*cleaning.CLEAN_COLUMNS)
-
-
-# ---------------------------------------------------------------- refresh
-
-SERIES_COLUMNS = ("period", "measure", "mean", "sd", "n")
-
-
-def build_series_store(spark: SparkSession, tables_dir: str, merged: DataFrame, store: str) -> None:
-    summary = S.summarize_replicates(S.monthly_series(spark, tables_dir, merged=merged))
-    rows = summary.withColumns({"year": F.year("period"), "month": F.month("period")})
-    write_periods(rows, store)
-
-
-def read_series_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored series; months that a refresh left without people have no rows."""
-    return spark.read.option("mergeSchema", True).parquet(store).filter("measure IS NOT NULL").select(*SERIES_COLUMNS)
-
-
-def refresh_series(spark: SparkSession, tables_dir: str, new_rows: DataFrame, merged_store: str,
-                   series_store: str, donor_years=()) -> DataFrame:
-    """Bring a stored series up to date after new or revised deliveries.
-
-    The new rows are merged into the merged person table (touched months
-    only); then the series is recomputed for the touched months and for every
-    month of any year with new donors, and only those periods are replaced.
-    Draws are keyed on person identity, so the recomputed months equal a
-    full rebuild. Returns the recomputed periods.
-    """
-    schema = new_rows.schema
-    months = upsert(spark, new_rows, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, schema)
-    all_months = spark.read.schema(schema).parquet(merged_store).select(*SJ.MONTH).distinct()
-    donor_months = all_months.filter(F.col("hryear4").isin(list(donor_years))) if donor_years else None
-    affected = months if donor_months is None else months.unionByName(donor_months).distinct()
-    merged = stored_rows(spark, merged_store, schema, affected, SJ.MONTH)
-    summary = S.summarize_replicates(S.monthly_series(spark, tables_dir, merged=merged))
-    rows = summary.withColumns({"year": F.year("period"), "month": F.month("period")})
-    replace_periods(spark, rows, series_store, ("year", "month"), rows.schema, affected.toDF("year", "month"))
-    return affected
-
-
-def refresh_monthly_series_job(spark: SparkSession, tables_dir: str,
-                               as_of=dt.datetime(2012, 1, 1)) -> DataFrame:
-    """Build the series from deliveries up to ``as_of``, then refresh it with the later deliveries."""
-    persons = M.monthly_persons(spark, tables_dir)
-    root = work_dir(spark, "refresh")
-    merged_store, series_store = f"{root}/merged", f"{root}/series"
-    cut = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")
-    early = persons.filter(F.col("loaded_at") <= cut)
-    upsert(spark, early, merged_store, SJ.MONTH, deliveries.merge_late_deliveries, persons.schema)
-    build_series_store(spark, tables_dir, spark.read.schema(persons.schema).parquet(merged_store), series_store)
-    refresh_series(spark, tables_dir, persons.filter(F.col("loaded_at") > cut), merged_store, series_store)
-    return read_series_store(spark, series_store)

@@ -1,4 +1,4 @@
-"""Period-partitioned storage, the resumable cleaning and the incremental refresh."""
+"""Period-partitioned storage, the resumable cleaning and the series export."""
 
 from __future__ import annotations
 
@@ -50,13 +50,6 @@ def test_resumed_cleaning_equals_one_run(spark):
     assert_same_rows(resumed, single)
 
 
-def test_refresh_after_late_deliveries_equals_a_rebuild(spark):
-    tables = data_dir("sf0.001")
-    refreshed = streams.refresh_monthly_series_job(spark, tables).toPandas()
-    rebuilt = series.monthly_poverty_series_job(spark, tables).toPandas()
-    assert_same_rows(refreshed, rebuilt, abs_=1e-12)
-
-
 def test_export_writes_na_for_missing_values(spark):
     summary = spark.createDataFrame(
         [("2005-01-01", "child_nonwork", 0.5, None, 1), ("2005-02-01", "child_nonwork", 0.25, 0.1, 4)],

@@ -98,3 +98,66 @@ def child_rate_sampling_error(persons: DataFrame) -> DataFrame:
 
 def child_rate_sampling_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return child_rate_sampling_error(M.unit_persons(spark, tables_dir))
+
+
+def earnings_poverty_by_rotation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earnings poverty of households in their last interview (``leaving``), and of those that return after a break.
+
+    Earnings are asked in months 4 and 8 in the sample only. Units and draws
+    use everyone; only the final shares are split.
+    """
+    people = IP.imputed_replicates(spark, tables_dir, draws=("self_employment",)).withColumns({
+        "fincome": F.lit(None).cast("double"),
+        "leaving": F.when(F.col("hrmis") == 8, True).when(F.col("hrmis") == 4, False)})
+    by = (*MONTH, "leaving")
+    sums = IP.replicate_sums(people, ("leaving",)).filter("leaving IS NOT NULL")
+    rates = IP.measures_of(sums, (*by, "replicate", "earn_den"))
+    return rates.groupBy(*by).agg(
+        F.max("persons").alias("persons"), F.coalesce(F.max("earn_den"), F.lit(0.0)).alias("weight"),
+        F.avg("earnings_poverty").alias("rate"), _spread("earnings_poverty").alias("sd"))
+
+
+IMPUTATION_SHARE = 1.1  # weight of the variance between ten replicates: 1 + 1/10
+
+
+def imputed_rate_errors(people: DataFrame) -> DataFrame:
+    """Margin of error of income and earnings poverty: sampled households and random draws together.
+
+    ``people`` are imputed persons, one row per replicate. Within a replicate,
+    the sampling error comes from how much households' weighted deviations
+    from the rate vary. Their squares are expanded, so one pass over sums per
+    household gives rate and error. The variance between replicates is added.
+    """
+    people = M.person_earnings(people)
+    w, wo, priced = F.col("weight_fn"), F.col("weight_or"), F.col("threshold").isNotNull()
+    poor = C.poverty_flag(F.col("fincome"), F.col("threshold"))
+    unit = people.groupBy(*MONTH, "replicate", "src_hrhhid", "hrhhid", "unit_type", "unit_no").agg(
+        F.sum(F.when(poor, w)).alias("income_poor"), F.sum(F.when(poor.isNotNull(), w)).alias("income_all"),
+        F.count_if(priced & (w > 0)).alias("income_n"), F.count_if(priced & (wo > 0)).alias("earnings_n"),
+        F.coalesce(F.sum("annual_earn"), F.lit(0.0)).alias("earned"), F.first("threshold").alias("threshold"),
+        F.sum(F.when(priced, wo)).alias("earnings_all"))
+    unit = unit.withColumn("earnings_poor", F.when(F.col("earned") < F.col("threshold"), F.col("earnings_all")))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
+    homes = unit.groupBy(*MONTH, "replicate", "hrhhid").agg(
+        *[total(f"{m}_{part}") for m in ("income", "earnings") for part in ("poor", "all")],
+        F.sum("income_n").alias("income_n"), F.sum("earnings_n").alias("earnings_n"))
+    rows = homes.selectExpr(*MONTH, "replicate", "stack(2, 'income', income_poor, income_all, income_n, "
+                                                 "'earnings', earnings_poor, earnings_all, earnings_n) AS (measure, x, w, n)")
+    x, w = F.col("x"), F.col("w")
+    sums = rows.groupBy(*MONTH, "replicate", "measure").agg(
+        F.count_if(F.col("n") > 0).alias("households"), F.count_if(w > 0).alias("homes"), F.sum(w).alias("w"),
+        F.sum(x).alias("x"), F.sum(x * x).alias("xx"), F.sum(x * w).alias("xw"), F.sum(w * w).alias("ww"))
+    rate, n = C.ratio(F.col("x"), F.col("w")), F.col("homes")
+    squares = F.greatest(F.col("xx") - 2 * F.col("r") * F.col("xw") + F.col("r") * F.col("r") * F.col("ww"), F.lit(0.0))
+    each = sums.filter("households > 0").withColumn("r", rate).withColumn(
+        "variance", F.when(n > 1, n / (n - 1) * squares / (F.col("w") * F.col("w"))))
+    out = each.groupBy(*MONTH, "measure").agg(
+        F.max("households").alias("households"), F.avg("r").alias("rate"), _spread("r").alias("imputation_sd"),
+        F.sqrt(F.avg("variance")).alias("sampling_se"))
+    out = out.withColumn("total_se", F.sqrt(F.pow("sampling_se", F.lit(2.0))
+                                            + IMPUTATION_SHARE * F.pow("imputation_sd", F.lit(2.0))))
+    return out.withColumns({"lower": F.col("rate") - 2 * F.col("total_se"), "upper": F.col("rate") + 2 * F.col("total_se")})
+
+
+def imputed_rate_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return imputed_rate_errors(IP.imputed_replicates(spark, tables_dir))

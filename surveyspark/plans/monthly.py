@@ -50,21 +50,22 @@ def cleaned_persons(spark: SparkSession, tables_dir: str, keep=(), merged: DataF
 
 
 def unit_persons(spark: SparkSession, tables_dir: str, keep=(), rotation=None,
-                 merged: DataFrame | None = None, rotation_pairs: bool = False) -> DataFrame:
+                 merged: DataFrame | None = None, rotation_pairs: bool = False, apart=()) -> DataFrame:
     """Private-household persons with bracket recode, units and unit values.
 
     With ``rotation_pairs`` each person gets ``rotation_pair`` r for
     month-in-sample r or r + 4, and units form within a household's pair only,
     as if each pair were a separate sample; the windows still need no
-    exchange, since the pair only refines the household partition.
+    exchange, since the pair only refines the household partition. ``apart``
+    names further columns whose values keep rows of a household apart.
     """
     persons = cleaning.select_universe(cleaned_persons(spark, tables_dir, keep, merged), rotation=rotation)
     persons = persons.withColumn("bracket", C.recode_bracket(F.col("hufaminc"), F.col("year")))
-    within = WITHIN
+    within = WITHIN + tuple(apart)
     if rotation_pairs:
         persons = persons.filter(F.col("hrmis").between(1, 8)).withColumn(
             "rotation_pair", (F.pmod(F.col("hrmis") - 1, F.lit(4)) + 1).cast("int"))
-        within = WITHIN + ("rotation_pair",)
+        within += ("rotation_pair",)
     return units.annotate_units(persons, within=within)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from surveyspark import config
+from surveyspark.functions import columns as C
 from surveyspark.operators import measures
 from surveyspark.plans import annual as A
 from surveyspark.plans import imputation as IP
@@ -97,6 +98,44 @@ def decompose(series: DataFrame, by=(), period: int = 12, value: str = "rate") -
     return out.withColumn("adjusted", F.col(value) - F.col("seasonal"))
 
 
+TREND_REACH = 6  # months on either side of a month that its trend is taken from
+
+
+def _trend_weight(k):
+    """Henderson's weight of the month ``k`` months away, before scaling to a sum of 1."""
+    return (49 - k * k) * (64 - k * k) * (81 - k * k) * (176 - 11 * k * k)
+
+
+def smooth_trend(series: DataFrame, by=(), value: str = "adjusted") -> DataFrame:
+    """Add ``trend`` for every month, up to the first and the last: a 13-month Henderson average.
+
+    Months of the window without a value, such as those after the last, are
+    taken from the straight line through the others, so a straight line comes
+    back unchanged. The trend is NULL with fewer than two values in the window.
+    """
+    k = month_counter()
+    point = F.when(F.col(value).isNotNull(), F.struct(k.cast("double").alias("k"), F.col(value).alias("v")))
+    window = Window.partitionBy(*(by or [F.lit("series")])).orderBy(k).rangeBetween(-TREND_REACH, TREND_REACH)
+    scale = sum(_trend_weight(i) for i in range(-TREND_REACH, TREND_REACH + 1))
+    points = F.transform("_points", lambda p: F.struct(
+        (p.k - k).alias("k"), p.v.alias("v"), (_trend_weight(p.k - k) / scale).alias("h")))
+    total = lambda f: F.aggregate("_points", F.lit(0.0), lambda acc, p: acc + f(p))
+    n, sk, sv, skk, skv = (total(f) for f in (lambda p: F.lit(1.0), lambda p: p.k, lambda p: p.v, lambda p: p.k * p.k,
+                                              lambda p: p.k * p.v))
+    slope = C.ratio(n * skv - sk * sv, n * skk - sk * sk)
+    level = C.ratio(sv - slope * sk, n)
+    # The weights add up to 1 and are even, so what the present months lack of both is left to the line.
+    trend = total(lambda p: p.h * p.v) + (1 - total(lambda p: p.h)) * level - total(lambda p: p.h * p.k) * slope
+    return (series.withColumn("_points", F.collect_list(point).over(window)).withColumn("_points", points)
+            .withColumn("trend", trend).drop("_points"))
+
+
+def seasonally_adjusted(series: DataFrame, by=("measure",), value: str = "value") -> DataFrame:
+    """Add the seasonal part (0 where the series is too short for one), the adjusted value and a trend for every month."""
+    parts = decompose(series, by, value=value).withColumn("seasonal", F.coalesce("seasonal", F.lit(0.0)))
+    return smooth_trend(parts.withColumn("adjusted", F.col(value) - F.col("seasonal")), by)
+
+
 def wide_series(summary: DataFrame, names=MEASURES) -> DataFrame:
     """One row per period with ``<measure>_mean`` and ``<measure>_sd`` columns."""
     pivoted = summary.groupBy("period").pivot("measure", list(names)).agg(
@@ -193,3 +232,14 @@ def overlay_annual_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = M.children_nonworking_rate_job(spark, tables_dir).select(
         "year", "month", F.col("rate").alias("rate_m"))
     return A.overlay_annual(monthly, A.annual_poverty_rate_job(spark, tables_dir))
+
+
+def seasonally_adjusted_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three monthly measures without their seasonal part, and a trend that reaches the latest month."""
+    sums = IP.replicate_sums(IP.imputed_replicates(spark, tables_dir))
+    wide = IP.measures_of(sums, ("year", "month", "replicate", "kids")).groupBy("year", "month").agg(
+        *[F.avg(m).alias(m) for m in MEASURES[:2]], F.max("child_nonwork").alias("child_nonwork"),
+        F.max("kids").alias("kids"))
+    values = wide.unpivot(["year", "month", "kids"], list(MEASURES), "measure", "value").filter(
+        (F.col("measure") != "child_nonwork") | (F.col("kids") > 0))
+    return seasonally_adjusted(values).select("measure", "year", "month", "value", "seasonal", "adjusted", "trend")

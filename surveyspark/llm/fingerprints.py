@@ -21,6 +21,7 @@ from surveyspark.llm.bytesets import SpanHashes, mix, utf8, words
 ROWS = 3
 CELLS = 8  # cells in each row of a stored fingerprint
 LONGEST = 8  # words in a paragraph
+MOST_CELLS = 1 << 18  # cells in each row of the largest table; places in a row use 21 bits of a digest
 GROWTH = 8  # how much larger the table is that is tried after a failure
 _CHECK = np.uint64(24)  # low bits of a digest that its other bits determine
 _SLICE = 256 << 10  # bytes compared at once
@@ -112,10 +113,28 @@ def peel(counts: np.ndarray, xors: np.ndarray, n: int, cells: int):
     return tuple(map(np.concatenate, zip(*found))), ~left.reshape(n, -1).any(axis=1)
 
 
+def _only_once(a: tuple, b: tuple) -> tuple:
+    """Digests that one version of a pair holds and the other doesn't, by sorting both together."""
+    digest, pair = (np.concatenate(x) for x in zip(a, b))
+    sign = np.repeat([1, -1], [len(a[0]), len(b[0])])
+    order = np.lexsort((digest, pair))
+    digest, pair, sign = digest[order], pair[order], sign[order]
+    same = (digest[1:] == digest[:-1]) & (pair[1:] == pair[:-1])
+    single = ~(np.append(same, False) | np.append(False, same))
+    return digest[single], pair[single], sign[single]
+
+
 def differences(a: tuple, b: tuple, n: int):
-    """Differing digests of n pairs of versions: (digest, pair, +1 or -1 for the first or second version)."""
+    """Differing digests of n pairs of versions: (digest, pair, +1 or -1 for the first or second version).
+
+    Tables that can't be peeled are built again with more cells. Pairs that
+    the largest tables can't hold are compared digest by digest.
+    """
     found, open_pairs, cells = [], np.arange(n), CELLS
     while len(open_pairs):
+        if cells > MOST_CELLS:
+            found.append(_only_once(*((d[k], o[k]) for d, o in (a, b) for k in [np.isin(o, open_pairs)])))
+            break
         index = np.full(n, -1)
         index[open_pairs] = np.arange(len(open_pairs))
         (da, oa), (db, ob) = (((d[index[o] >= 0]), index[o[index[o] >= 0]]) for d, o in (a, b))

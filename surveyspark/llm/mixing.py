@@ -69,9 +69,10 @@ def _running(df: DataFrame, group: list[str], bucket: str, order: list, value: s
             .drop("_own", "_before", *[f"_b_{c}" for c in (*group, bucket)]))
 
 
-def queue_place(doc_id: Column, seed: int) -> Column:
-    """A document's place in its source's shuffled order, the same in every run."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce(doc_id.cast("string"), F.lit(""))), 1)
+def queue_place(doc_id: Column, text: Column, seed: int) -> Column:
+    """A document's place in its source's shuffled order, the same in every run; one without id is placed by its text."""
+    return F.shiftrightunsigned(F.when(doc_id.isNotNull(), F.xxhash64(F.lit(seed), doc_id.cast("string")))
+                                .otherwise(F.xxhash64(F.lit(seed), text, F.lit(0))), 1)
 
 
 def plan_mix(sized: DataFrame, repeats: int = 2, seed: int = 7, **shares) -> DataFrame:
@@ -116,14 +117,14 @@ def mix_documents(docs: DataFrame, repeats: int = 2, seed: int = 7, **shares) ->
 
     ``docs`` needs doc_id, text and source. A NULL text has no words; a source
     without any words is left out; rows that share a doc_id and a source are
-    taken equally often. Ties and reruns give the same mix.
+    taken equally often, as are rows without doc_id that share a text. Ties and reruns give the same mix.
     """
-    place = queue_place(F.col("doc_id"), seed)
+    place = queue_place(F.col("doc_id"), F.col("text"), seed)
     sized = stored(docs.select("source", place.alias("place"), word_count(F.col("text")).alias("size")), "mix_sizes")
     cuts = plan_mix(sized, repeats, seed, **shares).select(
         F.struct(F.col("source"), F.col("last_pass"), F.col("last_place")).alias("cut"))
     rows = docs.select(F.struct("*").alias("doc"))
-    times = times_taken(queue_place(F.col("doc.doc_id"), seed), F.col("cut.last_pass"), F.col("cut.last_place"))
+    times = times_taken(queue_place(F.col("doc.doc_id"), F.col("doc.text"), seed), F.col("cut.last_pass"), F.col("cut.last_place"))
     return (rows.join(F.broadcast(cuts), F.col("doc.source").eqNullSafe(F.col("cut.source")))
             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times)))
             .select("doc.*"))
@@ -132,7 +133,7 @@ def mix_documents(docs: DataFrame, repeats: int = 2, seed: int = 7, **shares) ->
 def document_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from each document, with its source's size and target."""
     docs = read_table(spark, tables_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", queue_place(F.col("doc_id"), 7).alias("place"),
+    sized = stored(docs.select("doc_id", "source", queue_place(F.col("doc_id"), F.col("text"), 7).alias("place"),
                                word_count(F.col("text")).alias("size")), "mix_sizes")
     cuts = plan_mix(sized.drop("doc_id")).withColumnRenamed("source", "_source")
     times = times_taken(F.col("place"), F.col("last_pass"), F.col("last_place"))

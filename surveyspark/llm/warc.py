@@ -158,7 +158,9 @@ def read_records(index: DataFrame) -> DataFrame:
                         for n, t in (c.split() for c in RECORDS.split(", "))])
     frames = index.groupBy("path", "frame_offset", "frame_size").agg(
         F.collect_list(F.struct("record_offset", "record_size")).alias("records"))
-    return frames.mapInArrow(read, RECORDS)
+    # Index rows are short but stand for whole frames, so they are dealt to all tasks, whatever their own size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frames.repartition(tasks, F.xxhash64("path", "frame_offset")).mapInArrow(read, RECORDS)
 
 
 def archive_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import zstandard
+from pyspark.sql import functions as F
 
 from surveyspark.llm import topk, warc
 from surveyspark.llm.storage import open_file
@@ -40,6 +41,15 @@ def test_archives_round_trip(spark, monkeypatch):
         assert len(plain) == sum(size for _, size in frames) and plain.startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FRAME", 2000)
+    pages = spark.createDataFrame([(i, None, f"<p>{i}</p>" * 200) for i in range(300)], "page_id long, url string, html string")
+    read = warc.read_records(warc.write_archives(pages.coalesce(1), work_dir(spark, "test_archives")))
+    tasks = read.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(r["count"] for r in tasks) == 300
+    assert warc.read_records(warc.write_archives(pages.limit(0), work_dir(spark, "test_archives"))).count() == 0
+
+
 def test_search_equals_scoring_every_pair(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(0, 0.2, 12).tolist()) for i in range(400)]

@@ -123,6 +123,26 @@ def test_differences_are_recovered_exactly():
         assert set(digest[(pair == i) & (sign == -1)].tolist()) == sets[1][i] - sets[0][i]
 
 
+def test_more_differences_than_the_largest_table_holds(monkeypatch):
+    monkeypatch.setattr(fingerprints, "MOST_CELLS", 512)
+    rng = np.random.default_rng(4)
+    texts = [["\n\n".join(f"paragraph {x} of the text" for x in rng.choice(40_000, size, replace=False))
+              for size in (9000, 3, 9000)] for _ in range(2)]
+    a, b = (fingerprints.paragraphs(pa.array(t)) for t in texts)
+    digest, pair, sign = fingerprints.differences(a, b, 3)
+    for i in range(3):
+        old, new = (set(d[o == i].tolist()) for d, o in (a, b))
+        assert set(digest[(pair == i) & (sign == 1)].tolist()) == old - new
+        assert set(digest[(pair == i) & (sign == -1)].tolist()) == new - old
+        assert (pair == i).sum() == len(old ^ new)
+
+
+def test_documents_without_id_are_placed_apart(spark):
+    docs = spark.createDataFrame([(None, f"text number {i}", "s") for i in range(200)], "doc_id long, text string, source string")
+    places = docs.select(mixing.queue_place(docs.doc_id, docs.text, 7).alias("p")).distinct().count()
+    assert places == 200
+
+
 def test_versions_compare(spark, odd_docs):
     rows = fingerprints.compare_versions(odd_docs.withColumnRenamed("kept", "fingerprint"),
                                          {"same": "text", "other": "fingerprint"}, keep=("doc_id", "source")).collect()

@@ -25,6 +25,7 @@ from surveyspark.operators import impute as I
 from surveyspark.operators import measures, thresholds as T
 from surveyspark.plans import annual as A
 from surveyspark.plans import monthly as M
+from surveyspark.sources.tables import kept
 
 # A recipient row: survey month, household and person, with the id parts
 # that keep people of households sharing an id apart.
@@ -280,6 +281,57 @@ def replicate_sums(people: DataFrame, split=(), weeks: int = config.WEEKS_WORKED
         F.sum("kids").alias("kids"), F.sum("persons").alias("persons"))
 
 
+def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
+                merged: DataFrame | None = None) -> DataFrame:
+    """The sums of :func:`replicate_sums` per (month, replicate), repeating only what differs between replicates.
+
+    People are stored once, with the columns the measures use and their unit's
+    earnings, while they still lie together by household. Income draws are then
+    summed person by person. Earnings differ only in units with a self-employed
+    member, so only those are repeated and gathered again; everybody else, and
+    the child measure, is summed once and joined to every replicate (a table
+    bounded by the calendar).
+    """
+    own = Window.partitionBy(*M.WITHIN, "unit_type", "unit_no")
+    none = F.lit(None).cast("double")
+    people = M.person_earnings(recipients(spark, tables_dir, est, merged).withColumn("selfemp", none))
+    people = kept(people.withColumns({
+        "varies": F.coalesce(F.max("se_status").over(own), F.lit(False)),
+        "unit_earn": F.coalesce(F.sum("annual_earn").over(own), F.lit(0.0))}).select(
+            *PERSON_KEYS, "hrhhid", "unit_type", "unit_no", *I.CELL, "threshold", "weight_fn", "weight_or", "peage", "nw",
+            "earn", "se_status", "varies", "unit_earn"), "series_people")
+    donors = donors_with_cells(spark, tables_dir)
+    pools = I.numbered_pools(spark, donors)
+    keys, month = PERSON_KEYS + ("replicate",), ("year", "month")
+
+    drawn = I.impute_family_income(
+        I.with_replicates(people.select(*PERSON_KEYS, *I.CELL, "threshold", "weight_fn"), est.replicates), donors,
+        est.seed, keys, est.bandwidth, numbered=pools[I.FAMILY_INCOME])
+    poor, w = C.poverty_flag(F.col("fincome"), F.col("threshold")), F.col("weight_fn")
+    income = drawn.groupBy(*month, "replicate").agg(
+        F.sum(F.when(poor, w).when(poor.isNotNull(), F.lit(0.0))).alias("inc_num"),
+        F.sum(F.when(poor.isNotNull(), w)).alias("inc_den"), F.count(F.lit(1)).alias("persons"))
+
+    alike = ~F.col("varies") & F.col("threshold").isNotNull()
+    low, wo = F.col("unit_earn") < F.col("threshold"), F.col("weight_or")
+    fixed = people.groupBy(*month).agg(F.sum(F.when(alike, F.when(low, wo).otherwise(0.0))).alias("_num"),
+                                       F.sum(F.when(alike, wo)).alias("_den"))
+    changing = I.impute_self_employment(I.with_replicates(people.filter("varies"), est.replicates), donors, est.seed, keys,
+                                        est.bandwidth, numbered=pools[I.SELF_EMPLOYMENT])
+    changing = replicate_sums(changing.withColumn("fincome", none)).select(*month, "replicate", "earn_num", "earn_den")
+    kid = (F.col("peage") < config.CHILD_AGE) & (F.col("bracket") > 0)
+    children = people.groupBy(*month).agg(
+        F.coalesce(F.sum(F.when(kid & F.col("nw"), w)), F.lit(0.0)).alias("kid_num"),
+        F.coalesce(F.sum(F.when(kid & F.col("nw").isNotNull(), w)), F.lit(0.0)).alias("kid_den"),
+        F.count_if(kid).alias("kids"))
+    added = lambda a, b: F.when(F.col(a).isNotNull() | F.col(b).isNotNull(),
+                                F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))).alias(a)
+    return (income.join(F.broadcast(fixed), list(month), "left").join(F.broadcast(changing), [*month, "replicate"], "left")
+            .join(F.broadcast(children), list(month), "left")
+            .select(*month, "replicate", "inc_num", "inc_den", added("earn_num", "_num"), added("earn_den", "_den"),
+                    "kid_num", "kid_den", "kids", "persons"))
+
+
 def measures_of(sums: DataFrame, by=("year", "month", "replicate")) -> DataFrame:
     """The three measures (income_poverty, earnings_poverty, child_nonwork) from the sums of :func:`replicate_sums`."""
     return sums.select(*by, "persons",

@@ -177,11 +177,10 @@ def monthly_series(spark: SparkSession, tables_dir: str, est: config.Estimation
                    merged: DataFrame | None = None) -> DataFrame:
     """Replicate rates of the three measures in long form (year, month, measure, replicate, rate).
 
-    All three come from one pass over the imputed person rows. The child
-    measure uses no imputation, so its value is the same in every replicate
-    and its spread is zero.
+    The child measure uses no imputation, so its value is the same in every
+    replicate and its spread is zero.
     """
-    rates = IP.replicate_rates(IP.imputed_replicates(spark, tables_dir, est, merged))
+    rates = IP.measure_rows(IP.measures_of(IP.series_sums(spark, tables_dir, est, merged)))
     return rates.select("year", "month", "measure", "replicate", "rate")
 
 
@@ -236,7 +235,7 @@ def overlay_annual_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonally_adjusted_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three monthly measures without their seasonal part, and a trend that reaches the latest month."""
-    sums = IP.replicate_sums(IP.imputed_replicates(spark, tables_dir))
+    sums = IP.series_sums(spark, tables_dir)
     wide = IP.measures_of(sums, ("year", "month", "replicate", "kids")).groupBy("year", "month").agg(
         *[F.avg(m).alias(m) for m in MEASURES[:2]], F.max("child_nonwork").alias("child_nonwork"),
         F.max("kids").alias("kids"))

@@ -7,7 +7,7 @@ import io
 import re
 
 from frames import data_dir
-from surveyspark.plans import monthly, series
+from surveyspark.plans import imputation, monthly, series
 
 
 def _plan(df) -> str:
@@ -22,8 +22,12 @@ def test_flagship_plan_shape(spark):
     for node in ("ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
                  "SortMergeJoin"):
         assert node not in plan, node
-    household_exchanges = re.findall(r"Arguments: hashpartitioning\(hryear4#\d+, hrmonth#\d+, hrhhid#\d+", plan)
-    assert len(household_exchanges) == 1
+    # People are dealt by household once, before they are stored; afterwards only units that draws change are gathered.
+    stored = _plan(imputation.recipients(spark, data_dir("sf0.01")))
+    household = r"Arguments: hashpartitioning\(hryear4#\d+, hrmonth#\d+, hrhhid#\d+"
+    assert len(re.findall(household, stored)) == 1 and "SortMergeJoin" not in stored
+    assert not re.findall(household, plan)
+    assert len(re.findall(r"Arguments: hashpartitioning\([^)]*unit_no#", plan)) == 1
 
 
 def test_monthly_scan_reads_only_needed_columns(spark):

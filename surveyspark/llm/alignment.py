@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.bpe import Vocabulary, read_vocabulary
-from surveyspark.llm.spans import SpanCoder, slices
+from surveyspark.llm.spans import SpanCoder, cut_ids, slices
 from surveyspark.llm.storage import open_file, stored
 from surveyspark.llm.token_files import text_coder
 from surveyspark.sources.tables import read_table
@@ -96,9 +96,11 @@ class Pair:
         known = Vocabulary(letters).bytes
         self.bytes_a = [known.get(i, b"") for i in range(1 + max(known))]
         model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.second = SpanCoder(lambda spans: self._exact(spans, model.encode([s[1:] for s in spans], num_threads=1)), _KEPT)
+        self.model = model
+        self.second = SpanCoder(self._encode, _KEPT)
         self.bytes_b = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
                         else model.id_to_piece(i).replace("▁", " ").encode() for i in range(len(model))]
+        self.leading = np.array([t.startswith(b" ") for t in self.bytes_b])
         self.sizes_a, self.sizes_b = (np.array([*map(len, t)]) for t in (self.bytes_a, self.bytes_b))
         # Ids as text, followed by the mark between tokens, the one after the last of a group in A, and that in B.
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.width)]
@@ -107,8 +109,16 @@ class Pair:
     def width(self) -> int:
         return max(len(self.bytes_a), len(self.bytes_b))
 
-    def _exact(self, spans: list[str], found: list[list[int]]) -> list[list[int]]:
-        """The ids of each span, or _LOST where they don't give it back."""
+    def _encode(self, spans: list[str]) -> list:
+        """The ids of each span by the second tokenizer, or _LOST where they don't give it back."""
+        # One call for all spans is faster than a call for each; every span starts with its only space.
+        joined = "".join(spans)
+        ids = self.model.encode(joined[1:])
+        starts = np.flatnonzero(self.leading[ids])
+        if len(starts) == len(spans) and starts[0] == 0 and all(s.startswith(" ") for s in spans) and (
+                b"".join(map(self.bytes_b.__getitem__, ids)) == joined.encode()):
+            return cut_ids(np.array(ids), starts)
+        found = self.model.encode([s[1:] for s in spans], num_threads=1)
         return [ids if b"".join(map(self.bytes_b.__getitem__, ids)) == span.encode() else [_LOST]
                 for span, ids in zip(spans, found)]
 

@@ -19,7 +19,7 @@ class SpanCoder:
 
     Wherever a space follows text, a token ends. So a span (one space and what
     follows it) has the same ids in every text. ``encode`` turns spans into
-    lists of ids; it also gets whole texts whose spaces don't stand alone.
+    lists of ids, or their bytes; it also gets whole texts whose spaces don't stand alone.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]], kept: int = KEPT):
@@ -29,7 +29,8 @@ class SpanCoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, spans: list[str]) -> list[bytes]:
-        return [np.asarray(ids, "<u4").tobytes() for ids in self.encode(spans)] if spans else []
+        return [ids if isinstance(ids, bytes) else np.asarray(ids, "<u4").tobytes()
+                for ids in self.encode(spans)] if spans else []
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -53,6 +54,12 @@ class SpanCoder:
         return out
 
 
+def cut_ids(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The ids between the given starts, as little-endian unsigned 32-bit integers."""
+    data, cuts = ids.astype("<u4").tobytes(), (4 * starts).tolist()
+    return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = _SLICE) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts together stay near a fixed size; a very long text is a part of its own."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -25,7 +25,7 @@ from surveyspark.llm.bpe import read_vocabulary
 from surveyspark.llm.bytesets import utf8
 from surveyspark.llm.huffman import EVERY, Code, code_lengths
 from surveyspark.llm.ranges import range_of, range_starts
-from surveyspark.llm.spans import KEPT, SpanCoder, slices
+from surveyspark.llm.spans import KEPT, SpanCoder, cut_ids, slices
 from surveyspark.llm.storage import open_file, stored, write_file
 from surveyspark.session import work_dir
 from surveyspark.sources.tables import read_table
@@ -53,7 +53,7 @@ def text_coder(content: str, plain: bool = False, kept: int = KEPT) -> SpanCoder
         ids = np.array(tokenizer.encode_batch_fast(["".join(spans)], add_special_tokens=False)[0].ids, np.uint32)
         starts = np.flatnonzero(leading[ids])
         if len(starts) == len(spans) and starts[0] == 0 and all(s.startswith(" ") for s in spans):
-            return np.split(ids, starts[1:])
+            return cut_ids(ids, starts)
         return [e.ids for e in tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
 
     return SpanCoder(encode)

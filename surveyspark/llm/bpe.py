@@ -1,10 +1,10 @@
 """Streaming byte-pair encoding and decoding with a vocabulary in the tokenizers library's format.
 
 Merging depends on text to the right only so far: the merge list itself bounds
-how far left a later byte can change a token. The encoder reads a long run of
-text in pieces, keeps that many bytes back, and emits the tokens before them,
-so its memory doesn't grow with the run. The decoder turns token bytes into
-text as soon as each character is complete.
+how far left a later byte can change a token. The encoder reads text in chunks,
+keeps that many bytes back, and emits the tokens before them in groups. The
+decoder takes the groups as they come and turns token bytes into text as soon
+as each character is complete. So neither needs more memory for longer texts.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ import codecs
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.llm.spans import SpanCoder, slices
+from surveyspark.llm.spans import slices
 from surveyspark.llm.storage import open_file
 from surveyspark.sources.tables import read_table
 
@@ -30,10 +33,13 @@ VOCABULARY = "byte_bpe_50k.json"
 # Pieces that byte-level vocabularies are merged within: contractions, words, numbers, symbols, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-_READ = 2048  # bytes that the encoder takes in at a time
-_SHORT = 24  # letters of a piece that is merged at once, and remembered
-_KEPT = 60_000
-_SPANS = 64 << 20  # bytes of remembered spans
+_BLOCK = 8192  # characters that are cut into pieces at once
+_UNSURE = 3  # characters before the end of a block in which what follows can change how they are cut
+_READ = 2048  # characters of a long piece that the encoder takes in at a time
+_SHORT = 24  # letters of a piece whose ids are remembered
+_KEPT = 200_000  # remembered pieces; each takes at most a few hundred bytes
+_GROUP = 16_384  # ids that the encoder hands on at once
+_PART = 1 << 20  # characters of the texts whose ids form one batch
 _NEVER = 1 << 30
 
 
@@ -110,12 +116,17 @@ class Vocabulary:
         return [s for s in symbols if s]
 
 
+def _chunks(text: str, begin: int, end: int) -> Iterator[bytes]:
+    """A stretch of text in UTF-8, a little at a time."""
+    return (text[i:min(i + _READ, end)].encode() for i in range(begin, end, _READ))
+
+
 class Encoder:
     """Text to token ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.short = lru_cache(_KEPT)(lambda piece: [*map(vocabulary.ids.__getitem__, vocabulary.merged(piece.encode()))])
+        self.short = lru_cache(_KEPT)(lambda piece: (*self.stream([piece.encode()]),))
 
     def stream(self, chunks: Iterable[bytes]) -> Iterator[int]:
         """Ids of one piece of text that arrives in chunks; each id is emitted once it is settled."""
@@ -134,19 +145,39 @@ class Encoder:
             held = held[done:]
         yield from map(v.ids.__getitem__, v.merged(held))
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; special tokens written out in it count as such."""
-        v, ids = self.vocabulary, []
-        for part in v.split.split(text) if v.split else [text]:
-            if part in v.special:
-                ids.append(v.special[part])
-                continue
-            for piece in PIECES.findall(part):
-                if len(piece) <= _SHORT:
-                    ids += self.short(piece)
-                else:
-                    data = piece.encode()
-                    ids += self.stream(data[i:i + _READ] for i in range(0, len(data), _READ))
+    def groups(self, text: str) -> Iterator[list[int]]:
+        """Ids of a text, a bounded number at a time; special tokens written out in it count as such."""
+        v, ids, at = self.vocabulary, [], 0
+        for special in chain(v.split.finditer(text) if v.split else (), [None]):
+            stop = special.start() if special else len(text)
+            while at < stop:
+                pieces = PIECES.findall(text, at, min(at + _BLOCK, stop))
+                unsure = 0 if at + _BLOCK < stop else _UNSURE
+                while pieces and unsure < _UNSURE:
+                    unsure += len(pieces.pop())
+                for piece in pieces:
+                    ids += self.short(piece) if len(piece) <= _SHORT else self.stream(_chunks(piece, 0, len(piece)))
+                    at += len(piece)
+                if not pieces:  # one piece fills the block
+                    end = PIECES.match(text, at, stop).end()
+                    settled = self.stream(_chunks(text, at, end))
+                    while group := [*islice(settled, _GROUP)]:
+                        yield ids + group
+                        ids = []
+                    at = end
+                if len(ids) >= _GROUP:
+                    yield ids
+                    ids = []
+            if special:
+                ids.append(v.special[special[0]])
+                at = special.end()
+        yield ids
+
+    def encode(self, text: str) -> array:
+        """All ids of a text."""
+        ids = array("i")
+        for group in self.groups(text):
+            ids.extend(group)
         return ids
 
 
@@ -168,11 +199,10 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def _coders(content: str) -> tuple[SpanCoder, Decoder]:
+def _coders(content: str) -> tuple[Encoder, Decoder]:
     """One encoder and decoder for all batches of a Python worker."""
     vocabulary = Vocabulary(content)
-    encoder = Encoder(vocabulary)
-    return SpanCoder(lambda spans: map(encoder.encode, spans), _SPANS), Decoder(vocabulary)
+    return Encoder(vocabulary), Decoder(vocabulary)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -185,14 +215,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def _coded_parts(batches, content: str):
-    """Parts of the batches, with the ids of their texts as one array and where each text's ids start."""
-    spans, _ = _coders(content)
+def _coded_parts(batches, encoder: Encoder):
+    """Parts of the batches, with the ids of each of their texts, also as one array."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            found = [np.frombuffer(ids, "<i4") for ids in spans.ids(part.column("text").to_pylist())]
-            offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
-            yield part, pa.ListArray.from_arrays(offsets, np.concatenate(found)), found
+        for part in slices(batch, "text", _PART):
+            found = [encoder.encode(text.as_py()) for text in part.column("text")]
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield part, found, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -204,7 +233,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def coded(batches):
-        for part, ids, _ in _coded_parts(batches, content.value):
+        for part, _, ids in _coded_parts(batches, _coders(content.value)[0]):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return _texts(docs).mapInArrow(coded, "doc_id long, ids array<int>")
@@ -215,17 +244,53 @@ def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def coded(batches):
-        _, decoder = _coders(content.value)
-        for part, ids, found in _coded_parts(batches, content.value):
-            texts = pa.array([decoder.decode(i.tolist()) for i in found], pa.string())
+        encoder, decoder = _coders(content.value)
+        for part, found, ids in _coded_parts(batches, encoder):
+            texts = pa.array(map(decoder.decode, found), pa.string())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, texts], ["doc_id", "ids", "decoded"])
 
     return _texts(docs).mapInArrow(coded, "doc_id long, ids array<int>, decoded string")
 
 
+def round_trip(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
+    """How many ids a text has, and SHA-256 digests of the ids (decimal, joined by commas) and of the decoded text.
+
+    Each group of ids is decoded and digested before the next one is made, so
+    nothing grows with the text.
+    """
+    count, ids_digest, text_digest = 0, sha256(), sha256()
+
+    def passed():
+        nonlocal count
+        for ids in encoder.groups(text):
+            ids_digest.update(("," * bool(count and ids) + ",".join(map(str, ids))).encode())
+            count += len(ids)
+            yield ids
+
+    for decoded in decoder.stream(passed()):
+        text_digest.update(decoded.encode())
+    return count, ids_digest.hexdigest(), text_digest.hexdigest()
+
+
+def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every row of ``docs``, to compare encodings of a corpus.
+
+    NULL texts and doc_ids are treated as in ``encode``.
+    """
+    content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+
+    def coded(batches):
+        coders = _coders(content.value)
+        for batch in batches:
+            found = [round_trip(*coders, text.as_py()) for text in batch.column("text")]
+            counts, ids, texts = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return _texts(docs).mapInArrow(coded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    coded = encode_decode(read_table(spark, tables_dir, "documents"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(read_table(spark, tables_dir, "documents"))

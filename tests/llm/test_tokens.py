@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -39,7 +41,42 @@ def test_settled_tokens_never_change(library, monkeypatch):
     tokens = [t for t in (b.decode(errors="ignore") for b in encoder.vocabulary.ids) if t.isalpha()]
     for _ in range(200):
         text = "".join(rng.choice(tokens) for _ in range(60))
-        assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_digests_equal_the_library(spark, odd_docs, library):
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    want = Counter()
+    for r in odd_docs.collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        want[r.doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))] += 1
+    assert Counter(map(tuple, bpe.token_digests(odd_docs).collect())) == want
+
+
+def test_memory_does_not_grow_with_the_text(monkeypatch):
+    monkeypatch.setattr(bpe, "_GROUP", 256)
+    monkeypatch.setattr(bpe, "_BLOCK", 1024)
+    vocabulary = bpe.Vocabulary(bpe.read_vocabulary(PATH))
+    encoder, decoder = bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
+    peaks = []
+    for times in (10, 10, 100):
+        for unit in ("some words and 12 numbers<|endoftext|> " * 40, "unbroken" * 100):
+            text = unit * times
+            tracemalloc.start()
+            count = bpe.round_trip(encoder, decoder, text)[0]
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            assert count > 90 * times
+    assert max(peaks[4:]) < 1.2 * max(peaks[2:4]) + 20_000
+
+
+def test_cuts_between_blocks_change_nothing(odd_texts, library, monkeypatch):
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.read_vocabulary(PATH)))
+    texts = [t for t in odd_texts if t] + ["we'll they've it's ' 'l   'll\n\n  12 ''re x" * 5]
+    for block in (4, 5, 7, 16):
+        monkeypatch.setattr(bpe, "_BLOCK", block)
+        for text in texts:
+            assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_incomplete_characters_become_replacements():

@@ -59,7 +59,7 @@ def test_memory_does_not_grow_with_the_text(monkeypatch):
     vocabulary = bpe.Vocabulary(bpe.read_vocabulary(PATH))
     encoder, decoder = bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
     peaks = []
-    for times in (10, 10, 100):
+    for times in (40, 40, 300):
         for unit in ("some words and 12 numbers<|endoftext|> " * 40, "unbroken" * 100):
             text = unit * times
             tracemalloc.start()

@@ -18,34 +18,33 @@ class Stopped(RuntimeError):
     """Raised to stop a resumable job part-way (as a crash would)."""
 
 
-def resumable_clean(spark: SparkSession, persons: DataFrame, store: str, stop_after: int | None = None) -> None:
-    """Clean and store the monthly table one survey year at a time, resuming after a stop.
-
-    Each year's months replace their partitions with dynamic partition
-    overwrite, then the year is recorded in ``<store>/_progress``. A rerun
-    skips recorded years; a year written but not recorded is rewritten, which
-    gives the same files. The list of years is a calendar, bounded by time.
+def resumable_clean(spark: SparkSession, persons: DataFrame, store: str, stop_after: int | None = None,
+                    years_per_job: int = 8) -> None:
+    """Clean and store the monthly table a few survey years at a time, resuming after a stop.
+
+    A job reads the input once for all of its years. Their months replace their
+    partitions with dynamic partition overwrite, then the years are recorded in
+    ``<store>/_progress``. A rerun skips recorded years; years written but not
+    recorded are rewritten, which gives the same files. The list of years is a
+    calendar, bounded by time. ``stop_after`` ends the run with an error after
+    that many jobs.
     """
     progress = f"{store}/_progress"
     done = set()
     if path_exists(spark, progress):
         done = {r["year"] for r in spark.read.parquet(progress).select("year").distinct().collect()}
-    years = [r["hryear4"] for r in persons.select("hryear4").distinct().orderBy("hryear4").collect()]
-    written = 0
-    for year in years:
-        if year in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise Stopped(f"stopped before survey year {year}")
-        chunk = persons.filter(F.col("hryear4") == year)
-        clean = cleaning.clean_monthly(deliveries.merge_late_deliveries(chunk))
-        write_periods(clean, store)
-        spark.createDataFrame([(year,)], "year int").write.mode("append").parquet(progress)
-        written += 1
-
-
-def restart_after_stop_job(spark: SparkSession, tables_dir: str, stop_after: int = 3) -> DataFrame:
-    """Run the resumable cleaning, stop it after a few years, run it again, and return the table."""
+    years = sorted({r["hryear4"] for r in persons.select("hryear4").distinct().collect()} - done)
+    for job, first in enumerate(range(0, len(years), years_per_job)):
+        if job == stop_after:
+            raise Stopped(f"stopped before survey year {years[first]}")
+        part = years[first:first + years_per_job]
+        chunk = persons.filter(F.col("hryear4").isin(part))
+        write_periods(cleaning.clean_monthly(deliveries.merge_late_deliveries(chunk)), store)
+        spark.createDataFrame([(year,) for year in part], "year int").write.mode("append").parquet(progress)
+
+
+def restart_after_stop_job(spark: SparkSession, tables_dir: str, stop_after: int = 1) -> DataFrame:
+    """Run the resumable cleaning, stop it after its first years, run it again, and return the table."""
     persons = M.monthly_persons(spark, tables_dir)
     store = f"{work_dir(spark, 'resumable_clean')}/clean"
     try:

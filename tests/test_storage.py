@@ -37,7 +37,7 @@ def test_resumed_cleaning_equals_one_run(spark):
     persons = spark.read.parquet(f"{tables}/cps_persons.parquet")
     store = os.path.join(tempfile.mkdtemp(prefix="resume-"), "clean")
     try:
-        streams.resumable_clean(spark, persons, store, stop_after=2)
+        streams.resumable_clean(spark, persons, store, stop_after=2, years_per_job=3)
     except streams.Stopped:
         pass
     partial = spark.read.parquet(store).select("year").distinct().count()

@@ -157,6 +157,9 @@ def find_runs(texts: list[np.ndarray], words: int) -> list[np.ndarray]:
     places, periods = _grid([texts[i] for i in order], words)
     starts = np.cumsum([1] + [len(texts[i]) + 1 for i in order])
     owner = np.searchsorted(starts, places, side="right") - 1
+    # Words may also agree with those of a later text, which is no repetition.
+    inside = places + periods < starts[owner + 1] - 1
+    places, periods, owner = places[inside], periods[inside], owner[inside]
     # Only texts with something left to test are sorted.
     held, owner = np.unique(owner, return_inverse=True)
     if not len(held):

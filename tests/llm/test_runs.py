@@ -55,6 +55,12 @@ def test_runs_equal_the_direct_search():
         assert [tuple(r) for r in got.tolist()] == slow_runs(words)
 
 
+def test_words_shared_with_the_next_text_are_no_run():
+    first = np.arange(450)
+    second = np.append(first[350:], np.arange(450, 750))
+    assert [r.tolist() for r in runs.find_runs([first, second], 750)] == [[], []]
+
+
 def test_documents(spark, odd_docs):
     verse = "row row row your boat gently down the stream"
     rows = [(1, " ".join([verse] * 4) + "\nthe end"), (2, verse), (3, None), (4, "la " * 30 + verse), (None, "x")]

@@ -17,13 +17,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.bpe import Vocabulary, read_vocabulary
 from surveyspark.llm.spans import SpanCoder, cut_ids, slices
-from surveyspark.llm.storage import open_file, stored
+from surveyspark.llm.storage import new_file, open_file, stored
 from surveyspark.llm.token_files import text_coder
+from surveyspark.session import work_dir
 from surveyspark.sources.tables import read_table
 
 PIECES = "piece_bpe_32k.model"
@@ -191,68 +193,86 @@ def _names(schema: str) -> list[str]:
 _DOCUMENT = "doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string"
 
 
-def _linked_blocks(docs: DataFrame, letters: str | None, pieces: str | None) -> DataFrame:
-    """Blocks of documents with the distinct id pairs linked in them, and for each pair the documents that hold it.
+_PAIR = "block: long, pos: int, a: int, b: int, held: int, path: string, offset: long, size: long"
+
+
+def _linked(pair: Pair, block: pa.RecordBatch) -> tuple[pa.RecordBatch, list[np.ndarray]]:
+    """Links of a block of documents: what is kept of it, and the distinct pairs of ids linked in it as (a, b, held).
 
-    ``documents`` describes the block's rows. ``pairs`` gives each pair of ids
-    and how many documents hold it; ``at`` and ``times`` list these documents
-    pair by pair, and how often each holds the pair.
+    ``held`` is the number of documents that hold the pair. Kept are a
+    description of each document and, pair by pair, the documents that hold it
+    (``at``) and how often (``times``).
     """
-    files = _tokenizers(docs, letters, pieces)
     fields = [tuple(f.split(": ")) for f in _DOCUMENT.split(", ")]
+    done, cells, columns = 0, [], {name: [] for name, _ in fields}
+    columns["doc_id"] = block.column("doc_id").to_pylist()
+    for part in slices(block, "text", _SLICE):
+        ids = pair.ids(part.column("text").to_pylist())
+        a, b = (np.concatenate(side) for side in zip(*ids))
+        both = align(pair.sizes_a[a], pair.sizes_b[b])
+        counts = [np.array([len(i[side]) for i in ids]) for side in (0, 1)]
+        owner = np.repeat(np.arange(len(ids)), counts[0])
+        row = both.overlaps.rows()
+        cells.append((a[row] * pair.width + b[both.overlaps.columns]) << 31 | owner[row] + done)
+        last = np.append(0, np.cumsum(counts[0]))
+        columns["n_a"] += counts[0].tolist()
+        columns["n_b"] += counts[1].tolist()
+        columns["n_links"] += np.bincount(owner[row], minlength=len(ids)).tolist()
+        groups = np.append(both.group_a, both.group_a[-1] + 1 if len(a) else 0)[last]
+        columns["n_groups"] += np.diff(groups).tolist()
+        text = pair.groups(a, b, both).tolist()
+        cuts = np.append(0, np.cumsum(counts[0] + counts[1])).tolist()
+        columns["groups_sha256"] += [
+            hashlib.sha256("".join(map(pair.written.__getitem__, text[i:j]))[:-1].encode()).hexdigest()
+            if i < j else "" for i, j in zip(cuts, cuts[1:])]
+        done += len(ids)
+    found, times = np.unique(np.concatenate(cells), return_counts=True)
+    pairs, held = np.unique(found >> 31, return_counts=True)
+    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    documents = pa.StructArray.from_arrays(
+        [pa.array(columns[n], pa.string() if t == "string" else pa.int64()) for n, t in fields], [n for n, _ in fields])
+    kept = pa.RecordBatch.from_arrays(
+        [whole(documents), *(whole(pa.array(v.astype(np.int32))) for v in (found & (1 << 31) - 1, times))],
+        ["documents", "at", "times"])
+    return kept, [*np.divmod(pairs, pair.width), held]
+
+
+def _linked_blocks(docs: DataFrame, letters: str | None, pieces: str | None) -> DataFrame:
+    """The distinct pairs of ids linked in each block of documents, one row each, as (block, pos, a, b, held).
+
+    A block's documents and their links are large, and only needed to complete
+    the block, so they are kept in files. A row without ``pos`` tells where:
+    path, offset and size.
+    """
+    files, folder = _tokenizers(docs, letters, pieces), work_dir(docs.sparkSession, "linked_documents")
 
     def blocks(batches):
-        pair = _pair(*files.value)
-        for batch in batches:
-            for block in slices(batch, "text"):
-                done, cells, columns = 0, [], {name: [] for name, _ in fields}
-                columns["doc_id"] = block.column("doc_id").to_pylist()
-                for part in slices(block, "text", _SLICE):
-                    ids = pair.ids(part.column("text").to_pylist())
-                    a, b = (np.concatenate(side) for side in zip(*ids))
-                    both = align(pair.sizes_a[a], pair.sizes_b[b])
-                    counts = [np.array([len(i[side]) for i in ids]) for side in (0, 1)]
-                    owner = np.repeat(np.arange(len(ids)), counts[0])
-                    row = both.overlaps.rows()
-                    cells.append((a[row] * pair.width + b[both.overlaps.columns]) << 31 | owner[row] + done)
-                    last = np.append(0, np.cumsum(counts[0]))
-                    columns["n_a"] += counts[0].tolist()
-                    columns["n_b"] += counts[1].tolist()
-                    columns["n_links"] += np.bincount(owner[row], minlength=len(ids)).tolist()
-                    groups = np.append(both.group_a, both.group_a[-1] + 1 if len(a) else 0)[last]
-                    columns["n_groups"] += np.diff(groups).tolist()
-                    text = pair.groups(a, b, both).tolist()
-                    cuts = np.append(0, np.cumsum(counts[0] + counts[1])).tolist()
-                    columns["groups_sha256"] += [
-                        hashlib.sha256("".join(map(pair.written.__getitem__, text[i:j]))[:-1].encode()).hexdigest()
-                        if i < j else "" for i, j in zip(cuts, cuts[1:])]
-                    done += len(ids)
-                found, times = np.unique(np.concatenate(cells), return_counts=True)
-                pairs, held = np.unique(found >> 31, return_counts=True)
-                whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                small = lambda values: pa.array(values.astype(np.int32))
-                documents = pa.StructArray.from_arrays(
-                    [pa.array(columns[n], pa.string() if t == "string" else pa.int64()) for n, t in fields],
-                    [n for n, _ in fields])
-                ids = pa.StructArray.from_arrays([small(i) for i in (*np.divmod(pairs, pair.width), held)], ["a", "b", "held"])
+        pair, number = _pair(*files.value), TaskContext.get().partitionId() << 32
+        with new_file(folder, ".links") as (path, out):
+            for block in (part for batch in batches for part in slices(batch, "text")):
+                kept, pairs = _linked(pair, block)
+                offset, n = out.tell(), len(pairs[0])
+                with pa.ipc.new_stream(out, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as packed:
+                    packed.write_batch(kept)
+                place = [pa.array([v]) for v in (path, offset, out.tell() - offset)]
                 yield pa.RecordBatch.from_arrays(
-                    [whole(documents), whole(ids), whole(small(found & (1 << 31) - 1)), whole(small(times))],
-                    ["documents", "pairs", "at", "times"])
+                    [pa.array(np.full(n + 1, number)),
+                     *(pa.concat_arrays([pa.nulls(1, pa.int32()), pa.array(v.astype(np.int32))]) for v in (np.arange(n), *pairs)),
+                     *(pa.concat_arrays([v, pa.nulls(n, v.type)]) for v in place)], _names(_PAIR))
+                number += 1
 
-    made = _texts(docs).mapInArrow(blocks, f"documents array<struct<{_DOCUMENT}>>, "
-                                           "pairs array<struct<a: int, b: int, held: int>>, at array<int>, times array<int>")
-    return made.select(F.monotonically_increasing_id().alias("block"), "*")
+    return _texts(docs).mapInArrow(blocks, _PAIR)
 
 
 def _document_counts(totals: pa.Table, block: pa.Table) -> pa.Table:
     """Add to each document of a block how many of its links are their A id's most common, and the sum of all counts."""
-    row = block.combine_chunks().to_batches()[0]
-    documents, pairs, at, times = (row.column(c).flatten() for c in ("documents", "pairs", "at", "times"))
-    totals = totals.sort_by("pos")
-    held = pairs.field("held").to_numpy()
+    (place,) = block.to_pylist()
+    with open_file(place["path"]) as f:
+        row = pa.ipc.open_stream(f.read_at(place["size"], place["offset"])).read_next_batch()
+    documents, at, times = (row.column(c).flatten() for c in ("documents", "at", "times"))
+    held, best, count = (totals.sort_by("pos").column(c).to_numpy() for c in ("held", "best", "count"))
     at, times, n = at.to_numpy(), times.to_numpy(), len(documents)
     summed = lambda values: pa.array(np.bincount(at, np.repeat(values, held) * times, n).astype(np.int64))
-    best, count = (totals.column(c).to_numpy() for c in ("best", "count"))
     return pa.table([*documents.flatten(), summed(best), summed(count)], names=[*_names(_DOCUMENT), "n_best", "count_sum"])
 
 
@@ -270,14 +290,15 @@ def alignment_statistics(docs: DataFrame, letters: str | None = None, pieces: st
     to be counted, and each block gets back the counts of its own pairs, so no
     pair is sent more than once per block, however common it is.
     """
-    blocks = stored(_linked_blocks(docs, letters, pieces), "linked_blocks")
-    pairs = blocks.select("block", F.posexplode("pairs").alias("pos", "pair")).select("block", "pos", "pair.*")
+    rows = stored(_linked_blocks(docs, letters, pieces), "linked_blocks")
+    blocks = rows.filter("pos IS NULL").select(F.col("block").alias("home"), "path", "offset", "size")
+    pairs = rows.filter("pos IS NOT NULL").select("block", "pos", "a", "b", "held")
     counts = stored(pairs.groupBy("a", "b").agg(F.sum("held").alias("count")), "pair_counts")
     # One row for each id of the vocabulary at most.
     highest = F.broadcast(counts.groupBy("a").agg(F.max("count").alias("highest")))
     known = counts.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
-    totals = pairs.join(known, ["a", "b"]).select("block", "pos", "count", "best")
-    return totals.groupBy("block").cogroup(blocks.withColumnRenamed("block", "home").groupBy("home")).applyInArrow(
+    totals = pairs.join(known, ["a", "b"]).select("block", "pos", "held", "count", "best")
+    return totals.groupBy("block").cogroup(blocks.groupBy("home")).applyInArrow(
         _document_counts, f"{_DOCUMENT}, n_best: long, count_sum: long")
 
 

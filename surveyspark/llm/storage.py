@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import DataFrame
@@ -25,8 +26,9 @@ def _located(uri: str):
     return pyarrow.fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
-def write_file(folder: str, suffix: str, chunks) -> str:
-    """Write byte chunks to a new, uniquely named file of a folder; return its address.
+@contextmanager
+def new_file(folder: str, suffix: str):
+    """Address and output stream of a new, uniquely named file of a folder.
 
     Every task attempt writes under a name of its own. Readers take the names
     from the rows of successful attempts, so what a lost attempt left behind
@@ -36,9 +38,15 @@ def write_file(folder: str, suffix: str, chunks) -> str:
     files.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
     with files.open_output_stream(f"{path}/{name}", compression=None) as out:
+        yield f"{folder}/{name}", out
+
+
+def write_file(folder: str, suffix: str, chunks) -> str:
+    """Write byte chunks to a new file of a folder, as ``new_file`` makes it; return its address."""
+    with new_file(folder, suffix) as (address, out):
         for chunk in chunks:
             out.write(chunk)
-    return f"{folder}/{name}"
+    return address
 
 
 def open_file(uri: str):

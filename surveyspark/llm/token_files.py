@@ -56,7 +56,7 @@ def text_coder(content: str, plain: bool = False, kept: int = KEPT) -> SpanCoder
             return cut_ids(ids, starts)
         return [e.ids for e in tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
 
-    return SpanCoder(encode)
+    return SpanCoder(encode, kept)
 
 
 def token_ids(docs: DataFrame, vocabulary: str | None = None, end: int = 0) -> DataFrame:

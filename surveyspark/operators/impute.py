@@ -9,7 +9,12 @@ The draw is a join, not a per-cell sample:
 
 1. donors are numbered 1..n within (year, cell);
 2. each recipient hashes its own key to a rank in 1..n of its cell;
-3. recipients join donors on (year, cell, rank).
+3. recipients join donors on the rank plus the number of donors in the cells
+   before, one whole number that stands for (year, cell, rank).
+
+A single key keeps the code that Spark generates for both draws in one stage
+below 8,000 bytes a method. Java doesn't compile longer methods, and
+interpreting them takes many times as long.
 
 Numbering uses a salt: a cell is split into buckets of about ``BUCKET_DONORS``
 donors by a hash of the donor key, donors are numbered inside their bucket, and
@@ -21,10 +26,10 @@ bucket offsets are one row per ``BUCKET_DONORS`` donors.
 The numbered donors are written to a table in the shared checkpoint folder
 (which also cuts their lineage) and counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
 keep their household distribution through the draw and the unit aggregation
-after it needs no exchange; above it both sides are shuffled on
-(year, cell, rank), which spreads every cell evenly over the ranks. Recipients
-that draw nothing get spread-out negative ranks, which no donor has, so they
-don't meet in one task either.
+after it needs no exchange; above it both sides are shuffled on that number,
+which spreads every cell evenly over the ranks. Recipients that draw nothing
+then get spread-out negative numbers, which no donor has, so they don't meet in
+one task either.
 """
 
 from __future__ import annotations
@@ -41,7 +46,7 @@ from surveyspark.session import work_dir
 CELL = ("primary", "bracket", "size_cell", "kids_cell")
 # Donors that one window partition numbers, on average, at most.
 BUCKET_DONORS = 50_000
-# Different ranks given to recipients that draw nothing.
+# Different numbers given to recipients that draw nothing.
 IDLE_RANKS = 1 << 20
 # Largest number of numbered donor rows (a few key and value columns each) that is broadcast.
 BROADCAST_DONOR_ROWS = 2_000_000
@@ -156,18 +161,22 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     if numbered is None:
         numbered = store_numbered(recipients.sparkSession,
                                   {purpose: number_donors(donors, values, cell, prefix)})[purpose]
-    picked = numbered
-    sizes = picked.groupBy(*key).agg(F.max("_r_rank").alias("_n"))
-    with_n = join_null_safe(recipients, F.broadcast(sizes), key, "left")
-    rank = draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
+    sizes = numbered.groupBy(*key).agg(F.max("_r_rank").cast("long").alias("_n"))
+    # One row for each year and cell, so a window over all of them stays small.
+    earlier = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    cells = F.broadcast(sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    picked = join_null_safe(numbered, cells, key).select(
+        (F.col("_before") + F.col("_r_rank")).alias("_r_place"), *[prefix + v for v in values])
+    place = F.col("_before") + draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
     if eligible is not None:
-        rank = F.when(eligible, rank)
-    idle = -1 - F.pmod(draws.hash_int(seed, purpose, *[F.col(k) for k in keys]), F.lit(IDLE_RANKS))
-    rank = F.coalesce(rank, idle.cast("int"))
-    drawn = with_n.withColumn("_rank", rank)
-    if broadcast_rows is not None and picked.count() <= broadcast_rows:
+        place = F.when(eligible, place)
+    if broadcast_rows is not None and numbered.count() <= broadcast_rows:
         picked = F.broadcast(picked)
-    joined = join_null_safe(drawn, picked, key, "left", extra=F.col("_rank") == F.col("_r_rank"))
+    else:
+        idle = -1 - F.pmod(draws.hash_int(seed, purpose, *[F.col(k) for k in keys]), F.lit(IDLE_RANKS))
+        place = F.coalesce(place, idle)
+    drawn = join_null_safe(recipients, cells, key, "left").withColumn("_place", place)
+    joined = drawn.join(picked, F.col("_place") == F.col("_r_place"), "left")
     return joined.select(*recipients.columns, *[prefix + v for v in values])
 
 

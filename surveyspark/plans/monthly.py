@@ -18,7 +18,7 @@ from surveyspark import config
 from surveyspark.functions import columns as C
 from surveyspark.operators import cleaning, deliveries, measures, units
 from surveyspark.session import work_dir
-from surveyspark.sources.tables import read_periods, read_table, write_periods
+from surveyspark.sources.tables import read_periods, read_table, spread, write_periods
 
 # Window partition of the unit windows: the household-month, plus the raw
 # household id the rows were distributed by, so the windows need no exchange.
@@ -30,8 +30,10 @@ def monthly_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cps_persons")
 
 
-def merged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.merge_late_deliveries(monthly_persons(spark, tables_dir))
+def merged_persons(spark: SparkSession, tables_dir: str, columns=("*",)) -> DataFrame:
+    """The stored deliveries merged, with households spread over tasks of a bounded size."""
+    persons = spread(monthly_persons(spark, tables_dir).select(*columns), *deliveries.HOUSEHOLD_MONTH)
+    return deliveries.merge_late_deliveries(persons, distribute_by=None)
 
 
 def cleaned_persons(spark: SparkSession, tables_dir: str, keep=(), merged: DataFrame | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def cleaned_persons(spark: SparkSession, tables_dir: str, keep=(), merged: DataF
     if merged is None:
         needed = [c for c in monthly_persons(spark, tables_dir).columns
                   if c in cleaning.CLEAN_INPUT or c in keep]
-        merged = deliveries.merge_late_deliveries(monthly_persons(spark, tables_dir).select(*needed))
+        merged = merged_persons(spark, tables_dir, needed)
     return cleaning.clean_monthly(merged, keep=("hrhhid",) + tuple(keep))
 
 

@@ -1,10 +1,11 @@
-"""Plans that must hold on large tables: size of generated code."""
+"""Plans that must hold on large tables: size of generated code, and rows in a task."""
 
 from __future__ import annotations
 
 import re
 
 from surveyspark.operators import impute as I
+from surveyspark.sources.tables import spread
 
 COMPILED = 8000  # bytes; Java only interprets longer methods
 
@@ -30,3 +31,10 @@ def test_both_draws_fit_compiled_methods(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < COMPILED
+
+
+def test_tasks_grow_with_the_table(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 50 AS home")
+    assert spread(rows, "home", rows=100).rdd.getNumPartitions() == 40
+    homes = spread(rows, "home", rows=100).selectExpr("home", "spark_partition_id() AS task").distinct()
+    assert homes.count() == 50

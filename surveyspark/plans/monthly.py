@@ -93,7 +93,8 @@ def merge_late_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def superseded_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliveries.superseded_deliveries(monthly_persons(spark, tables_dir))
+    persons = spread(monthly_persons(spark, tables_dir), *deliveries.PERSON_MONTH_KEY)
+    return deliveries.superseded_deliveries(persons)
 
 
 def affected_periods_job(spark: SparkSession, tables_dir: str,

@@ -21,8 +21,13 @@ _TWO_52 = float(2 ** 52)
 _NULL = "\\N"
 
 
+def key_text(key: Column) -> Column:
+    """A key part as it is hashed."""
+    return F.coalesce(key.cast("string"), F.lit(_NULL))
+
+
 def _parts(seed: int, purpose: str, keys) -> list[Column]:
-    return [F.lit(str(seed)), F.lit(purpose)] + [F.coalesce(k.cast("string"), F.lit(_NULL)) for k in keys]
+    return [F.lit(str(seed)), F.lit(purpose)] + [key_text(k) for k in keys]
 
 
 def hash_int(seed: int, purpose: str, *keys: Column) -> Column:

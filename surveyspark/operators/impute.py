@@ -24,12 +24,17 @@ are bounded by the cell domain (years x a few hundred cells) and are broadcast;
 bucket offsets are one row per ``BUCKET_DONORS`` donors.
 
 The numbered donors are written to a table in the shared checkpoint folder
-(which also cuts their lineage) and counted. Below ``BROADCAST_DONOR_ROWS`` they are broadcast, so recipient rows
+(which also cuts their lineage) and counted. Up to ``BROADCAST_DONOR_BYTES`` they are broadcast, so recipient rows
 keep their household distribution through the draw and the unit aggregation
-after it needs no exchange; above it both sides are shuffled on that number,
+after it needs no exchange. Donors with neighbouring numbers are broadcast as one
+row with an array for each value, which takes eight bytes for an income instead
+of a whole row. Above the bound both sides are shuffled on that number,
 which spreads every cell evenly over the ranks. Recipients that draw nothing
 then get spread-out negative numbers, which no donor has, so they don't meet in
 one task either.
+
+People who are repeated for each replicate stay in one cell, so their cell is
+looked up before they are repeated (``find_cells``).
 """
 
 from __future__ import annotations
@@ -48,8 +53,11 @@ CELL = ("primary", "bracket", "size_cell", "kids_cell")
 BUCKET_DONORS = 50_000
 # Different numbers given to recipients that draw nothing.
 IDLE_RANKS = 1 << 20
-# Largest number of numbered donor rows (a few key and value columns each) that is broadcast.
-BROADCAST_DONOR_ROWS = 2_000_000
+# Largest size of the donors' values that is broadcast, and how much a text and any other value are taken to need.
+BROADCAST_DONOR_BYTES = 160_000_000
+TEXT_BYTES, VALUE_BYTES = 40, 8
+# Donors in one broadcast row.
+BLOCK_DONORS = 4096
 
 
 def match_cell(persons: DataFrame, size_cap: int = config.CELL_SIZE_CAP,
@@ -144,9 +152,39 @@ def store_numbered(spark, pools: dict) -> dict:
     return {name: stored.filter(F.col("pool") == name).select(*frame.columns) for name, frame in pools.items()}
 
 
+def _cells(numbered: DataFrame, cell=CELL) -> DataFrame:
+    """Donors in each (year, cell), and in all cells before it; broadcast."""
+    key = ["year", *cell]
+    sizes = numbered.groupBy(*key).agg(F.max("_r_rank").cast("long").alias("_n"))
+    # One row for each year and cell, so a window over all of them stays small.
+    earlier = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+
+
+def find_cells(recipients: DataFrame, pools: dict, cell=CELL) -> DataFrame:
+    """Add the recipients' place among the cells of each numbered pool, as ``hot_deck`` needs it for that purpose."""
+    for purpose, numbered in pools.items():
+        found = _cells(numbered, cell).withColumnsRenamed({"_n": f"{purpose}-n", "_before": f"{purpose}-before"})
+        recipients = join_null_safe(recipients, found, ["year", *cell], "left")
+    return recipients
+
+
+def text_keys(people: DataFrame, keys) -> tuple[DataFrame, tuple]:
+    """Add the keys as the draws hash them, and return their names: written as text once, not for each replicate."""
+    names = tuple(f"{k}-key" for k in keys)
+    return people.withColumns({n: draws.key_text(F.col(k)) for n, k in zip(names, keys)}), names
+
+
+def _blocks(picked: DataFrame, names) -> DataFrame:
+    """Donors with neighbouring places as one row: ``_block``, and an array for each value, in order of place."""
+    rows = F.sort_array(F.collect_list(F.struct("_r_place", *names)))
+    return picked.groupBy(F.floor((F.col("_r_place") - 1) / BLOCK_DONORS).alias("_block")).agg(rows.alias("_rows")).select(
+        "_block", *[F.col("_rows")[name].alias(f"_all_{name}") for name in names])
+
+
 def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpose: str, keys,
              cell=CELL, prefix: str = "donor_", eligible=None,
-             broadcast_rows: int | None = BROADCAST_DONOR_ROWS, numbered: DataFrame | None = None) -> DataFrame:
+             broadcast_rows: int | None = -1, numbered: DataFrame | None = None) -> DataFrame:
     """Draw one donor per recipient row from the same year and cell.
 
     ``keys`` identify a recipient row (including the replicate, if any); the
@@ -155,29 +193,30 @@ def hot_deck(recipients: DataFrame, donors: DataFrame, values, seed: int, purpos
     donor. NULL cell parts match NULL. Rows where ``eligible`` is not true
     draw nothing, which keeps every row (and the rows' distribution) in place.
     ``numbered`` is the stored result of ``number_donors`` for these donors,
-    when the caller has already written it.
+    when the caller has already written it. Up to ``broadcast_rows`` donors are
+    broadcast (None: never; by default as many as ``BROADCAST_DONOR_BYTES`` holds).
     """
-    key = ["year", *cell]
+    key, names = ["year", *cell], [prefix + v for v in values]
     if numbered is None:
         numbered = store_numbered(recipients.sparkSession,
                                   {purpose: number_donors(donors, values, cell, prefix)})[purpose]
-    sizes = numbered.groupBy(*key).agg(F.max("_r_rank").cast("long").alias("_n"))
-    # One row for each year and cell, so a window over all of them stays small.
-    earlier = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-    cells = F.broadcast(sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-    picked = join_null_safe(numbered, cells, key).select(
-        (F.col("_before") + F.col("_r_rank")).alias("_r_place"), *[prefix + v for v in values])
-    place = F.col("_before") + draws.uniform_pick(seed, purpose, F.col("_n"), *[F.col(k) for k in keys])
+    if broadcast_rows == -1:
+        kinds = dict(numbered.dtypes)
+        broadcast_rows = BROADCAST_DONOR_BYTES // sum(TEXT_BYTES if kinds[n] == "string" else VALUE_BYTES for n in names)
+    picked = join_null_safe(numbered, _cells(numbered, cell), key).select(
+        (F.col("_before") + F.col("_r_rank")).alias("_r_place"), *names)
+    found = recipients if f"{purpose}-n" in recipients.columns else find_cells(recipients, {purpose: numbered}, cell)
+    place = F.col(f"{purpose}-before") + draws.uniform_pick(seed, purpose, F.col(f"{purpose}-n"), *[F.col(k) for k in keys])
     if eligible is not None:
         place = F.when(eligible, place)
     if broadcast_rows is not None and numbered.count() <= broadcast_rows:
-        picked = F.broadcast(picked)
-    else:
-        idle = -1 - F.pmod(draws.hash_int(seed, purpose, *[F.col(k) for k in keys]), F.lit(IDLE_RANKS))
-        place = F.coalesce(place, idle)
-    drawn = join_null_safe(recipients, cells, key, "left").withColumn("_place", place)
-    joined = drawn.join(picked, F.col("_place") == F.col("_r_place"), "left")
-    return joined.select(*recipients.columns, *[prefix + v for v in values])
+        joined = found.withColumn("_place", place - 1).join(
+            F.broadcast(_blocks(picked, names)), F.floor(F.col("_place") / BLOCK_DONORS) == F.col("_block"), "left")
+        at = (F.col("_place") % BLOCK_DONORS).cast("int")
+        return joined.select(*recipients.columns, *[F.get(f"_all_{n}", at).alias(n) for n in names])
+    idle = -1 - F.pmod(draws.hash_int(seed, purpose, *[F.col(k) for k in keys]), F.lit(IDLE_RANKS))
+    joined = found.withColumn("_place", F.coalesce(place, idle)).join(picked, F.col("_place") == F.col("_r_place"), "left")
+    return joined.select(*recipients.columns, *names)
 
 
 def kernel_noise(df: DataFrame, value: str, name: str, seed: int, purpose: str, keys,
@@ -199,10 +238,11 @@ def self_employed_donors(donors: DataFrame) -> DataFrame:
     return combine_sources(donors.filter(C.in_list(F.col("clswkr"), config.ANNUAL_SELF_EMPLOYED)))
 
 
-def numbered_pools(spark, donors: DataFrame) -> dict:
-    """Both donor pools numbered and stored in one job, keyed by draw purpose."""
-    return store_numbered(spark, {FAMILY_INCOME: number_donors(donors, ["ftotval"]),
-                                  SELF_EMPLOYMENT: number_donors(self_employed_donors(donors), ["se_income"])})
+def numbered_pools(spark, donors: DataFrame, purposes=(FAMILY_INCOME, SELF_EMPLOYMENT)) -> dict:
+    """The donor pools of ``purposes`` numbered and stored in one job, keyed by draw purpose."""
+    pools = {FAMILY_INCOME: lambda: number_donors(donors, ["ftotval"]),
+             SELF_EMPLOYMENT: lambda: number_donors(self_employed_donors(donors), ["se_income"])}
+    return store_numbered(spark, {purpose: pools[purpose]() for purpose in purposes})
 
 
 def impute_family_income(recipients: DataFrame, donors: DataFrame, seed: int, keys,

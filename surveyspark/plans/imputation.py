@@ -157,18 +157,20 @@ def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimat
     does not change the other.
     """
     people = recipients(spark, tables_dir, est, merged, keep) if people is None else people
-    people = I.with_replicates(people, est.replicates)
     donors = donors_with_cells(spark, tables_dir)
-    keys = PERSON_KEYS + ("replicate",)
-    both = "family_income" in draws and "self_employment" in draws
-    pools = I.numbered_pools(spark, donors) if both else {}
+    purposes = {"family_income": I.FAMILY_INCOME, "self_employment": I.SELF_EMPLOYMENT}
+    pools = I.numbered_pools(spark, donors, [purposes[d] for d in draws])
+    columns = people.columns
+    people, keys = I.text_keys(I.find_cells(people, pools), PERSON_KEYS)
+    people, keys = I.with_replicates(people, est.replicates), (*keys, "replicate")
     if "family_income" in draws:
-        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level,
+        people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level, person=keys[-2:-1],
                                         numbered=pools.get(I.FAMILY_INCOME))
     if "self_employment" in draws:
         people = I.impute_self_employment(people, donors, est.seed, keys, est.bandwidth,
                                           numbered=pools.get(I.SELF_EMPLOYMENT))
-    return people
+    added = [name for name, drawn in (("fincome", "family_income"), ("selfemp", "self_employment")) if drawn in draws]
+    return people.select(*columns, "replicate", *added)
 
 
 def with_replicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,9 +284,11 @@ def replicate_sums(people: DataFrame, split=(), weeks: int = config.WEEKS_WORKED
 
 
 def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = config.Estimation(),
-                merged: DataFrame | None = None) -> DataFrame:
+                merged: DataFrame | None = None, split=()) -> DataFrame:
     """The sums of :func:`replicate_sums` per (month, replicate), repeating only what differs between replicates.
 
+    ``split`` names monthly columns that only the sums are split by.
+
     People are stored once, with the columns the measures use and their unit's
     earnings, while they still lie together by household. Income draws are then
     summed person by person. Earnings differ only in units with a self-employed
@@ -294,19 +298,21 @@ def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = c
     """
     own = Window.partitionBy(*M.WITHIN, "unit_type", "unit_no")
     none = F.lit(None).cast("double")
-    people = M.person_earnings(recipients(spark, tables_dir, est, merged).withColumn("selfemp", none))
+    people = M.person_earnings(recipients(spark, tables_dir, est, merged, split).withColumn("selfemp", none))
     people = kept(people.withColumns({
         "varies": F.coalesce(F.max("se_status").over(own), F.lit(False)),
         "unit_earn": F.coalesce(F.sum("annual_earn").over(own), F.lit(0.0))}).select(
             *PERSON_KEYS, "hrhhid", "unit_type", "unit_no", *I.CELL, "threshold", "weight_fn", "weight_or", "peage", "nw",
-            "earn", "se_status", "varies", "unit_earn"), "series_people")
+            "earn", "se_status", "varies", "unit_earn", *[F.col(f"src_{c}").alias(c) for c in split]), "series_people")
     donors = donors_with_cells(spark, tables_dir)
     pools = I.numbered_pools(spark, donors)
-    keys, month = PERSON_KEYS + ("replicate",), ("year", "month")
+    month = ("year", "month", *split)
 
-    drawn = I.impute_family_income(
-        I.with_replicates(people.select(*PERSON_KEYS, *I.CELL, "threshold", "weight_fn"), est.replicates), donors,
-        est.seed, keys, est.bandwidth, numbered=pools[I.FAMILY_INCOME])
+    located = I.find_cells(people.select(*PERSON_KEYS, *I.CELL, "threshold", "weight_fn", *split),
+                           {I.FAMILY_INCOME: pools[I.FAMILY_INCOME]})
+    located, keys = I.text_keys(located, PERSON_KEYS)
+    drawn = I.impute_family_income(I.with_replicates(located, est.replicates), donors, est.seed, (*keys, "replicate"),
+                                   est.bandwidth, numbered=pools[I.FAMILY_INCOME])
     poor, w = C.poverty_flag(F.col("fincome"), F.col("threshold")), F.col("weight_fn")
     income = drawn.groupBy(*month, "replicate").agg(
         F.sum(F.when(poor, w).when(poor.isNotNull(), F.lit(0.0))).alias("inc_num"),
@@ -316,9 +322,9 @@ def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = c
     low, wo = F.col("unit_earn") < F.col("threshold"), F.col("weight_or")
     fixed = people.groupBy(*month).agg(F.sum(F.when(alike, F.when(low, wo).otherwise(0.0))).alias("_num"),
                                        F.sum(F.when(alike, wo)).alias("_den"))
-    changing = I.impute_self_employment(I.with_replicates(people.filter("varies"), est.replicates), donors, est.seed, keys,
-                                        est.bandwidth, numbered=pools[I.SELF_EMPLOYMENT])
-    changing = replicate_sums(changing.withColumn("fincome", none)).select(*month, "replicate", "earn_num", "earn_den")
+    changing = I.impute_self_employment(I.with_replicates(people.filter("varies"), est.replicates), donors, est.seed,
+                                        (*PERSON_KEYS, "replicate"), est.bandwidth, numbered=pools[I.SELF_EMPLOYMENT])
+    changing = replicate_sums(changing.withColumn("fincome", none), split).select(*month, "replicate", "earn_num", "earn_den")
     kid = (F.col("peage") < config.CHILD_AGE) & (F.col("bracket") > 0)
     children = people.groupBy(*month).agg(
         F.coalesce(F.sum(F.when(kid & F.col("nw"), w)), F.lit(0.0)).alias("kid_num"),
@@ -326,8 +332,9 @@ def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = c
         F.count_if(kid).alias("kids"))
     added = lambda a, b: F.when(F.col(a).isNotNull() | F.col(b).isNotNull(),
                                 F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))).alias(a)
-    return (income.join(F.broadcast(fixed), list(month), "left").join(F.broadcast(changing), [*month, "replicate"], "left")
-            .join(F.broadcast(children), list(month), "left")
+    out = I.join_null_safe(income, F.broadcast(fixed), month, "left")
+    out = I.join_null_safe(out, F.broadcast(changing), (*month, "replicate"), "left")
+    return (I.join_null_safe(out, F.broadcast(children), month, "left")
             .select(*month, "replicate", "inc_num", "inc_den", added("earn_num", "_num"), added("earn_den", "_den"),
                     "kid_num", "kid_den", "kids", "persons"))
 

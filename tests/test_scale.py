@@ -38,3 +38,11 @@ def test_tasks_grow_with_the_table(spark):
     assert spread(rows, "home", rows=100).rdd.getNumPartitions() == 40
     homes = spread(rows, "home", rows=100).selectExpr("home", "spark_partition_id() AS task").distinct()
     assert homes.count() == 50
+
+
+def test_neighbouring_donors_share_a_broadcast_row(spark, monkeypatch):
+    monkeypatch.setattr(I, "BLOCK_DONORS", 7)
+    donors = spark.range(1, 51).selectExpr("id AS _r_place", "IF(id = 9, NULL, id * 2.0D) AS income").repartition(3)
+    blocks = {r["_block"]: r["_all_income"] for r in I._blocks(donors, ["income"]).collect()}
+    assert len(blocks) == 8 and all(len(b) == 7 for k, b in blocks.items() if k < 7)
+    assert [v for k in sorted(blocks) for v in blocks[k]] == [None if i == 9 else i * 2.0 for i in range(1, 51)]

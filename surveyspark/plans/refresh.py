@@ -24,7 +24,7 @@ from surveyspark.plans import imputation as IP
 from surveyspark.plans import monthly as M
 from surveyspark.plans import series as S
 from surveyspark.session import work_dir
-from surveyspark.sources.tables import write_periods
+from surveyspark.sources.tables import spread, write_periods
 from surveyspark.streaming.upsert import current_rows, path_exists, replace_periods, stored_rows, upsert
 
 SLICES = 4  # slices of a month's households; on large tables, as many as give files of a few hundred megabytes
@@ -76,9 +76,8 @@ def refresh_sums(spark: SparkSession, tables_dir: str, new_rows: DataFrame, stor
     whole = spark.createDataFrame([(y, m, s) for y, m in months for s in range(slices)], touched.schema)
     affected = touched.unionByName(whole).distinct()
     affected = spark.createDataFrame(affected.collect(), touched.schema)
-    people = IP.imputed_replicates(spark, tables_dir, merged=stored_rows(spark, persons, schema, affected, SLICE),
-                                   keep=("household_slice",))
-    sums = IP.replicate_sums(people, ("src_household_slice",)).withColumnRenamed("src_household_slice", "household_slice")
+    merged = spread(stored_rows(spark, persons, schema, affected, SLICE), *deliveries.HOUSEHOLD_MONTH)
+    sums = IP.series_sums(spark, tables_dir, merged=merged, split=("household_slice",))
     replace_periods(spark, sums.select(*[F.col(f.name).cast(f.dataType) for f in SUMS.fields]), f"{store}/sums",
                     ("year", "month", "household_slice"), SUMS, affected.toDF("year", "month", "household_slice"))
     write_periods(digests, f"{store}/inputs", ("year",))

@@ -26,8 +26,7 @@ def monthly_poverty_series_by_state_job(spark: SparkSession, tables_dir: str) ->
     People, units and draws are those of the national series; only the final
     shares are split by state, so weighted sums over states give the national rates.
     """
-    people = IP.imputed_replicates(spark, tables_dir, keep=("gestfips",)).withColumnRenamed("src_gestfips", "gestfips")
-    rates = IP.replicate_measures(people, split=("gestfips",))
+    rates = IP.measures_of(IP.series_sums(spark, tables_dir, split=("gestfips",)), (*MONTH, "gestfips", "replicate"))
     child = F.max("child_nonwork")
     return rates.groupBy(*MONTH, "gestfips").agg(
         F.max("persons").alias("persons"),

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from frames import data_dir
+from frames import assert_same_rows, data_dir
 from surveyspark.operators import deliveries, measures
 from surveyspark.plans import breakdowns, releases, series
 from surveyspark.plans import imputation as IP
@@ -121,3 +121,10 @@ def test_flows_follow_the_same_children(spark, scale):
         base = sum(w for a, _, w in pairs if not a)
         entry = sum(w for a, b, w in pairs if b and not a) / base if base else None
         assert row.entry_rate == (None if entry is None else pytest.approx(entry))
+
+
+def test_sums_by_state_equal_those_of_repeated_people(spark):
+    tables = data_dir("sf0.001")
+    people = IP.imputed_replicates(spark, tables, keep=("gestfips",)).withColumnRenamed("src_gestfips", "gestfips")
+    want = IP.replicate_sums(people, ("gestfips",)).toPandas()
+    assert_same_rows(IP.series_sums(spark, tables, split=("gestfips",)).select(*want.columns).toPandas(), want)

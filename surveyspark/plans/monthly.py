@@ -292,7 +292,8 @@ def drop_uninformative_columns(df: DataFrame, max_missing: float = 0.5, drop_pre
 
 
 def drop_uninformative_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drop_uninformative_columns(monthly_persons(spark, tables_dir))
+    """The profile of the monthly table; rows are spread, since a task holds all different values of its rows."""
+    return drop_uninformative_columns(spread(monthly_persons(spark, tables_dir), *deliveries.PERSON_MONTH_KEY))
 
 
 def kept_columns(profile: DataFrame, df: DataFrame) -> DataFrame:

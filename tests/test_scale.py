@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from surveyspark.operators import impute as I
+from surveyspark.plans import monthly
 from surveyspark.sources.tables import spread
 
 COMPILED = 8000  # bytes; Java only interprets longer methods
@@ -46,3 +47,20 @@ def test_neighbouring_donors_share_a_broadcast_row(spark, monkeypatch):
     blocks = {r["_block"]: r["_all_income"] for r in I._blocks(donors, ["income"]).collect()}
     assert len(blocks) == 8 and all(len(b) == 7 for k, b in blocks.items() if k < 7)
     assert [v for k in sorted(blocks) for v in blocks[k]] == [None if i == 9 else i * 2.0 for i in range(1, 51)]
+
+
+def test_profile_spreads_rows_over_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(200).selectExpr(
+        "2006 AS hryear4", "1 AS hrmonth", "CAST(id AS string) AS hrhhid", "CAST(NULL AS string) AS hrhhid2",
+        "'1' AS hrsersuf", "1 AS pulineno")
+    rows.write.parquet(f"{tmp_path}/cps_persons.parquet")
+    counts = []
+
+    def small_tasks(df, *keys):
+        counts.append(spread(df, *keys, rows=10))
+        return counts[-1]
+
+    monkeypatch.setattr(monthly, "spread", small_tasks)
+    profile = {r.column_name: r[1:] for r in monthly.drop_uninformative_columns_job(spark, str(tmp_path)).collect()}
+    assert counts[0].rdd.getNumPartitions() == 20
+    assert profile["hrhhid"] == (200, 200, False) and profile["hrhhid2"] == (0, 0, True) and profile["hrmonth"] == (200, 1, True)

@@ -6,7 +6,6 @@ table, and works on all of them. ``run`` chains the stages.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +45,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character that a cut leaves incomplete goes too. NULL texts stay NULL.
     """
-    whole = F.arrow_udf(lambda kept: pa.array([b.decode(errors="ignore") for b in kept.to_pylist()], pa.string()),
-                        "string")
-    found = repeats.remove_repeats(docs).select("doc", whole("kept").alias("kept"))
+    found = repeats.remove_repeats(docs, as_text=True)
     text = F.when(F.col("doc.text").isNotNull(), F.col("kept"))
     changed = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:

@@ -327,7 +327,7 @@ def find_copies(snippets: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(compared, "chunk long, row int, low long, high long")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Rows of ``docs`` with the bytes removed that a ``length``-byte string with an earlier copy covers.
 
     Texts are UTF-8 bytes; NULL counts as empty. A string's earlier copy starts
@@ -335,7 +335,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are judged on the input, overlaps count, and none crosses documents.
     Documents without or with the same doc_id are ordered by their rows.
     Returns all columns in ``doc``, the remaining bytes in ``kept``, and the
-    removed ``spans`` (low, high), which don't touch each other.
+    removed ``spans`` (low, high), which don't touch each other. With
+    ``as_text``, ``kept`` is a string without the characters that a cut leaves
+    incomplete. It is made in the same step, since another Python step behind
+    this one would hold a second Python process for every task.
     """
     folder = work_dir(docs.sparkSession, "text_chunks")
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -358,14 +361,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept = []
             for text, own in zip(found.column("text").to_pylist(), spans):
                 edges = [0, *(e for s in own for e in (s["low"], s["high"])), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                kept.append(left.decode(errors="ignore") if as_text else left)
             yield pa.RecordBatch.from_arrays(
-                [found.column("doc"), pa.array(kept, pa.binary()),
+                [found.column("doc"), pa.array(kept, pa.string() if as_text else pa.binary()),
                  pa.array(spans, pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64()})))],
                 ["doc", "kept", "spans"])
 
     doc = packed.schema["doc"].dataType.simpleString()
-    return _spread(marked, "chunk").mapInArrow(applied, f"doc {doc}, kept binary, spans array<struct<low: long, high: long>>")
+    kind = "string" if as_text else "binary"
+    return _spread(marked, "chunk").mapInArrow(applied, f"doc {doc}, kept {kind}, spans array<struct<low: long, high: long>>")
 
 
 def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_toxic_documents_go_and_wordless_ones_stay(spark, tmp_path):
     assert kept == {i for i in range(300) if i % 3 == 0} | {300, 301, 302}
 
 
+def test_cut_texts_take_one_python_step_per_task(spark, tmp_path, capsys):
+    # Made-up texts that share a passage which ends within a two-byte character.
+    shared = "x" * 60 + " a passage of over one hundred bytes before different accented letters: "
+    folder = tables(spark, tmp_path, [f"{shared}é one", f"{shared}è two"], [])
+    cut = corpus_pipeline.cut_repeats(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: f"{shared}é one", 1: " two"}
+    capsys.readouterr()
+    cut.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
 def test_sources_are_mixed_and_texts_keep_their_columns(spark, tmp_path):
     folder = tables(spark, tmp_path, [f"some words of document {i}" for i in range(200)], [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -9,6 +9,7 @@ source has been served nearly its target.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -87,7 +88,10 @@ def plan_mix(sized: DataFrame, repeats: int = 2, seed: int = 7, **shares) -> Dat
     totals = [(r["source"], r["n"]) for r in
               sized.groupBy("source").agg(F.sum("size").cast("long").alias("n")).collect()]
     rows = source_targets(totals, repeats=repeats, **shares)
-    targets = spark.createDataFrame(rows, TARGETS)
+    # From Arrow, so that no task starts a Python process just to read these few rows.
+    names = ("source", "source_size", "target")
+    targets = spark.createDataFrame(pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(
+        zip(names, (pa.string(), pa.int64(), pa.float64())))}), TARGETS)
     queue = _running(sized.withColumn("bucket", F.shiftright("place", 51)),
                      ["source"], "bucket", ["place"], "size")
     t = F.broadcast(targets.withColumnRenamed("source", "_source").filter("target > 0"))

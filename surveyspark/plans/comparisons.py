@@ -138,44 +138,69 @@ def reweighted_child_series_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- other lags
 
-def lagged_recipients(spark: SparkSession, tables_dir: str, lag: int) -> DataFrame:
-    """Recipients whose threshold and donor year belong to the month ``lag`` months before their survey month.
+def _threshold(lags, lag: int) -> str:
+    return "threshold" if lag == lags[0] else f"threshold_{lag}"
 
+
+def _before(year, lag: int):
+    """The first day of the month that lies ``lag`` months before a survey month."""
+    return F.add_months(F.make_date(year, F.col("month"), F.lit(1)), -lag)
+
+
+def lagged_recipients(spark: SparkSession, tables_dir: str, *lags: int) -> DataFrame:
+    """Recipients with thresholds and donor years of the months that lie ``lags`` months before their survey month.
+
+    A person has one row for each donor year (``year``), so lags that lead to
+    the same year share it. ``threshold`` belongs to the first lag,
+    ``threshold_<lag>`` to any other; it is NULL in rows of another donor year.
     The calendar is bounded, so the shifted thresholds are still broadcast.
     Survey months whose earlier month lies before the first one surveyed are
-    left out, since nothing prices or fills them.
+    left out for that lag, since nothing prices or fills them.
     """
     months = IP.survey_months(spark, tables_dir)
-    day = lambda shift: F.add_months(F.make_date("year", "month", F.lit(1)), shift)
-    first = months.agg(F.min(day(0)).alias("first")).first()["first"]
-    base = months.select(day(-lag).alias("_base")).filter(F.col("_base") >= F.lit(first)).select(
-        F.year("_base").alias("year"), F.month("_base").alias("month"))
-    priced = T.monthly_thresholds(base, A.grid(spark, tables_dir), A.prices(spark, tables_dir))
-    shifted = priced.withColumn("_survey", day(lag)).withColumns({"year": F.year("_survey"), "month": F.month("_survey")})
-    people = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf")).filter(day(-lag) >= F.lit(first))
-    people = T.attach_threshold(people, shifted.drop("_survey"))
-    return I.match_cell(people).withColumns({"survey_year": F.col("year"), "year": F.year(day(-lag))})
-
-
-def lagged_poverty(spark: SparkSession, tables_dir: str, lag: int) -> DataFrame:
+    first = F.lit(months.agg(F.min(_before(F.col("year"), 0)).alias("first")).first()["first"])
+    people = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf"))
+    donor_year = {lag: F.when(_before(F.col("survey_year"), lag) >= first, F.year(_before(F.col("survey_year"), lag)))
+                  for lag in lags}
+    for lag in lags:
+        base = months.select(_before(F.col("year"), lag).alias("_base")).filter(F.col("_base") >= first).select(
+            F.year("_base").alias("year"), F.month("_base").alias("month"))
+        priced = T.monthly_thresholds(base, A.grid(spark, tables_dir), A.prices(spark, tables_dir))
+        survey = F.add_months(F.make_date("year", "month", F.lit(1)), lag)
+        shifted = priced.withColumn("_survey", survey).withColumns(
+            {"year": F.year("_survey"), "month": F.month("_survey")}).drop("_survey")
+        people = T.attach_threshold(people, shifted).withColumnRenamed("threshold", f"_{_threshold(lags, lag)}")
+    people = I.match_cell(people).withColumnRenamed("year", "survey_year")
+    people = people.withColumn("year", F.explode(F.array_compact(F.array_distinct(F.array(*donor_year.values())))))
+    names = [_threshold(lags, lag) for lag in lags]
+    return people.withColumns({name: F.when(F.col("year") == donor_year[lag], F.col(f"_{name}"))
+                               for lag, name in zip(lags, names)}).drop(*[f"_{name}" for name in names])
+
+
+def lagged_poverty(spark: SparkSession, tables_dir: str, *lags: int) -> DataFrame:
     """(year, month, lag, donor_year, rate, sd): monthly income poverty with donors and thresholds ``lag`` months back.
 
     With a lag of 0 this is the monthly series. Incomes in the annual records
     are those of the year before, so a lag moves the incomes nearer to or
-    farther from the month that people were asked in.
+    farther from the month that people were asked in. A draw depends on the
+    donor year, not on the lag, so lags with the same donor year use one draw.
     """
-    people = IP.imputed_replicates(spark, tables_dir, people=lagged_recipients(spark, tables_dir, lag),
-                                   draws=("family_income",))
-    rates = IP.income_poverty(people.withColumnRenamed("year", "donor_year").withColumnRenamed("survey_year", "year"),
-                              ("year", "month", "donor_year", "replicate"))
-    return rates.groupBy("year", "month", F.lit(lag).alias("lag"), "donor_year").agg(
-        F.avg("rate").alias("rate"), F.when(F.count("rate") > 1, F.stddev_samp("rate")).alias("sd"))
+    first = F.lit(IP.survey_months(spark, tables_dir).agg(F.min(_before(F.col("year"), 0)).alias("first")).first()["first"])
+    people = IP.imputed_replicates(spark, tables_dir, people=lagged_recipients(spark, tables_dir, *lags),
+                                   draws=("family_income",)).withColumnRenamed("year", "donor_year")
+    poor = {lag: C.poverty_flag(F.col("fincome"), F.col(_threshold(lags, lag))) for lag in lags}
+    w = F.col("weight_fn")
+    sums = people.groupBy(F.col("survey_year").alias("year"), "month", "donor_year", "replicate").agg(
+        *[F.sum(F.when(p, w).when(p.isNotNull(), F.lit(0.0))).alias(f"num_{lag}") for lag, p in poor.items()],
+        *[F.sum(F.when(p.isNotNull(), w)).alias(f"den_{lag}") for lag, p in poor.items()])
+    at = F.array(*[F.struct(F.lit(lag).alias("lag"), C.ratio(F.col(f"num_{lag}"), F.col(f"den_{lag}")).alias("rate"),
+                            _before(F.col("year"), lag).alias("base")) for lag in lags])
+    rates = sums.select("year", "month", "donor_year", F.explode(at).alias("at")).filter(
+        (F.col("at.base") >= first) & (F.year("at.base") == F.col("donor_year")))
+    return rates.groupBy("year", "month", F.col("at.lag").alias("lag"), "donor_year").agg(
+        F.avg("at.rate").alias("rate"), F.when(F.count("at.rate") > 1, F.stddev_samp("at.rate")).alias("sd"))
 
 
 def lagged_poverty_series_job(spark: SparkSession, tables_dir: str, lags=(0, 1)) -> DataFrame:
     """Monthly income poverty at several lags, one below the other, to see how much the lag matters."""
-    out = None
-    for lag in lags:
-        series = lagged_poverty(spark, tables_dir, lag)
-        out = series if out is None else out.unionByName(series)
-    return out
+    return lagged_poverty(spark, tables_dir, *lags)

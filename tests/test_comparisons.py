@@ -146,3 +146,20 @@ def test_lags_shift_donors_and_thresholds(spark):
     for r in people.filter("month IN (1, 12) AND threshold IS NOT NULL").limit(200).collect():
         before = (r.survey_year - 1, 12) if r.month == 1 else (r.survey_year, r.month - 1)
         assert r.threshold == thresholds[*before, r.size_code, r.children]
+
+
+def test_lags_with_the_same_donor_year_share_a_draw(spark, monkeypatch):
+    tables, drawn = data_dir("sf0.001"), []
+    draw = IP.imputed_replicates
+    monkeypatch.setattr(IP, "imputed_replicates", lambda *a, **k: drawn.append(k["people"]) or draw(*a, **k))
+    both = {(r.year, r.month, r.lag, r.donor_year): (r.rate, r.sd)
+            for r in comparisons.lagged_poverty_series_job(spark, tables, (0, 1)).collect()}
+    assert len(drawn) == 1
+    twice = drawn[0].groupBy("survey_year", "month").agg(F.count_distinct("year").alias("n")).filter("n > 1").collect()
+    assert twice and {r.month for r in twice} == {1}
+    for lag in (0, 1):
+        alone = {(r.year, r.month, r.lag, r.donor_year): (r.rate, r.sd)
+                 for r in comparisons.lagged_poverty(spark, tables, lag).collect()}
+        assert alone.keys() == {k for k in both if k[2] == lag}
+        for key, want in alone.items():
+            assert both[key] == pytest.approx(want, nan_ok=True) or both[key] == want

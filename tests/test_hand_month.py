@@ -15,6 +15,7 @@ from surveyspark.operators import thresholds as T
 from surveyspark.plans import breakdowns
 from surveyspark.plans import imputation as IP
 from surveyspark.plans import monthly as M
+from surveyspark.sources.tables import spread
 from surveyspark.streaming import jobs
 
 FIELDS = ("hrhhid", "pulineno", "hrhtype", "hufaminc", "prfamtyp", "prfamnum", "perrp", "peage", "pemlr", "penlfact",
@@ -91,6 +92,20 @@ def test_a_late_delivery_can_empty_a_month(spark):
     assert os.listdir(f"{root}/_staging") == []
 
 
+def small_tasks(monkeypatch) -> list:
+    """Let the streaming jobs spread rows over tasks of one row; returns the frames as they are spread."""
+    found = []
+    monkeypatch.setattr(jobs, "spread", lambda df, *keys: found.append(spread(df, *keys, rows=1)) or found[-1])
+    return found
+
+
+def test_streamed_deliveries_are_merged_in_bounded_tasks(spark, monkeypatch):
+    tasks = small_tasks(monkeypatch)
+    rows = raw_rows(spark, PERSONS * 20)
+    assert jobs.merged_store_upsert(spark, rows, f"{tempfile.mkdtemp(prefix='merge-')}/merged", rows.schema).count() == 1
+    assert [t.rdd.getNumPartitions() for t in tasks] == [len(PERSONS) * 20]
+
+
 def test_missing_prices_always_fail(spark):
     grid = spark.createDataFrame([(1999, 1, 0, 100.0)], "t int, idoutotal int, idouchildtotal int, outhresh double")
     months = spark.createDataFrame([(2001, 3), (2030, 1)], "year int, month int")

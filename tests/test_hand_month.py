@@ -106,6 +106,15 @@ def test_streamed_deliveries_are_merged_in_bounded_tasks(spark, monkeypatch):
     assert [t.rdd.getNumPartitions() for t in tasks] == [len(PERSONS) * 20]
 
 
+def test_streamed_rates_read_stored_months_in_bounded_tasks(spark, monkeypatch):
+    tasks, root = small_tasks(monkeypatch), tempfile.mkdtemp(prefix="rates-")
+    rows = raw_rows(spark, [(f"{p[0]}{i}", *p[1:]) for i in range(5) for p in PERSONS])
+    rows.coalesce(1).write.parquet(f"{root}/source")
+    jobs.children_rate_stream(spark, f"{root}/source", rows.schema, f"{root}/merged", f"{root}/rates", f"{root}/checkpoint")
+    assert len(tasks) == 2 and tasks[1].rdd.getNumPartitions() == 5 * len(PERSONS)
+    assert jobs.read_rates(spark, f"{root}/rates").first()["rate"] == pytest.approx(150 / 250)
+
+
 def test_missing_prices_always_fail(spark):
     grid = spark.createDataFrame([(1999, 1, 0, 100.0)], "t int, idoutotal int, idouchildtotal int, outhresh double")
     months = spark.createDataFrame([(2001, 3), (2030, 1)], "year int, month int")

@@ -278,9 +278,16 @@ def impute_self_employment(recipients: DataFrame, donors: DataFrame, seed: int,
     return drawn.drop("donor_se_income")
 
 
-def with_replicates(df: DataFrame, n: int = config.REPLICATES) -> DataFrame:
-    """One copy of every row per replicate 1..n (after all deterministic steps)."""
-    return df.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(n))))
+def with_replicates(df: DataFrame, n: int = config.REPLICATES, text: str | None = None) -> DataFrame:
+    """One copy of every row per replicate 1..n (after all deterministic steps).
+
+    ``text`` names a further column with the replicate as text, as the draws
+    hash it, so that they needn't write each row's number out again.
+    """
+    if text is None:
+        return df.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(n))))
+    each = F.create_map(*[F.lit(part) for r in range(1, n + 1) for part in (r, str(r))])
+    return df.select("*", F.explode(each).alias("replicate", text))
 
 
 def cell_coverage(recipients: DataFrame, donors: DataFrame, cell=CELL) -> DataFrame:

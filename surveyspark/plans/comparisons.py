@@ -142,9 +142,23 @@ def _threshold(lags, lag: int) -> str:
     return "threshold" if lag == lags[0] else f"threshold_{lag}"
 
 
-def _before(year, lag: int):
-    """The first day of the month that lies ``lag`` months before a survey month."""
-    return F.add_months(F.make_date(year, F.col("month"), F.lit(1)), -lag)
+def _months_back(year, lag: int):
+    """Months from year 0 to the month that lies ``lag`` months before a survey month.
+
+    It is worked out for every person, where whole numbers cost much less than dates.
+    """
+    return year * 12 + F.col("month") - 1 - lag
+
+
+def _year_of(months):
+    return F.floor(months / 12).cast("int")
+
+
+def _surveyed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int | None]:
+    """The survey months, read once and held as a short list, and the first of them counted from year 0."""
+    rows = [tuple(r) for r in IP.survey_months(spark, tables_dir).dropna().collect()]
+    months = spark.createDataFrame(rows, "year int, month int")
+    return months, min((year * 12 + month - 1 for year, month in rows), default=None)
 
 
 def lagged_recipients(spark: SparkSession, tables_dir: str, *lags: int) -> DataFrame:
@@ -157,15 +171,14 @@ def lagged_recipients(spark: SparkSession, tables_dir: str, *lags: int) -> DataF
     Survey months whose earlier month lies before the first one surveyed are
     left out for that lag, since nothing prices or fills them.
     """
-    months = IP.survey_months(spark, tables_dir)
-    first = F.lit(months.agg(F.min(_before(F.col("year"), 0)).alias("first")).first()["first"])
+    months, first = _surveyed(spark, tables_dir)
     people = M.unit_persons(spark, tables_dir, keep=("hrhhid2", "hrsersuf"))
-    donor_year = {lag: F.when(_before(F.col("survey_year"), lag) >= first, F.year(_before(F.col("survey_year"), lag)))
-                  for lag in lags}
+    base = {lag: _months_back(F.col("survey_year"), lag) for lag in lags}
+    donor_year = {lag: F.when(base[lag] >= first, _year_of(base[lag])) for lag in lags}
     for lag in lags:
-        base = months.select(_before(F.col("year"), lag).alias("_base")).filter(F.col("_base") >= first).select(
-            F.year("_base").alias("year"), F.month("_base").alias("month"))
-        priced = T.monthly_thresholds(base, A.grid(spark, tables_dir), A.prices(spark, tables_dir))
+        earlier = months.select(_months_back(F.col("year"), lag).alias("_base")).filter(F.col("_base") >= first).select(
+            _year_of(F.col("_base")).alias("year"), (F.col("_base") % 12 + 1).alias("month"))
+        priced = T.monthly_thresholds(earlier, A.grid(spark, tables_dir), A.prices(spark, tables_dir))
         survey = F.add_months(F.make_date("year", "month", F.lit(1)), lag)
         shifted = priced.withColumn("_survey", survey).withColumns(
             {"year": F.year("_survey"), "month": F.month("_survey")}).drop("_survey")
@@ -185,7 +198,7 @@ def lagged_poverty(spark: SparkSession, tables_dir: str, *lags: int) -> DataFram
     farther from the month that people were asked in. A draw depends on the
     donor year, not on the lag, so lags with the same donor year use one draw.
     """
-    first = F.lit(IP.survey_months(spark, tables_dir).agg(F.min(_before(F.col("year"), 0)).alias("first")).first()["first"])
+    _, first = _surveyed(spark, tables_dir)
     people = IP.imputed_replicates(spark, tables_dir, people=lagged_recipients(spark, tables_dir, *lags),
                                    draws=("family_income",)).withColumnRenamed("year", "donor_year")
     poor = {lag: C.poverty_flag(F.col("fincome"), F.col(_threshold(lags, lag))) for lag in lags}
@@ -194,9 +207,9 @@ def lagged_poverty(spark: SparkSession, tables_dir: str, *lags: int) -> DataFram
         *[F.sum(F.when(p, w).when(p.isNotNull(), F.lit(0.0))).alias(f"num_{lag}") for lag, p in poor.items()],
         *[F.sum(F.when(p.isNotNull(), w)).alias(f"den_{lag}") for lag, p in poor.items()])
     at = F.array(*[F.struct(F.lit(lag).alias("lag"), C.ratio(F.col(f"num_{lag}"), F.col(f"den_{lag}")).alias("rate"),
-                            _before(F.col("year"), lag).alias("base")) for lag in lags])
+                            _months_back(F.col("year"), lag).alias("base")) for lag in lags])
     rates = sums.select("year", "month", "donor_year", F.explode(at).alias("at")).filter(
-        (F.col("at.base") >= first) & (F.year("at.base") == F.col("donor_year")))
+        (F.col("at.base") >= first) & (_year_of(F.col("at.base")) == F.col("donor_year")))
     return rates.groupBy("year", "month", F.col("at.lag").alias("lag"), "donor_year").agg(
         F.avg("at.rate").alias("rate"), F.when(F.count("at.rate") > 1, F.stddev_samp("at.rate")).alias("sd"))
 

@@ -162,7 +162,7 @@ def imputed_replicates(spark: SparkSession, tables_dir: str, est: config.Estimat
     pools = I.numbered_pools(spark, donors, [purposes[d] for d in draws])
     columns = people.columns
     people, keys = I.text_keys(I.find_cells(people, pools), PERSON_KEYS)
-    people, keys = I.with_replicates(people, est.replicates), (*keys, "replicate")
+    people, keys = I.with_replicates(people, est.replicates, "replicate-key"), (*keys, "replicate-key")
     if "family_income" in draws:
         people = I.impute_family_income(people, donors, est.seed, keys, est.bandwidth, level=level, person=keys[-2:-1],
                                         numbered=pools.get(I.FAMILY_INCOME))
@@ -311,8 +311,8 @@ def series_sums(spark: SparkSession, tables_dir: str, est: config.Estimation = c
     located = I.find_cells(people.select(*PERSON_KEYS, *I.CELL, "threshold", "weight_fn", *split),
                            {I.FAMILY_INCOME: pools[I.FAMILY_INCOME]})
     located, keys = I.text_keys(located, PERSON_KEYS)
-    drawn = I.impute_family_income(I.with_replicates(located, est.replicates), donors, est.seed, (*keys, "replicate"),
-                                   est.bandwidth, numbered=pools[I.FAMILY_INCOME])
+    drawn = I.impute_family_income(I.with_replicates(located, est.replicates, "replicate-key"), donors, est.seed,
+                                   (*keys, "replicate-key"), est.bandwidth, numbered=pools[I.FAMILY_INCOME])
     poor, w = C.poverty_flag(F.col("fincome"), F.col("threshold")), F.col("weight_fn")
     income = drawn.groupBy(*month, "replicate").agg(
         F.sum(F.when(poor, w).when(poor.isNotNull(), F.lit(0.0))).alias("inc_num"),

@@ -163,3 +163,14 @@ def test_lags_with_the_same_donor_year_share_a_draw(spark, monkeypatch):
         assert alone.keys() == {k for k in both if k[2] == lag}
         for key, want in alone.items():
             assert both[key] == pytest.approx(want, nan_ok=True) or both[key] == want
+
+
+def test_lags_read_people_once(spark):
+    tables = data_dir("sf0.001")
+    people = comparisons.lagged_recipients(spark, tables, 0, 1).select("year", "survey_year", "month", "weight_fn")
+    plan = people._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("hryear4" in line for line in plan.splitlines() if "Relation [" in line) == 1
+    seen = {tuple(r) for r in people.select("survey_year", "month", "year").distinct().collect()}
+    assert {y for s, m, y in seen if (s, m) == (2000, 1)} == {2000}  # nothing was surveyed in December 1999
+    assert {y for s, m, y in seen if (s, m) == (2005, 1)} == {2004, 2005}
+    assert {y for s, m, y in seen if (s, m) == (2005, 12)} == {2005}

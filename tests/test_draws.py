@@ -197,3 +197,8 @@ def test_state_income_poverty_adds_up_to_the_nation(spark, tables):
     assert len(joined) == len(nation)
     assert np.allclose(joined["numerator"], joined["numerator_nation"].fillna(0), rtol=1e-9, atol=1e-6)
     assert np.allclose(joined["denominator"], joined["denominator_nation"].fillna(0), rtol=1e-9, atol=1e-6)
+
+
+def test_replicates_carry_their_number_as_text(spark):
+    rows = I.with_replicates(spark.range(2), 11, "text").collect()
+    assert sorted(map(tuple, rows)) == [(i, r, str(r)) for i in range(2) for r in range(1, 12)]

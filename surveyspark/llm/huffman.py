@@ -45,8 +45,8 @@ class Code:
         self.length[self.symbols] = self.lengths
         entry = np.zeros(1 << self.bits, np.int64)
         entry[:ends[-1] if len(ends) else 0] = np.repeat(np.arange(len(order)), steps)
-        self.table_symbol = self.symbols[entry] if len(order) else np.zeros(1 << self.bits, np.uint32)
-        self.table_length = self.lengths[entry] if len(order) else np.ones(1 << self.bits, np.int64)
+        # One number for each possible start of the bits: the symbol's place, then its length in the last 5 bits.
+        self.table = (entry << 5 | self.lengths[entry]) if len(order) else np.ones(1 << self.bits, np.int64)
 
     def pack(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bits of several documents, whose ids follow each other: ``counts`` ids each, most significant bit first.
@@ -59,32 +59,35 @@ class Code:
         last = np.cumsum(counts)
         first = last - counts
         sizes = (ends[last] - ends[first] + 7) // 8
-        within = ends[:-1] - np.repeat(ends[first], counts)
-        at = within + np.repeat(8 * (np.cumsum(sizes) - sizes), counts)
-        value = self.code[ids].astype(np.uint64) << (32 - lengths - (at & 7)).astype(np.uint64)
-        total = int(sizes.sum())
-        out = np.zeros(total + 4)
-        for k in range(4):
-            out += np.bincount((at >> 3) + k, weights=(value >> np.uint64(24 - 8 * k)) & np.uint64(255),
-                               minlength=total + 4)
-        checks = (np.arange(len(ids)) - np.repeat(first, counts)) % EVERY == 0
-        return out[:total].astype(np.uint8), sizes, within[checks]
+        at = ends[:-1] + np.repeat(8 * (np.cumsum(sizes) - sizes) - ends[first], counts)
+        # A code lies in one 32-bit word, or in that and the next one; codes in a word share no bit, so their sum joins them.
+        value = self.code[ids].astype(np.uint64) << (64 - lengths - (at & 31)).astype(np.uint64)
+        total, word = int(sizes.sum()), at >> 5
+        out = np.bincount(word, weights=value >> np.uint64(32), minlength=total // 4 + 2)
+        rest = value & np.uint64(0xFFFFFFFF)
+        over = np.flatnonzero(rest)
+        out += np.bincount(word[over] + 1, weights=rest[over], minlength=len(out))
+        number = -(-counts // EVERY)
+        checks = EVERY * np.arange(number.sum()) + np.repeat(first - EVERY * (np.cumsum(number) - number), number)
+        return out.astype(">u4").view(np.uint8)[:total], sizes, ends[checks] - np.repeat(ends[first], number)
 
     def unpack(self, data: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids behind packed bits: ``counts[i]`` ids, at most 256, from bit ``offsets[i]`` on.
 
         All stretches are decoded side by side, one id of each at a time.
         """
-        raw = np.frombuffer(data + bytes(4), np.uint8).astype(np.uint32)
+        raw = np.frombuffer(data + bytes(4), np.uint8).astype(np.int64)
         window = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
         order = np.argsort(-counts, kind="stable")
         at, sizes = offsets[order], counts[order]
-        out = np.zeros((len(offsets), EVERY), np.uint32)
-        mask = np.uint32((1 << self.bits) - 1)
+        out = np.zeros((EVERY, len(offsets)), np.int64)
+        mask = (1 << self.bits) - 1
         for k in range(int(sizes.max(initial=0))):
             going = np.searchsorted(-sizes, -k)
             at = at[:going]
-            entry = window[at >> 3] >> (32 - self.bits - (at & 7)).astype(np.uint32) & mask
-            out[order[:going], k] = self.table_symbol[entry]
-            at = at + self.table_length[entry]
-        return out[np.arange(EVERY) < counts[:, None]]
+            found = self.table[window[at >> 3] >> (32 - self.bits - (at & 7)) & mask]
+            out[k, :going] = found
+            at = at + (found & 31)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return self.symbols[out.T[place][np.arange(EVERY) < counts[:, None]] >> 5]

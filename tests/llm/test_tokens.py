@@ -119,3 +119,20 @@ def test_empty_tables(spark, odd_docs):
     assert bpe.encode_decode(none).collect() == []
     files = token_files.write_token_files(token_files.token_ids(none), work_dir(spark, "files"))
     assert token_files.read_token_files(files).collect() == []
+
+
+def test_packed_bits_are_the_codes_one_after_another():
+    rng = np.random.default_rng(5)
+    ids = np.minimum(rng.zipf(1.2, 5000), 3000).astype(np.uint32)
+    symbols, n = np.unique(ids, return_counts=True)
+    code = huffman.Code(symbols, huffman.code_lengths(n, 17))
+    counts = np.array([0, 1, 255, 256, 257, 0, 2000, 2231, 0])
+    packed, sizes, offsets = code.pack(ids, counts)
+    want, checks = b"", []
+    for part in np.split(ids, np.cumsum(counts)[:-1]):
+        bits = [format(code.code[i], f"0{code.length[i]}b") for i in part]
+        checks += [sum(map(len, bits[:k])) for k in range(0, len(part), huffman.EVERY)]
+        text = "".join(bits)
+        text += "0" * (-len(text) % 8)
+        want += int(text or "0", 2).to_bytes(len(text) // 8, "big")
+    assert packed.tobytes() == want and sizes.sum() == len(want) and offsets.tolist() == checks
